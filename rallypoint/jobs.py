@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallypoint import schemas, storage
-from rallypoint.plans import build, cohorts
-from rallypoint.sources.feeds import read_raw_scores
+from rallypoint.plans import build, cohorts, explore
+from rallypoint.sources.feeds import read_bio_lines, read_raw_bio, read_raw_scores, read_raw_stats
 
 _MATCHES_LOCK = threading.Lock()
 _MATCHES_PATHS: dict[tuple[str, str], str] = {}
@@ -288,3 +288,86 @@ def approx_metric_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def matches_columns() -> list[str]:
     """The 67 columns of the matches table, in order."""
     return list(schemas.MATCHES_COLUMNS)
+
+
+# --- exploration and profiling -----------------------------------------------------------
+
+def explore_clean_bio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exploratory bio cleaning (33 columns, no upper case, no flags)."""
+    return explore.explore_clean_bio(read_raw_bio(spark, tables_dir))
+
+
+def explore_clean_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exploratory stats cleaning (57 text columns)."""
+    return explore.explore_clean_stats(read_raw_stats(spark, tables_dir))
+
+
+def bio_cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows left after each exploratory bio cleaning rule."""
+    return explore.bio_cleaning_funnel(read_raw_bio(spark, tables_dir))
+
+
+def bio_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Break points saved above faced, per side."""
+    return explore.bio_rule_violations(read_raw_bio(spark, tables_dir))
+
+
+def bio_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extremes of the numeric bio columns as text and as ints."""
+    return explore.bio_min_max(read_raw_bio(spark, tables_dir))
+
+
+def name_length_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortest and longest player names in the explored bio rows."""
+    return explore.name_length_extremes(read_raw_bio(spark, tables_dir))
+
+
+def bio_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 20 distinct values of each profiled raw bio column."""
+    return explore.bio_distinct_values(read_raw_bio(spark, tables_dir))
+
+
+def bio_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct values of each profiled raw bio column."""
+    return explore.bio_distinct_counts(read_raw_bio(spark, tables_dir))
+
+
+def stats_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 10 distinct values of every raw stats column."""
+    return explore.stats_distinct_values(read_raw_stats(spark, tables_dir))
+
+
+def approx_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct values of every raw bio column."""
+    return explore.approx_distinct_profile(read_raw_bio(spark, tables_dir))
+
+
+def bio_numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, median, mode and stddev of the explored bio columns."""
+    return explore.bio_numeric_profile(read_raw_bio(spark, tables_dir))
+
+
+def stats_numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and mode of the zero-filled explored stats columns."""
+    return explore.stats_numeric_profile(read_raw_stats(spark, tables_dir))
+
+
+def stats_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate medians of the zero-filled explored stats columns."""
+    return explore.stats_median_approx(read_raw_stats(spark, tables_dir))
+
+
+def bio_flagged_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Explored bio rows with upper-cased names and two flags."""
+    return explore.bio_flagged_copy(read_raw_bio(spark, tables_dir))
+
+
+def stats_flagged_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-filled int stats rows with a high-aces flag."""
+    return explore.stats_flagged_copy(read_raw_stats(spark, tables_dir))
+
+
+def raw_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct rows of every raw feed, and lines of the landed bio files."""
+    return explore.raw_row_counts(read_raw_stats(spark, tables_dir), read_raw_scores(spark, tables_dir),
+                                  read_raw_bio(spark, tables_dir), read_bio_lines(spark, tables_dir))

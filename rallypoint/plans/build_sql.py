@@ -198,13 +198,3 @@ SCORES_DUPLICATE_CHECK_SQL = f"""WITH {BUILD_CTES}
 SELECT t AS total_rows, d AS distinct_rows, t <> d AS has_duplicates FROM (
   SELECT (SELECT count(*) FROM scores_complete)::BIGINT AS t,
          (SELECT count(*) FROM (SELECT DISTINCT * FROM scores_complete))::BIGINT AS d)"""
-
-RAW_ROW_COUNTS_SQL = """
-SELECT 'match_stats' AS table_name, (SELECT count(*) FROM match_stats)::BIGINT AS rows,
-       (SELECT count(*) FROM (SELECT DISTINCT * FROM match_stats))::BIGINT AS distinct_rows
-UNION ALL SELECT 'match_scores', (SELECT count(*) FROM match_scores),
-       (SELECT count(*) FROM (SELECT DISTINCT * FROM match_scores))
-UNION ALL SELECT 'match_bio', (SELECT count(*) FROM match_bio),
-       (SELECT count(*) FROM (SELECT DISTINCT * FROM match_bio))
-UNION ALL SELECT 'bio_lines', (SELECT count(*) FROM bio_lines),
-       (SELECT count(DISTINCT line) FROM bio_lines WHERE line_no > 1)"""
