@@ -69,11 +69,13 @@ def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 def approx_distinct_counts(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-NULL values per column, in one pass.
 
-    With `rsd=0.01` the estimate's standard error is about 1%, and HLL++ counts small
-    cardinalities exactly through its sparse representation.
+    Cells are unpivoted to `(column_name, value)` and each column gets one sketch, built
+    partially in every task and merged after the shuffle, so the plan holds one sketch
+    buffer per column group rather than one wide buffer per column. `rsd=0.01` gives a
+    standard error of about 1%. Columns: `column_name, approx_distinct`.
     """
-    one = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"{c}__approx") for c in columns])
-    return _rows_per_column(one, columns, {"approx_distinct": "approx"})
+    pairs = unpivot_text(df, columns)
+    return pairs.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
 
 
 def distinct_values(df: DataFrame, columns: list[str], limit: int = 20) -> DataFrame:
