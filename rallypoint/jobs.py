@@ -4,10 +4,10 @@ These are the entry points a scheduler calls. Each reads `match_stats`, `match_s
 `match_bio` and/or `bio_lines` from the folder, composes the plan from `rallypoint.plans`
 and returns a lazy DataFrame; the caller's action runs it.
 
-Reports read the `matches` table. When the session names a shared folder
-(`spark.checkpoint.dir`), the first report of a session builds `matches` once, writes it
-there as Parquet and every later report reads that table; without one, reports compose the
-whole build into their own plan.
+Reports read the `matches` table. The first report of a Spark application builds `matches`
+once, writes it as Parquet under the shared folder the cluster names in
+`spark.checkpoint.dir` (else under the session's warehouse folder) and every later report
+reads that table, so the joins and deduplication run once per application and input folder.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallypoint import schemas, storage
-from rallypoint.plans import build, cohorts, explore
+from rallypoint.plans import build, cohorts, explore, export
+from rallypoint.sources import landed
 from rallypoint.sources.feeds import read_bio_lines, read_raw_bio, read_raw_scores, read_raw_stats
 
 _MATCHES_LOCK = threading.Lock()
@@ -33,12 +34,9 @@ def _session_key(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
 def matches_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 67-column `matches` table built from the feeds in `tables_dir`.
 
-    Built once per Spark application and input folder into the shared folder, when the
-    session names one; otherwise returned as a lazy plan over the raw feeds.
+    Built once per Spark application and input folder, written as Parquet and read back.
     """
-    root = storage.shared_root(spark)
-    if root is None:
-        return build.stages_from_tables(spark, tables_dir).matches
+    root = storage.table_root(spark)
     key = _session_key(spark, tables_dir)
     with _MATCHES_LOCK:
         path = _MATCHES_PATHS.get(key)
@@ -98,10 +96,8 @@ def finalize_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the whole build; with a shared folder, write every table and read matches back."""
-    root = storage.shared_root(spark)
-    if root is None:
-        return finalize_matches(spark, tables_dir)
+    """Run the whole build, write every table and read the matches table back."""
+    root = storage.table_root(spark)
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     result = build.build_matches(spark, tables_dir, f"{root}/rallypoint/build-{tag}")
     return build.project_matches(spark.read.parquet(result.matches_path))
@@ -371,3 +367,32 @@ def raw_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and distinct rows of every raw feed, and lines of the landed bio files."""
     return explore.raw_row_counts(read_raw_stats(spark, tables_dir), read_raw_scores(spark, tables_dir),
                                   read_raw_bio(spark, tables_dir), read_bio_lines(spark, tables_dir))
+
+
+# --- landed bio lines --------------------------------------------------------------------
+
+def ingest_bio_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed bio lines parsed into the 49-column feed layout."""
+    return landed.parse_bio_lines(read_bio_lines(spark, tables_dir))
+
+
+def bio_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed bio lines that do not parse."""
+    return landed.quarantine_bio_lines(read_bio_lines(spark, tables_dir))
+
+
+# --- export ------------------------------------------------------------------------------
+
+def export_matches_csv(spark: SparkSession, tables_dir: str, target: str | None = None,
+                       one_file: bool = True) -> DataFrame:
+    """Write the matches table as CSV with a header and return the export read back, typed.
+
+    `target` must not exist; without it a fresh folder under the table root is used.
+    """
+    path = target or storage.fresh_path(f"{storage.table_root(spark)}/rallypoint/export-matches")
+    return build.project_matches(export.export_matches(matches_table(spark, tables_dir), path, one_file))
+
+
+def cohort_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every leaderboard, group summary and comparison of the cohort analysis, as one long table."""
+    return cohorts.analysis_report(matches_table(spark, tables_dir))

@@ -399,3 +399,54 @@ def approx_metric_quantiles(matches: DataFrame, accuracy: int = 10000) -> DataFr
     out = long.groupBy("cohort", "metric").agg(F.count("value").alias("n"), q.alias("_q"))
     return out.select("cohort", "metric", "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
                       F.col("_q")[2].alias("q75"))
+
+
+def analysis_report(matches: DataFrame) -> DataFrame:
+    """The whole junior-versus-senior analysis as one long table, computed by one job.
+
+    Columns: `report, cohort, group_name, player_name, metric, value`. Leaderboards give one
+    row per player and measure (position, wins, losses, win_percentage); group summaries one
+    row per group, metric and statistic (`metric:stat`); comparisons, cohort gaps and metric
+    differences one row per measure. All branches derive from the same player-match view.
+    """
+    view = player_match_view(matches)
+    board = leaderboard(view)
+    members = group_members(board)
+    summaries = group_summaries_from(view, members)
+    null_s = F.lit(None).cast("string")
+
+    def measures(df: DataFrame, report: str, cohort, group, player, names: list[str], prefix=None) -> DataFrame:
+        items = [F.struct((F.lit(m) if prefix is None else F.concat_ws(":", prefix, F.lit(m))).alias("metric"),
+                          F.col(m).cast("double").alias("value")) for m in names]
+        return df.select(F.lit(report).alias("report"), cohort.alias("cohort"), group.alias("group_name"),
+                         player.alias("player_name"), F.inline(F.array(*items)))
+
+    parts = []
+    for end in ("top", "bottom"):
+        parts.append(measures(ranked_leaderboard(board, end), f"leaderboard_{end}", F.col("cohort"), null_s,
+                              F.col("player_name"), ["position", "wins", "losses", "win_percentage"]))
+    parts.append(members.select(F.lit("group_members").alias("report"), "cohort", "group_name", "player_name",
+                                null_s.alias("metric"), F.lit(None).cast("double").alias("value")))
+    parts.append(measures(summaries, "group_summaries", F.col("cohort"), F.col("group_name"), null_s,
+                          ["n", "mean", "stddev", "min", "max"], F.col("metric")))
+    for name, (a, b, form, height) in {
+        "best_vs_worst": ("best", "worst", "symmetric", False),
+        "best_vs_next9": ("best", "next9_top", "half_left", False),
+        "worst_vs_next9": ("worst", "next9_bottom", "half_left", False),
+        "top10_vs_bottom10": ("top10", "bottom10", "half_right", True),
+    }.items():
+        parts.append(measures(compare_groups(summaries, a, b, form, height), name, F.col("cohort"),
+                              F.lit(f"{a}|{b}"), null_s, ["a_mean", "b_mean", "pct_diff", "pct_diff_as_written"],
+                              F.col("metric")))
+    for end in ("top", "bottom"):
+        parts.append(measures(cohort_gap(board, end), f"cohort_gap_{end}", null_s, null_s, null_s,
+                              ["senior_mean", "junior_mean", "difference"]))
+    for group in ("top10", "bottom10"):
+        parts.append(measures(cohort_stats(summaries, group), f"cohort_stats_{group}", null_s, F.lit(group), null_s,
+                              ["senior_mean", "junior_mean", "difference"], F.col("metric")))
+    parts.append(measures(fewer_points_wins_by_cohort(matches), "fewer_points_wins_by_cohort", F.col("cohort"),
+                          null_s, F.col("player_name"), ["matches_won_with_less_points"]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -59,6 +59,12 @@ def _refuse_existing(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"target {path} already exists")
 
 
+def _writer(df: DataFrame):
+    # Keep leading and trailing spaces of texts (the CSV writer trims them by default).
+    return (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
 def write_csv_single(df: DataFrame, path: str) -> None:
     """Write `df` as one CSV file with a header; an existing target is an error.
 
@@ -66,14 +72,13 @@ def write_csv_single(df: DataFrame, path: str) -> None:
     exports. Texts holding commas or quotes are quoted so that they read back unchanged.
     """
     _refuse_existing(df.sparkSession, path)
-    (df.coalesce(1).write.mode("errorifexists")
-     .option("header", True).option("escape", '"').csv(path))
+    _writer(df.coalesce(1)).csv(path)
 
 
 def write_csv_parts(df: DataFrame, path: str) -> None:
     """Write one CSV file per partition, each with its own header; an existing target is an error."""
     _refuse_existing(df.sparkSession, path)
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    _writer(df).csv(path)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

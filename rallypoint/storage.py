@@ -23,6 +23,19 @@ def shared_root(spark: SparkSession) -> str | None:
     return root.rstrip("/") if root else None
 
 
+def table_root(spark: SparkSession) -> str:
+    """Folder for tables the jobs write: the shared checkpoint folder, else the session's warehouse."""
+    root = shared_root(spark)
+    if root is None:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
+
+
+def fresh_path(target: str) -> str:
+    """A new, unused run folder name under `target`."""
+    return f"{target.rstrip('/')}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -46,7 +59,7 @@ def latest_run(spark: SparkSession, target: str) -> str | None:
 
 def publish(df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
     """Write `df` as Parquet into a fresh run folder under `target` and return its path."""
-    path = f"{target.rstrip('/')}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = fresh_path(target)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -47,3 +47,14 @@ def test_stage_count_laws(spark):
     assert counts["clean_scores"] <= counts["raw_scores"]
     assert counts["clean_bio"] <= counts["raw_bio"]
     assert counts["matches"] <= counts["merge_all_sources"]
+
+
+def test_export_round_trip_and_refusal(spark, scratch_dir):
+    target = f"{scratch_dir}/export"
+    back = jobs.export_matches_csv(spark, data_dir("odd"), target)
+    want = jobs.finalize_matches(spark, data_dir("odd"))
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    with pytest.raises(FileExistsError):
+        jobs.export_matches_csv(spark, data_dir("odd"), target)
+    parts = jobs.export_matches_csv(spark, data_dir("sf0.001"), f"{scratch_dir}/parts", one_file=False)
+    assert parts.count() == jobs.finalize_matches(spark, data_dir("sf0.001")).count()
