@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallypoint import schemas, storage
-from rallypoint.plans import build, cohorts, explore, export
+from rallypoint.plans import build, cohorts, explore, export, model, ratings
 from rallypoint.sources import landed
 from rallypoint.sources.feeds import read_bio_lines, read_raw_bio, read_raw_scores, read_raw_stats
 
@@ -396,3 +396,20 @@ def export_matches_csv(spark: SparkSession, tables_dir: str, target: str | None
 def cohort_analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every leaderboard, group summary and comparison of the cohort analysis, as one long table."""
     return cohorts.analysis_report(matches_table(spark, tables_dir))
+
+
+# --- ratings and prediction --------------------------------------------------------------
+
+def player_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bradley-Terry strength per player and cohort."""
+    return ratings.strength_ratings(matches_table(spark, tables_dir))
+
+
+def elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasonal Elo ratings, final rating per player and cohort."""
+    return ratings.elo_ratings(matches_table(spark, tables_dir))
+
+
+def match_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Winner probabilities for later seasons from a model trained on earlier ones."""
+    return model.predict_outcomes(matches_table(spark, tables_dir))

@@ -73,3 +73,15 @@ def read_latest(spark: SparkSession, target: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no finished run under {target}")
     return spark.read.parquet(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise `df` as Parquet and return a DataFrame that reads it back.
+
+    The data goes to a fresh folder under the table root (the cluster's shared checkpoint
+    folder when the session names one). Iterative jobs call this every round, so their plans
+    and their recovery lineage stay short however many rounds they run; a lost executor
+    re-reads the written files instead of recomputing earlier rounds.
+    """
+    spark = df.sparkSession
+    return spark.read.parquet(publish(df, f"{table_root(spark)}/rallypoint/iterations"))
