@@ -45,13 +45,16 @@ def split_fields(text: Column) -> Column:
     return F.transform(unquoted, lambda f: F.when(f != "", f))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Tag every landed line: `path, line_no, line, text, kind` with kind 'skip' or 'data'.
 
     'skip' marks line 1 of a file, later copies of that file's header, and empty lines.
+    `headers` (`path, _header`) supplies headers of files whose line 1 is not among `lines`,
+    as when lines arrive in several batches; by default the headers come from `lines`.
     """
     df = lines.select("path", "line_no", "line", normalized_line(F.col("line")).alias("text"))
-    headers = df.filter(F.col("line_no") == 1).select("path", F.col("text").alias("_header"))
+    if headers is None:
+        headers = df.filter(F.col("line_no") == 1).select("path", F.col("text").alias("_header"))
     header_texts = headers.select(F.col("_header").alias("_htext")).distinct()
     later = df.filter(F.col("line_no") > 1)
     maybe = later.join(header_texts, later["text"] == header_texts["_htext"], "left")
@@ -68,20 +71,22 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             .unionByName(df.filter(F.col("line_no") == 1).withColumn("kind", F.lit("skip"))))
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    data = classify_lines(lines).filter(F.col("kind") == "data")
+def _parsed(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    data = classify_lines(lines, headers).filter(F.col("kind") == "data")
     return data.select("path", "line_no", "line", quotes_balanced(F.col("text")).alias("_balanced"),
                        split_fields(F.col("text")).alias("_fields"))
 
 
-def parse_bio_lines(lines: DataFrame, columns: list[str] = schemas.BIO_COLUMNS) -> DataFrame:
+def parse_bio_lines(lines: DataFrame, columns: list[str] = schemas.BIO_COLUMNS,
+                    headers: DataFrame | None = None) -> DataFrame:
     """Rows of the bio feed layout from the landed lines that parse: `path, line_no` and the fields."""
-    parsed = _parsed(lines).filter(F.col("_balanced") & (F.size("_fields") == len(columns)))
+    parsed = _parsed(lines, headers).filter(F.col("_balanced") & (F.size("_fields") == len(columns)))
     return parsed.select("path", "line_no", *[F.col("_fields")[i].alias(c) for i, c in enumerate(columns)])
 
 
-def quarantine_bio_lines(lines: DataFrame, columns: list[str] = schemas.BIO_COLUMNS) -> DataFrame:
+def quarantine_bio_lines(lines: DataFrame, columns: list[str] = schemas.BIO_COLUMNS,
+                         headers: DataFrame | None = None) -> DataFrame:
     """Landed data lines that do not parse: `path, line_no, line, n_fields` (NULL for unbalanced quotes)."""
-    parsed = _parsed(lines).filter(~(F.col("_balanced") & (F.size("_fields") == len(columns))))
+    parsed = _parsed(lines, headers).filter(~(F.col("_balanced") & (F.size("_fields") == len(columns))))
     return parsed.select("path", "line_no", "line",
                          F.when(F.col("_balanced"), F.size("_fields")).cast("int").alias("n_fields"))

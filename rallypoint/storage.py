@@ -85,3 +85,34 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     return spark.read.parquet(publish(df, f"{table_root(spark)}/rallypoint/iterations"))
+
+
+def write_batch(df: DataFrame, target: str, batch_id: int) -> str:
+    """Write one micro-batch's rows as a new attempt folder `batch=<id>/attempt=<stamp>`.
+
+    A replayed batch (after a restart) writes another attempt of the same batch id; readers
+    take one finished attempt per batch, so replays never duplicate rows and nothing is
+    deleted.
+    """
+    path = f"{target.rstrip('/')}/batch={batch_id:012d}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_batches(spark: SparkSession, target: str, schema) -> DataFrame:
+    """All committed micro-batches under `target`: the newest finished attempt of each batch."""
+    hpath, fs = _fs(spark, target)
+    paths = []
+    if fs.exists(hpath):
+        Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for batch in fs.listStatus(hpath):
+            if not (batch.isDirectory() and batch.getPath().getName().startswith("batch=")):
+                continue
+            done = [a.getPath().toString() for a in fs.listStatus(batch.getPath())
+                    if a.isDirectory() and a.getPath().getName().startswith("attempt=")
+                    and fs.exists(Path(a.getPath(), "_SUCCESS"))]
+            if done:
+                paths.append(max(done))
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
