@@ -4,10 +4,11 @@ These are the entry points a scheduler calls. Each reads `match_stats`, `match_s
 `match_bio` and/or `bio_lines` from the folder, composes the plan from `rallypoint.plans`
 and returns a lazy DataFrame; the caller's action runs it.
 
-Reports read the `matches` table. The first report of a Spark application builds `matches`
-once, writes it as Parquet under the shared folder the cluster names in
-`spark.checkpoint.dir` (else under the session's warehouse folder) and every later report
-reads that table, so the joins and deduplication run once per application and input folder.
+The first job of a Spark application that needs the build runs it once: the clean stats,
+results and player-facts tables and the `matches` table are written as Parquet under the
+shared folder the cluster names in `spark.checkpoint.dir` (else under the session's warehouse
+folder). Later jobs read those tables, so cleaning, joins and deduplication run once per
+application and input folder, and every audit describes exactly the published data.
 """
 
 from __future__ import annotations
@@ -23,46 +24,59 @@ from rallypoint.plans import build, cohorts, explore, export, model, ratings
 from rallypoint.sources import landed
 from rallypoint.sources.feeds import read_bio_lines, read_raw_bio, read_raw_scores, read_raw_stats
 
-_MATCHES_LOCK = threading.Lock()
-_MATCHES_PATHS: dict[tuple[str, str], str] = {}
+_BUILD_LOCK = threading.Lock()
+_BUILDS: dict[tuple[str, str], build.BuildResult] = {}
 
 
 def _session_key(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     return spark.sparkContext.applicationId, tables_dir.rstrip("/")
 
 
-def matches_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 67-column `matches` table built from the feeds in `tables_dir`.
+def built_tables(spark: SparkSession, tables_dir: str) -> build.BuildResult:
+    """The clean tables and the matches table built from `tables_dir`, once per application.
 
-    Built once per Spark application and input folder, written as Parquet and read back.
+    The first call runs the whole build and writes its four tables under the table root
+    (see `rallypoint.storage`); later calls in the same application reuse them.
     """
-    root = storage.table_root(spark)
     key = _session_key(spark, tables_dir)
-    with _MATCHES_LOCK:
-        path = _MATCHES_PATHS.get(key)
-        if path is None:
+    with _BUILD_LOCK:
+        result = _BUILDS.get(key)
+        if result is None:
             tag = hashlib.sha1(f"{key[0]}|{key[1]}".encode()).hexdigest()[:16]
-            path = storage.publish(build.stages_from_tables(spark, tables_dir).matches,
-                                   f"{root}/rallypoint/matches-{tag}")
-            _MATCHES_PATHS[key] = path
-    return spark.read.parquet(path)
+            result = build.build_matches(spark, tables_dir, f"{storage.table_root(spark)}/rallypoint/build-{tag}")
+            _BUILDS[key] = result
+    return result
+
+
+def built_stages(spark: SparkSession, tables_dir: str) -> build.Stages:
+    """Every stage of the build, read from the written clean tables of this application."""
+    result = built_tables(spark, tables_dir)
+    return build.stages_from_clean(
+        build.stages_from_tables(spark, tables_dir), spark.read.parquet(result.clean_stats_path),
+        spark.read.parquet(result.clean_scores_path), spark.read.parquet(result.clean_bio_path),
+        spark.read.parquet(result.matches_path))
+
+
+def matches_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 67-column `matches` table built from the feeds in `tables_dir` (written once per application)."""
+    return spark.read.parquet(built_tables(spark, tables_dir).matches_path)
 
 
 # --- the matches build -------------------------------------------------------------------
 
 def clean_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed, complete stats rows (59 columns)."""
-    return build.stages_from_tables(spark, tables_dir).clean_stats
+    return built_stages(spark, tables_dir).clean_stats
 
 
 def clean_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed, complete results rows (22 columns)."""
-    return build.stages_from_tables(spark, tables_dir).clean_scores
+    return built_stages(spark, tables_dir).clean_scores
 
 
 def clean_bio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed player-facts rows with two comparison flags (37 columns)."""
-    return build.stages_from_tables(spark, tables_dir).clean_bio
+    return built_stages(spark, tables_dir).clean_bio
 
 
 _MERGE1_COLUMNS = [
@@ -82,61 +96,64 @@ _MERGE2_COLUMNS = [
 
 def merge_stats_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stats joined to results on year, event slug and player codes (key columns shown)."""
-    return build.stages_from_tables(spark, tables_dir).merge_stats_scores.select(*_MERGE1_COLUMNS)
+    return built_stages(spark, tables_dir).merge_stats_scores.select(*_MERGE1_COLUMNS)
 
 
 def merge_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first merge joined to player facts on year, event name and player names (key columns shown)."""
-    return build.stages_from_tables(spark, tables_dir).merge_all_sources.select(*_MERGE2_COLUMNS)
+    return built_stages(spark, tables_dir).merge_all_sources.select(*_MERGE2_COLUMNS)
 
 
 def finalize_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The finished matches rows (report projection)."""
-    return build.project_matches(build.stages_from_tables(spark, tables_dir).matches)
+    return build.project_matches(built_stages(spark, tables_dir).matches)
 
 
 def build_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the whole build, write every table and read the matches table back."""
-    root = storage.table_root(spark)
+    """Run the whole build now, write every table and read the matches table back.
+
+    Every call is a fresh run into a new run folder; readers of the build folder then see
+    this run's tables.
+    """
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    result = build.build_matches(spark, tables_dir, f"{root}/rallypoint/build-{tag}")
+    result = build.build_matches(spark, tables_dir, f"{storage.table_root(spark)}/rallypoint/build-{tag}")
     return build.project_matches(spark.read.parquet(result.matches_path))
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows out of every stage of the build."""
-    return build.stage_row_counts(build.stages_from_tables(spark, tables_dir))
+    return build.stage_row_counts(built_stages(spark, tables_dir))
 
 
 def merge_join_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Input and output row counts of both merges."""
-    return build.merge_join_audit(build.stages_from_tables(spark, tables_dir))
+    return build.merge_join_audit(built_stages(spark, tables_dir))
 
 
 def merge_unmatched_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of each merge input without a partner."""
-    return build.merge_unmatched_counts(build.stages_from_tables(spark, tables_dir))
+    return build.merge_unmatched_counts(built_stages(spark, tables_dir))
 
 
 def percentage_range_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-range percentage counts before and after the range filter."""
-    return build.percentage_range_audit(build.stages_from_tables(spark, tables_dir).with_percentages)
+    return build.percentage_range_audit(built_stages(spark, tables_dir).with_percentages)
 
 
 def percentage_out_of_range_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged rows rejected by the percentage range filter."""
-    rejected = build.range_rejected(build.stages_from_tables(spark, tables_dir).with_percentages)
+    rejected = build.range_rejected(built_stages(spark, tables_dir).with_percentages)
     return build.project_matches(rejected)
 
 
 def matches_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing cells per matches column before the NULL-row drop."""
-    return build.matches_missing_counts(build.stages_from_tables(spark, tables_dir))
+    return build.matches_missing_counts(built_stages(spark, tables_dir))
 
 
 def matches_duplicate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identical complete matches rows before deduplication."""
-    return build.matches_duplicate_check(build.stages_from_tables(spark, tables_dir))
+    return build.matches_duplicate_check(built_stages(spark, tables_dir))
 
 
 def scores_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

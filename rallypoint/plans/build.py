@@ -239,6 +239,15 @@ def stages_from_tables(spark: SparkSession, tables_dir: str) -> Stages:
                            read_raw_bio(spark, tables_dir))
 
 
+def stages_from_clean(raw: Stages, clean_stats_df: DataFrame, clean_scores_df: DataFrame,
+                      clean_bio_df: DataFrame, matches: DataFrame) -> Stages:
+    """Stages over already written clean tables and matches (raw stages taken from `raw`)."""
+    m1 = merge_stats_scores(clean_stats_df, clean_scores_df)
+    m2 = merge_all_sources(m1, clean_bio_df)
+    return Stages(raw.raw_stats, raw.raw_scores, raw.raw_bio, clean_stats_df, clean_scores_df, clean_bio_df,
+                  m1, m2, with_percentages(m2), matches)
+
+
 def stage_row_counts(st: Stages) -> DataFrame:
     """Rows out of every stage: `stage, rows`."""
     named = [("raw_stats", st.raw_stats), ("raw_scores", st.raw_scores), ("raw_bio", st.raw_bio),
@@ -317,8 +326,7 @@ def build_matches(spark: SparkSession, tables_dir: str, target: str) -> BuildRes
     m1 = merge_stats_scores(cs, cc)
     m2 = merge_all_sources(m1, cb)
     matches_path = storage.publish(finalize_matches(m2), f"{target}/matches")
-    written = Stages(st.raw_stats, st.raw_scores, st.raw_bio, cs, cc, cb, m1, m2,
-                     with_percentages(m2), spark.read.parquet(matches_path))
+    written = stages_from_clean(st, cs, cc, cb, spark.read.parquet(matches_path))
     audits = {
         "stage_row_counts": stage_row_counts(written),
         "merge_join_audit": merge_join_audit(written),
