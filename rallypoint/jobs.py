@@ -430,3 +430,13 @@ def elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winner probabilities for later seasons from a model trained on earlier ones."""
     return model.predict_outcomes(matches_table(spark, tables_dir))
+
+
+def player_form_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player, season and cohort: matches, wins and win fraction."""
+    return cohorts.player_form_by_season(matches_table(spark, tables_dir))
+
+
+def surface_cohort_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per surface, how often juniors beat seniors when they meet."""
+    return cohorts.surface_cohort_win_rates(matches_table(spark, tables_dir))

@@ -29,6 +29,7 @@ from rallypoint.operators.cleaning import (
     suffix_columns,
 )
 from rallypoint.operators.profiling import duplicate_check, missing_counts
+from rallypoint.sources.csv import read_csv_headerless, read_csv_with_header
 from rallypoint.sources.feeds import read_raw_bio, read_raw_scores, read_raw_stats
 
 
@@ -239,6 +240,14 @@ def stages_from_tables(spark: SparkSession, tables_dir: str) -> Stages:
                            read_raw_bio(spark, tables_dir))
 
 
+def stages_from_csv(spark: SparkSession, stats_path: str, scores_path: str, bio_path: str) -> Stages:
+    """Compose the build over feeds landed as CSV files: header-less stats and results files
+    (columns by position) and player-facts files with a header (columns by name)."""
+    return stages_from_raw(read_csv_headerless(spark, stats_path, schemas.STATS_COLUMNS),
+                           read_csv_headerless(spark, scores_path, schemas.SCORES_COLUMNS),
+                           read_csv_with_header(spark, bio_path, schemas.BIO_COLUMNS))
+
+
 def stages_from_clean(raw: Stages, clean_stats_df: DataFrame, clean_scores_df: DataFrame,
                       clean_bio_df: DataFrame, matches: DataFrame) -> Stages:
     """Stages over already written clean tables and matches (raw stages taken from `raw`)."""

@@ -129,14 +129,12 @@ def group_members(board: DataFrame) -> DataFrame:
     parts = []
     for end in ("top", "bottom"):
         ranked = ranked_leaderboard(board, end, TOP_K)
-        for group, (g_end, lo, hi) in GROUPS.items():
-            if g_end == end:
-                parts.append(ranked.filter(F.col("position").between(lo, hi))
-                             .select("cohort", F.lit(group).alias("group_name"), "player_name"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        pos = F.col("position")
+        names = F.array(*[F.when(pos.between(lo, hi), F.lit(group))
+                          for group, (g_end, lo, hi) in GROUPS.items() if g_end == end])
+        parts.append(ranked.select("cohort", F.explode(F.filter(names, lambda g: g.isNotNull())).alias("group_name"),
+                                   "player_name"))
+    return parts[0].unionByName(parts[1])
 
 
 def cohort_group_members(matches: DataFrame) -> DataFrame:
@@ -450,3 +448,28 @@ def analysis_report(matches: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def player_form_by_season(matches: DataFrame) -> DataFrame:
+    """Per player, season and age cohort: matches, wins and win fraction.
+
+    Follows a player from junior to senior seasons. Columns:
+    `player_name, season, cohort, matches, wins, win_percentage`.
+    """
+    view = player_match_view(matches).filter(F.col("cohort").isNotNull())
+    out = (view.groupBy("player_name", F.col("match_id").alias("season"), "cohort")
+           .agg(F.count(F.lit(1)).alias("matches"), F.count_if(F.col("won")).alias("wins")))
+    return out.withColumn("win_percentage", safe_ratio("wins", "matches"))
+
+
+def surface_cohort_win_rates(matches: DataFrame) -> DataFrame:
+    """Per surface, junior-against-senior matches and the share the junior won.
+
+    Columns: `surface, meetings, junior_wins, junior_win_rate`.
+    """
+    wc, lc = cohort_of("winner_age_3"), cohort_of("loser_age_3")
+    junior_won = (wc == "junior") & (lc == "senior")
+    senior_won = (wc == "senior") & (lc == "junior")
+    out = (matches.filter(junior_won | senior_won).groupBy(F.col("surface_3").alias("surface"))
+           .agg(F.count(F.lit(1)).alias("meetings"), F.count_if(junior_won).alias("junior_wins")))
+    return out.withColumn("junior_win_rate", safe_ratio("junior_wins", "meetings"))

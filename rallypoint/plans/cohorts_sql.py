@@ -173,3 +173,16 @@ meet AS (
 SELECT season, count(*) FILTER (WHERE jw)::BIGINT AS junior_wins, count(*) FILTER (WHERE sw)::BIGINT AS senior_wins,
        count(*)::BIGINT AS meetings, CAST(count(*) FILTER (WHERE jw) AS DOUBLE) / count(*) AS junior_win_rate
 FROM meet WHERE jw OR sw GROUP BY season"""
+
+PLAYER_FORM_BY_SEASON_SQL = f"""WITH {COHORT_CTES}
+SELECT player_name, match_id AS season, cohort, count(*)::BIGINT AS matches,
+       count(*) FILTER (WHERE won)::BIGINT AS wins, CAST(count(*) FILTER (WHERE won) AS DOUBLE) / count(*) AS win_percentage
+FROM pview WHERE cohort IS NOT NULL GROUP BY player_name, match_id, cohort"""
+
+SURFACE_COHORT_WIN_RATES_SQL = f"""WITH {COHORT_CTES},
+meet AS (
+  SELECT surface_3 AS surface, winner_age_3 <= 18 AND loser_age_3 > 18 AS jw,
+         winner_age_3 > 18 AND loser_age_3 <= 18 AS sw FROM matches)
+SELECT surface, count(*)::BIGINT AS meetings, count(*) FILTER (WHERE jw)::BIGINT AS junior_wins,
+       CAST(count(*) FILTER (WHERE jw) AS DOUBLE) / count(*) AS junior_win_rate
+FROM meet WHERE jw OR sw GROUP BY surface"""

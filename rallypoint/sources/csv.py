@@ -14,13 +14,24 @@ from pyspark.sql import types as T
 from rallypoint import schemas
 
 
+# Stands for "no value" inside the CSV parser only: an unquoted empty field is parsed as this
+# marker and read as NULL, while a quoted empty field ("") stays empty text.
+_NULL_MARK = "\u0000"
+
+
+def _reader(spark: SparkSession, header: bool):
+    return (spark.read.option("header", header).option("inferSchema", False)
+            .option("nullValue", _NULL_MARK).option("emptyValue", "").option("escape", "\""))
+
+
 def read_csv_with_header(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read CSV files that start with a header line; every column is a string.
 
     With `columns`, the header must name all of them (in any order) and the result is
-    projected to `columns`, so files are bound by name, not by position.
+    projected to `columns`, so files are bound by name, not by position. An empty field is
+    NULL; a quoted empty field (`""`) is empty text.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = _reader(spark, True).csv(path)
     if columns is None:
         return df
     missing = [c for c in columns if c not in df.columns]
@@ -30,8 +41,11 @@ def read_csv_with_header(spark: SparkSession, path: str, columns: list[str] | No
 
 
 def read_csv_headerless(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read header-less CSV files, naming the columns by position with the declared layout."""
-    return spark.read.option("header", False).schema(schemas.string_schema(columns)).csv(path)
+    """Read header-less CSV files, naming the columns by position with the declared layout.
+
+    An empty field is NULL; a quoted empty field (`""`) is empty text.
+    """
+    return _reader(spark, False).schema(schemas.string_schema(columns)).csv(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -15,6 +15,7 @@ NAMES = [
     "cohort_gap_bottom", "rank_vs_win_pct_top", "rank_vs_win_pct_bottom", "rank_win_correlation",
     "player_best_rank", "cohort_stats_top", "cohort_stats_bottom", "wins_by_surface", "fewer_points_wins",
     "fewer_points_wins_by_cohort", "fewer_points_vs_win_pct", "fewer_points_rate", "junior_vs_senior_meetings",
+    "player_form_by_season", "surface_cohort_win_rates",
 ]
 
 
