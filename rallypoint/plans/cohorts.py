@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rallypoint import schemas
 from rallypoint.functions import pct_diff_half_left, pct_diff_half_right, pct_diff_symmetric, safe_ratio
+from rallypoint.operators.ranking import positions
 
 JUNIOR_MAX_AGE = 18
 TOP_K = 10
@@ -89,14 +90,16 @@ def _order(end: str):
 def ranked_leaderboard(board: DataFrame, end: str = "top", limit: int | None = None) -> DataFrame:
     """Number each cohort's players from 1, best first (`end='top'`) or worst first.
 
-    With `limit`, only positions up to it are kept; Spark then applies the limit inside each
-    task before the shuffle (a window group limit), so only `limit` rows per cohort move.
+    With `limit`, only positions up to it are kept: a window with a group limit, which keeps
+    at most `limit` rows per cohort in each task before the shuffle. The full ranking uses
+    `operators.ranking.positions`, which never sorts a whole cohort in one task.
     Columns: `cohort, position, player_name, wins, losses, win_percentage`.
     """
-    w = Window.partitionBy("cohort").orderBy(*_order(end))
-    ranked = board.withColumn("position", F.row_number().over(w))
     if limit is not None:
-        ranked = ranked.filter(F.col("position") <= limit)
+        w = Window.partitionBy("cohort").orderBy(*_order(end))
+        ranked = board.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= limit)
+    else:
+        ranked = positions(board, ["cohort"], _order(end))
     return ranked.select("cohort", "position", "player_name", "wins", "losses", "win_percentage")
 
 

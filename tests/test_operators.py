@@ -158,3 +158,17 @@ def test_join_keys_fan_out(spark):
     sc = spark.createDataFrame([(2000, "S", "W", "L")] * 2,
                                "tourney_year_id int, tourney_slug string, winner_player_id string, loser_player_id string")
     assert build.merge_stats_scores(st, sc).count() == 4
+
+
+def test_positions_equal_row_number(spark):
+    from pyspark.sql import Window
+
+    from rallypoint.operators.ranking import positions
+    # Made-up scores with many ties and a hot group holding most rows.
+    rows = [("g1" if i % 5 else "g2", i % 7 / 7.0, f"p{i:04d}") for i in range(500)] + [(None, 0.5, "z")]
+    df = spark.createDataFrame(rows, "g string, score double, name string")
+    order = [F.col("score").desc(), F.col("name").asc()]
+    got = {(r["g"], r["name"]): r["position"] for r in positions(df, ["g"], order, slices=7).collect()}
+    want = {(r["g"], r["name"]): r["rn"] for r in
+            df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
+    assert got == want
