@@ -21,13 +21,15 @@ def _col(c: str | Column) -> Column:
 def lenient_int(c: str | Column) -> Column:
     """Text to int the forgiving way: `" 18.9"` is 18, `"-3.7"` is -3, `"NA"` or `""` is NULL.
 
-    Plain integer text takes the fast path, `try_cast` to int. Anything else goes through the
-    slow path: the integer part is cut out with a regular expression and then `try_cast`, so
-    decimals are truncated toward zero and an out-of-range value gives NULL instead of failing
-    the job under ANSI mode. `coalesce` evaluates the slow path only when the fast one is NULL.
+    Text of one to nine plain digits, the common case, is cast directly: it cannot fail or
+    overflow, and no regular expression runs. Anything else takes the slow path: the integer
+    part is cut out with a regular expression and `try_cast`, so decimals are truncated toward
+    zero and an out-of-range value gives NULL instead of failing the job under ANSI mode.
     """
     text = _col(c).cast("string")
-    return F.coalesce(text.try_cast("int"), F.regexp_extract(text, _INT_TEXT, 1).try_cast("int"))
+    plain_digits = F.length(text).between(1, 9) & (F.length(F.translate(text, "0123456789", "")) == 0)
+    return F.when(plain_digits, text.cast("int")).otherwise(
+        F.regexp_extract(text, _INT_TEXT, 1).try_cast("int"))
 
 
 def year_prefix(c: str | Column) -> Column:

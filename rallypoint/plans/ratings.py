@@ -24,7 +24,20 @@ def _results(matches: DataFrame) -> DataFrame:
                           cohort_of("loser_age_3").alias("l_cohort"), F.col("loser_name_2").alias("l_name"))
 
 
-def strength_ratings(matches: DataFrame, max_rounds: int = 60, tolerance: float = 1e-4) -> DataFrame:
+def _mm_step(pairs: DataFrame, totals: DataFrame, strength: DataFrame) -> DataFrame:
+    """One minorize-maximize update of every strength (the state is read twice)."""
+    opp = strength.select(F.col("cohort").alias("o_cohort"), F.col("player_name").alias("o_name"),
+                          F.col("p").alias("o_p"))
+    terms = (pairs.join(strength, ["cohort", "player_name"]).join(opp, ["o_cohort", "o_name"])
+             .groupBy("cohort", "player_name")
+             .agg(F.sum(F.col("n") / (F.col("p") + F.col("o_p"))).alias("denom"), F.first("p").alias("p")))
+    return (totals.join(terms, ["cohort", "player_name"])
+            .select("cohort", "player_name",
+                    ((F.col("wins") + 1.0) / (F.col("denom") + 2.0 / (F.col("p") + 1.0))).alias("p")))
+
+
+def strength_ratings(matches: DataFrame, max_rounds: int = 40, tolerance: float = 1e-3,
+                     steps_per_round: int = 1) -> DataFrame:
     """Bradley-Terry strength of every player in every age cohort, fitted by MM iterations.
 
     A player at a junior age and the same player at a senior age are separate entities, so
@@ -32,7 +45,9 @@ def strength_ratings(matches: DataFrame, max_rounds: int = 60, tolerance: float
     against a reference opponent of strength 1, which keeps unbeaten and winless players
     finite and fixes the scale. The minorize-maximize update
     `p_i <- (W_i + 1) / (sum_j n_ij / (p_i + p_j) + 2 / (p_i + 1))` runs until the largest
-    change of `log p` is below `tolerance`.
+    change of `log p` over a round is below `tolerance`, starting from `(W_i + 1) / (L_i + 1)`.
+    A round chains `steps_per_round` updates before writing the state and checking
+    convergence; each update reads the state twice, so keep it small.
 
     Columns: `cohort, player_name, matches, wins, strength, rating, rounds`, where `rating`
     puts the strength on the familiar Elo scale (`1500 + 400 log10 p`).
@@ -50,26 +65,23 @@ def strength_ratings(matches: DataFrame, max_rounds: int = 60, tolerance: float
               .withColumn("wins", F.coalesce("wins", F.lit(0)).cast("bigint")))
     pairs = storage.cut_lineage(pairs)
     totals = storage.cut_lineage(totals)
-    strength = totals.select("cohort", "player_name", F.lit(1.0).alias("p"))
+    strength = totals.select("cohort", "player_name",
+                             ((F.col("wins") + 1.0) / (F.col("matches") - F.col("wins") + 1.0)).alias("p"))
     rounds = 0
     for rounds in range(1, max_rounds + 1):
-        opp = strength.select(F.col("cohort").alias("o_cohort"), F.col("player_name").alias("o_name"),
-                              F.col("p").alias("o_p"))
-        terms = (pairs.join(strength, ["cohort", "player_name"]).join(opp, ["o_cohort", "o_name"])
-                 .groupBy("cohort", "player_name")
-                 .agg(F.sum(F.col("n") / (F.col("p") + F.col("o_p"))).alias("denom")))
-        updated = (totals.join(strength, ["cohort", "player_name"]).join(terms, ["cohort", "player_name"])
-                   .select("cohort", "player_name", "p",
-                           ((F.col("wins") + 1.0) / (F.col("denom") + 2.0 / (F.col("p") + 1.0))).alias("p_new")))
-        updated = storage.cut_lineage(updated)
-        change = updated.agg(F.max(F.abs(F.log(F.col("p_new")) - F.log(F.col("p"))))).collect()[0][0]
-        strength = updated.select("cohort", "player_name", F.col("p_new").alias("p"))
+        current = strength
+        for _ in range(steps_per_round):
+            current = _mm_step(pairs, totals, current)
+        updated = storage.cut_lineage(
+            current.join(strength.withColumnRenamed("p", "p_old"), ["cohort", "player_name"]))
+        change = updated.agg(F.max(F.abs(F.log(F.col("p")) - F.log(F.col("p_old"))))).collect()[0][0]
+        strength = updated.select("cohort", "player_name", "p")
         if change is None or change < tolerance:
             break
     return (totals.join(strength, ["cohort", "player_name"])
             .select("cohort", "player_name", "matches", "wins", F.col("p").alias("strength"),
                     (F.lit(1500.0) + F.lit(400.0) * F.log10(F.col("p"))).alias("rating"),
-                    F.lit(rounds).alias("rounds")))
+                    F.lit(rounds * steps_per_round).alias("rounds")))
 
 
 def elo_ratings(matches: DataFrame, k: float = ELO_K, start: float = ELO_START) -> DataFrame:

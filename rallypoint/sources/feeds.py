@@ -13,30 +13,48 @@ from pyspark.sql import functions as F
 from rallypoint import schemas
 
 
-def read_feed(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read table `name` from `tables_dir`, bound by column name to `columns` as strings."""
+def spread(df: DataFrame) -> DataFrame:
+    """Spread `df` over the cluster when it arrives in fewer splits than there are cores.
+
+    A feed landed as one small, unsplittable file is read by a single task, and the
+    per-cell cleaning (dozens of text-to-int casts per row) then runs on one core. Such an
+    input is repartitioned round-robin; an input that already has enough splits, as any
+    large feed does, is left alone and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def read_feed(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None,
+              spread_small: bool = True) -> DataFrame:
+    """Read table `name` from `tables_dir`, bound by column name to `columns` as strings.
+
+    With `spread_small`, an input with fewer splits than cores is spread first (`spread`);
+    pass False to keep the rows in their stored order.
+    """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    if columns is None:
-        return df
-    return df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    if columns is not None:
+        df = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    return spread(df) if spread_small else df
 
 
-def read_raw_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_raw_stats(spark: SparkSession, tables_dir: str, spread_small: bool = True) -> DataFrame:
     """The raw stats feed: 59 string columns."""
-    return read_feed(spark, tables_dir, "match_stats", schemas.STATS_COLUMNS)
+    return read_feed(spark, tables_dir, "match_stats", schemas.STATS_COLUMNS, spread_small)
 
 
-def read_raw_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_raw_scores(spark: SparkSession, tables_dir: str, spread_small: bool = True) -> DataFrame:
     """The raw results feed: 36 string columns."""
-    return read_feed(spark, tables_dir, "match_scores", schemas.SCORES_COLUMNS)
+    return read_feed(spark, tables_dir, "match_scores", schemas.SCORES_COLUMNS, spread_small)
 
 
-def read_raw_bio(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_raw_bio(spark: SparkSession, tables_dir: str, spread_small: bool = True) -> DataFrame:
     """The raw player-facts feed: 49 string columns, bound by header name."""
-    return read_feed(spark, tables_dir, "match_bio", schemas.BIO_COLUMNS)
+    return read_feed(spark, tables_dir, "match_bio", schemas.BIO_COLUMNS, spread_small)
 
 
-def read_bio_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_bio_lines(spark: SparkSession, tables_dir: str, spread_small: bool = True) -> DataFrame:
     """Landed bio CSV text, one row per physical line: `path, line_no, line`."""
-    return read_feed(spark, tables_dir, "bio_lines").select(
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/bio_lines.parquet").select(
         F.col("path").cast("string"), F.col("line_no").cast("bigint"), F.col("line").cast("string"))
+    return spread(df) if spread_small else df

@@ -24,7 +24,7 @@ def small_matches(spark):
 
 def test_strength_matches_python_mm(small_matches):
     got = {(r["cohort"], r["player_name"]): r["strength"]
-           for r in ratings.strength_ratings(small_matches, max_rounds=30, tolerance=0.0).collect()}
+           for r in ratings.strength_ratings(small_matches, max_rounds=15, tolerance=0.0, steps_per_round=2).collect()}
     games = [((_cohort(r["winner_age_3"]), r["winner_name_2"]), (_cohort(r["loser_age_3"]), r["loser_name_2"]))
              for r in small_matches.collect()]
     players = {p for g in games for p in g}
@@ -34,7 +34,10 @@ def test_strength_matches_python_mm(small_matches):
         wins[w] += 1
         n[(w, lo)] += 1
         n[(lo, w)] += 1
-    p = {i: 1.0 for i in players}
+    losses = defaultdict(int)
+    for w, lo in games:
+        losses[lo] += 1
+    p = {i: (wins[i] + 1.0) / (losses[i] + 1.0) for i in players}
     for _ in range(30):
         new = {}
         for i in players:
