@@ -64,13 +64,13 @@ def pct_diff_symmetric(a: str | Column, b: str | Column) -> Column:
 
 
 def pct_diff_half_left(a: str | Column, b: str | Column) -> Column:
-    """`100 * (a - b) / (b + a / 2)`, the difference as the original analysis wrote it for groups."""
+    """`100 * (a - b) / (b + a / 2)`: the one-sided difference used for a player against a group."""
     a, b = _col(a), _col(b)
     return F.lit(100.0) * F.try_divide(a - b, b + a / F.lit(2.0))
 
 
 def pct_diff_half_right(a: str | Column, b: str | Column) -> Column:
-    """`100 * (a - b) / (a + b / 2)`, the top-versus-bottom form of the original analysis."""
+    """`100 * (a - b) / (a + b / 2)`: the one-sided difference used for top against bottom groups."""
     a, b = _col(a), _col(b)
     return F.lit(100.0) * F.try_divide(a - b, a + b / F.lit(2.0))
 

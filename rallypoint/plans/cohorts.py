@@ -179,7 +179,7 @@ def compare_groups(summaries: DataFrame, a: str, b: str, as_written: str, with_h
     """Per cohort and metric, group `a`'s mean against group `b`'s.
 
     Columns: `cohort, metric, a_mean, b_mean, pct_diff, pct_diff_as_written`; `pct_diff` is
-    the midpoint form and `pct_diff_as_written` the form the original analysis printed.
+    the midpoint form and `pct_diff_as_written` the one-sided form of earlier reports.
     """
     metrics = schemas.GROUP_METRICS_WITH_HEIGHT if with_height else schemas.GROUP_METRICS
     sa = summaries.filter((F.col("group_name") == a) & F.col("metric").isin(metrics)).select(
