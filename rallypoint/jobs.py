@@ -52,7 +52,7 @@ def built_stages(spark: SparkSession, tables_dir: str) -> build.Stages:
     """Every stage of the build, read from the written clean tables of this application."""
     result = built_tables(spark, tables_dir)
     return build.stages_from_clean(
-        build.stages_from_tables(spark, tables_dir), spark.read.parquet(result.clean_stats_path),
+        build.stages_from_tables(spark, tables_dir, spread_small=False), spark.read.parquet(result.clean_stats_path),
         spark.read.parquet(result.clean_scores_path), spark.read.parquet(result.clean_bio_path),
         spark.read.parquet(result.matches_path))
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rallypoint import schemas
+from rallypoint import schemas, storage
 from rallypoint.functions import pct_diff_half_left, pct_diff_half_right, pct_diff_symmetric, safe_ratio
 from rallypoint.operators.ranking import positions
 
@@ -408,12 +408,15 @@ def analysis_report(matches: DataFrame) -> DataFrame:
     Columns: `report, cohort, group_name, player_name, metric, value`. Leaderboards give one
     row per player and measure (position, wins, losses, win_percentage); group summaries one
     row per group, metric and statistic (`metric:stat`); comparisons, cohort gaps and metric
-    differences one row per measure. All branches derive from the same player-match view.
+    differences one row per measure. All branches derive from the same player-match view;
+    the per-player leaderboard and the group summaries are written once (`cut_lineage`), so
+    the many branches of the final union read those small tables instead of each re-reading
+    and re-aggregating the matches.
     """
     view = player_match_view(matches)
-    board = leaderboard(view)
+    board = storage.cut_lineage(leaderboard(view))
     members = group_members(board)
-    summaries = group_summaries_from(view, members)
+    summaries = storage.cut_lineage(group_summaries_from(view, members))
     null_s = F.lit(None).cast("string")
 
     def measures(df: DataFrame, report: str, cohort, group, player, names: list[str], prefix=None) -> DataFrame:

@@ -23,3 +23,15 @@ NAMES = [
 @pytest.mark.parametrize("name", NAMES)
 def test_cohort_report_reference(spark, name, scale):
     assert_same(getattr(jobs, name)(spark, data_dir(scale)), getattr(cohorts_sql, name.upper() + "_SQL"), scale)
+
+
+def test_analysis_report_agrees_with_single_reports(spark):
+    d = data_dir("sf0.01")
+    report = jobs.cohort_analysis_report(spark, d)
+    top = {(r["cohort"], r["player_name"]): r["value"] for r in
+           report.filter("report = 'leaderboard_top' AND metric = 'position'").collect()}
+    want = {(r["cohort"], r["player_name"]): float(r["position"]) for r in jobs.leaderboard_top(spark, d).collect()}
+    assert top == want
+    gap = {r["metric"]: r["value"] for r in report.filter("report = 'cohort_gap_bottom'").collect()}
+    row = jobs.cohort_gap_bottom(spark, d).collect()[0]
+    assert gap["difference"] == pytest.approx(row["difference"])
