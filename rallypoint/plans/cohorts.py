@@ -159,10 +159,19 @@ def group_summaries_from(view: DataFrame, members: DataFrame) -> DataFrame:
     long = rows.select("cohort", "group_name", *metrics).unpivot(
         ["cohort", "group_name"], metrics, "metric", "value")
     long = long.filter((F.col("metric") != "ht") | F.col("group_name").isin(list(HEIGHT_GROUPS)))
-    return (long.groupBy("cohort", "group_name", "metric")
-            .agg(F.count("value").alias("n"), F.avg("value").alias("mean"),
-                 F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"),
+    # Metrics are counts or two-decimal percentages, so their sums and sums of squares are
+    # exact as decimals; mean and sample stddev computed once from them do not depend on how
+    # rows are split over tasks.
+    v = F.col("value").cast("decimal(18,2)")
+    sums = (long.groupBy("cohort", "group_name", "metric")
+            .agg(F.count("value").alias("n"), F.sum(v).cast("double").alias("_s1"),
+                 F.sum(v * v).cast("double").alias("_s2"), F.min("value").alias("min"),
                  F.max("value").alias("max")))
+    n = F.col("n").cast("double")
+    var = (F.col("_s2") - (F.col("_s1") * F.col("_s1")) / n) / (n - F.lit(1.0))
+    stddev = F.when(F.col("n") > 1, F.sqrt(F.greatest(var, F.lit(0.0))))
+    return sums.select("cohort", "group_name", "metric", "n", (F.col("_s1") / n).alias("mean"),
+                       stddev.alias("stddev"), "min", "max")
 
 
 def group_summaries(matches: DataFrame) -> DataFrame:

@@ -50,9 +50,14 @@ member_rows AS (
     ON v.cohort = m.cohort AND v.player_name = m.player_name
    AND v.won = (m.group_name IN ('best', 'next9_top', 'top10'))),
 summaries AS (
-  SELECT cohort, group_name, metric, count(value)::BIGINT AS n, avg(value) AS mean,
-         stddev_samp(value) AS stddev, min(value) AS min, max(value) AS max
-  FROM ({_LONG}) GROUP BY cohort, group_name, metric)
+  SELECT cohort, group_name, metric, n, s1 / n AS mean,
+         CASE WHEN n > 1 THEN sqrt(greatest((s2 - (s1 * s1) / n) / (n - 1.0), 0.0)) END AS stddev, min, max
+  FROM (
+    SELECT cohort, group_name, metric, count(value)::BIGINT AS n,
+           CAST(sum(CAST(value AS DECIMAL(18, 2))) AS DOUBLE) AS s1,
+           CAST(sum(CAST(value AS DECIMAL(18, 2)) * CAST(value AS DECIMAL(18, 2))) AS DOUBLE) AS s2,
+           min(value) AS min, max(value) AS max
+    FROM ({_LONG}) GROUP BY cohort, group_name, metric))
 """
 
 LEADERBOARD_TOP_SQL = f"WITH {COHORT_CTES} SELECT * FROM lb_top"
@@ -69,9 +74,9 @@ GROUP_SUMMARIES_SQL = f"WITH {COHORT_CTES} SELECT * FROM summaries"
 def _compare(a: str, b: str, as_written: str, with_height: bool) -> str:
     metrics = schemas.GROUP_METRICS_WITH_HEIGHT if with_height else schemas.GROUP_METRICS
     forms = {
-        "symmetric": "100 * (a.mean - b.mean) / NULLIF((a.mean + b.mean) / 2, 0)",
-        "half_left": "100 * (a.mean - b.mean) / NULLIF(b.mean + a.mean / 2, 0)",
-        "half_right": "100 * (a.mean - b.mean) / NULLIF(a.mean + b.mean / 2, 0)",
+        "symmetric": "100 * ((a.mean - b.mean) / NULLIF((a.mean + b.mean) / 2, 0))",
+        "half_left": "100 * ((a.mean - b.mean) / NULLIF(b.mean + a.mean / 2, 0))",
+        "half_right": "100 * ((a.mean - b.mean) / NULLIF(a.mean + b.mean / 2, 0))",
     }
     listed = ", ".join(f"'{m}'" for m in metrics)
     return f"""WITH {COHORT_CTES}

@@ -172,3 +172,14 @@ def test_positions_equal_row_number(spark):
     want = {(r["g"], r["name"]): r["rn"] for r in
             df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
     assert got == want
+
+
+def test_group_stddev_null_for_one_row(spark):
+    # Made-up seniors: the best player won once, so its group has one row per metric.
+    rows = [dict(_match("A", "B"), winner_aces=3), _match("B", "A"), dict(_match("B", "C"), winner_aces=5),
+            _match("C", "B")]
+    summaries = cohorts.group_summaries(_matches(spark, rows)).collect()
+    best = [r for r in summaries if r["group_name"] == "best" and r["metric"] == "aces"]
+    assert best and best[0]["n"] == 1 and best[0]["stddev"] is None
+    multi = [r for r in summaries if r["n"] > 1 and r["metric"] == "aces"]
+    assert all(r["stddev"] is not None and r["stddev"] >= 0 for r in multi)
