@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 BUCKETS = 16_384
 THRESHOLD = -0.25
-_TOKENS = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
+TRUSTED = 20_000
+_TOKENS = r"[A-Za-z\u0080-\uffff]+|[^A-Za-z\u0080-\uffff\s]+"
 _SYMBOLS = "#*$%&|<>"
 
 
@@ -23,25 +24,31 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _each_replaced(text: Column, characters: str, by: str) -> Column:
+    for c in characters:
+        text = F.replace(text, F.lit(c), F.lit(by))
+    return text
+
+
 def words(text: Column) -> Column:
     """Words `[^\\x20\\x09-\\x0D]+` of a text."""
-    return F.array_remove(F.split(F.translate(text, "\t\n\x0b\f\r", "     "), " "), "")
+    return F.array_remove(F.split(_each_replaced(text, "\t\n\x0b\f\r", " "), " "), "")
 
 
-def repeated_window_words(word_array: Column, size: int = 5) -> Column:
-    """How many words lie in a window of `size` words that the text holds twice or more."""
+def repeated_window_words(word_array: Column) -> Column:
+    """How many words lie in a window of five words that the text holds twice or more."""
 
     def windows(w: Column) -> Column:
-        at = F.sequence(F.lit(0), F.size(w) - size)
-        return F.when(F.size(w) >= size, F.transform(at, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(size)]))).otherwise(
-            F.array().cast("array<bigint>"))
+        pairs = lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1)))
+        fives = lambda h: _let(pairs(h), lambda p: F.transform(p, lambda x, i: F.xxhash64(x, F.get(p, i + 2), F.get(h, i + 4))))
+        return F.slice(_let(F.transform(w, lambda x: F.xxhash64(x)), fives), 1, F.greatest(F.size(w) - 4, F.lit(0)))
 
     def covered(h: Column) -> Column:
         placed = F.array_sort(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
         again = _let(placed, lambda s: F.filter(s, lambda x, k: F.get(s, k - 1)["h"].eqNullSafe(x["h"]) | F.get(s, k + 1)["h"].eqNullSafe(x["h"])))
         starts = F.array_sort(F.transform(again, lambda x: x["i"]))
         return _let(starts, lambda s: F.aggregate(
-            F.transform(s, lambda x, k: F.least(F.lit(size), F.coalesce(F.get(s, k + 1) - x, F.lit(size)))), F.lit(0), lambda a, b: a + b))
+            F.transform(s, lambda x, k: F.least(F.lit(5), F.coalesce(F.get(s, k + 1) - x, F.lit(5)))), F.lit(0), lambda a, b: a + b))
 
     return _let(windows(word_array), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(covered(h))).cast("long")
 
@@ -53,33 +60,35 @@ def base_rules(text: Column) -> Column:
     repeated five-word windows.
     """
     text = F.coalesce(text, F.lit(""))
-    solid = F.translate(text, " \t\n\x0b\f\r", "")
-    lines = F.filter(F.split(text, "\n", -1), lambda x: F.length(F.translate(x, " \t\x0b\f\r", "")) > 0)
-    return _let(words(text), lambda w: F.struct(
-        F.size(w).cast("long").alias("n_words"),
-        F.length(solid).cast("long").alias("word_chars"),
-        (F.length(solid) - F.length(F.translate(solid, _SYMBOLS, ""))).cast("long").alias("n_symbols"),
+    lines = F.filter(F.split(text, "\n", -1), lambda x: F.length(F.btrim(x, F.lit(" \t\x0b\f\r"))) > 0)
+    return F.struct(
+        (F.octet_length(text) - F.octet_length(_each_replaced(text, _SYMBOLS, ""))).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        repeated_window_words(w).alias("n_repeat_words")))
+        _let(words(text), lambda w: F.struct(
+            F.size(w).cast("long").alias("n_words"),
+            F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+            repeated_window_words(w).alias("n_repeat_words"))).alias("of_words"))
 
 
 def hashed_ngrams(text: Column, buckets: int = BUCKETS) -> Column:
     """Bucket numbers of a text's tokens and neighbouring token pairs."""
-    tokens = F.transform(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TOKENS), F.lit(0)), lambda t: F.xxhash64(t))
+    tokens = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKENS), F.lit(0)), lambda t: F.xxhash64(t))
     bucket = lambda h: F.pmod(h, F.lit(buckets)).cast("int")
     return _let(tokens, lambda t: F.concat(
         F.transform(t, bucket),
         F.transform(F.slice(t, 2, F.greatest(F.size(t) - 1, F.lit(0))), lambda x, i: bucket(F.xxhash64(F.get(t, i), x)))))
 
 
-def ngram_log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def ngram_log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS, most_trusted: int = TRUSTED) -> DataFrame:
     """One row with `ratios`: log of trusted over raw probability for each bucket, all documents counted.
 
     Both distributions are smoothed by one count spread as the raw corpus is, so that a bucket
-    without trusted n-grams has a finite ratio. `trusted_ids` needs `doc_id`; ids may repeat.
+    without trusted n-grams has a finite ratio. `trusted_ids` needs `doc_id`; ids may repeat. The target
+    is fitted on at most `most_trusted` of them, those with the smallest id hashes, so that their ids
+    can go to every task and no text is shuffled; the raw corpus is always counted whole.
     """
-    trusted = trusted_ids.select("doc_id").dropna().distinct().withColumn("trusted", F.lit(1))
-    grams = docs.select("doc_id", "text").join(trusted, "doc_id", "left").select(
+    trusted = trusted_ids.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted).withColumn("trusted", F.lit(1))
+    grams = docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left").select(
         F.explode(hashed_ngrams(F.col("text"), buckets)).alias("bucket"), "trusted")
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted"))
     totals = F.struct(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
@@ -100,7 +109,7 @@ def quality_rules(docs: DataFrame, trusted_ids: DataFrame, threshold: float = TH
     rows = docs.select("doc_id", base_rules(F.col("text")).alias("base"), hashed_ngrams(F.col("text"), buckets).alias("grams"), ratios.alias("ratios"))
     score = F.when(F.size("grams") == 0, 0.0).otherwise(
         F.aggregate("grams", F.lit(0.0), lambda a, g: a + F.get(F.col("ratios"), g)) / F.size("grams"))
-    rows = rows.select("doc_id", "base.*", score.alias("score"))
+    rows = rows.select("doc_id", "base.*", score.alias("score")).select("*", "of_words.*")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= threshold)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")

@@ -21,7 +21,7 @@ from rallypoint.llm.textblocks import blocks, schema_with
 
 NONE = np.int32(2**31 - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK = 6_000_000
+_BLOCK = 1_500_000
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -192,7 +192,9 @@ class Model:
 
     def encode(self, texts: pa.Array) -> Iterator[list[np.ndarray]]:
         """Ids of every text with begin and end ids, block by block."""
-        for block in blocks(pc.replace_substring(texts.cast(pa.large_string()), "▁", " "), _BLOCK):
+        for block in blocks(texts, _BLOCK):
+            if "▁".encode() in block.data.tobytes():
+                block = next(blocks(pc.replace_substring(texts.slice(block.first, len(block)).cast(pa.large_string()), "▁", " "), _BLOCK))
             full = np.diff(block.offsets) > 0
             data = np.insert(block.data, block.offsets[:-1][full], 0x20)
             offsets = block.offsets + np.concatenate([[0], np.cumsum(full)])
@@ -226,15 +228,17 @@ def load(proto: bytes) -> Model:
     return Model(proto)
 
 
-def encode(docs: DataFrame, model_path: str) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, with_decoded: bool = False) -> DataFrame:
     """Add `ids` to every document: little-endian 32-bit ids with begin and end, as binary.
 
-    A null text counts as empty and gives the two marks alone. All columns of `docs` are kept; one
-    named `ids` is replaced. The model file is read where the job is planned and sent to the tasks.
+    `with_decoded` also adds `decoded`, the text that the ids stand for, in the same pass. A null text
+    counts as empty and gives the two marks alone. All columns of `docs` are kept; columns with the
+    added names are replaced. The model file is read where the job is planned and sent to the tasks.
     """
     with open(model_path, "rb") as f:
         proto = f.read()
-    docs = docs.drop("ids")
+    added = {"ids": "binary"} | ({"decoded": "string"} if with_decoded else {})
+    docs = docs.drop(*added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load(proto)
@@ -243,9 +247,12 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
             for ids in model.encode(batch.column("text")):
                 rows = batch.slice(at, len(ids))
                 at += len(ids)
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array([x.tobytes() for x in ids], pa.binary())], [*rows.schema.names, "ids"])
+                more = [pa.array([x.tobytes() for x in ids], pa.binary())]
+                if with_decoded:
+                    more.append(pa.array([model.decode(x) for x in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays([*rows.columns, *more], [*rows.schema.names, *added])
 
-    return docs.mapInArrow(run, schema_with(docs, ids="binary"))
+    return docs.mapInArrow(run, schema_with(docs, **added))
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -36,8 +36,7 @@ def language_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
-    model = tokenizer_file()
-    coded = pieces.decode(pieces.encode(read(spark, tables_dir, "documents").select("doc_id", "text"), model).drop("text"), model)
+    coded = pieces.encode(read(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer_file(), with_decoded=True)
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
 
