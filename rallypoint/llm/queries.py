@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallypoint.llm import decontaminate, language, likelihood_rules, pieces, quality_model, secret_scan
+from rallypoint.llm import decontaminate, language, likelihood_rules, ngram_join, pieces, quality_model, secret_scan
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.sha2(F.encode(secret_scan.joined(F.filter("spans", lambda x: x["kind"] < 3)), "UTF-8"), 256).alias("base_sha256"),
                         secret_scan.joined(F.col("spans")).alias("spans"),
                         secret_scan.joined(F.filter("spans", lambda x: x["live"])).alias("live_spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of every document under links of nine tenths of shared three-word shingles."""
+    return ngram_join.near_duplicates(read(spark, tables_dir, "documents"), size=3, similarity=0.9)

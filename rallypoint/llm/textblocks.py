@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -116,3 +117,23 @@ def schema_with(df: DataFrame, **added: str) -> StructType:
     """The schema of `df` followed by the named columns."""
     more = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in added.items()))
     return StructType([*df.schema.fields, *more.fields])
+
+
+def by_group(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows of each value of `key` as one table, from batches that are sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(key)
+        cuts = [0, *(np.flatnonzero(~np.asarray(pa.compute.equal(values[1:], values[:-1]))) + 1).tolist(), batch.num_rows]
+        if held and held[-1].column(key)[-1] != values[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            if a:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
