@@ -150,19 +150,19 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     return _train(vectors, np.stack([np.frombuffer(v, np.float32) for v in rows["x"]]), y)
 
 
-def score(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """All columns of `docs` and `score`, the probability of good quality, from the text alone.
+def score(docs: DataFrame, model: QualityModel | None, name: str = "score") -> DataFrame:
+    """All columns of `docs` and the probability of good quality, from the text alone, as column `name`.
 
     Null and empty texts are scored as texts without words. Without a model every score is 0.5.
-    A column of `docs` named `score` is replaced.
+    A column of `docs` with that name is replaced.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = np.full(batch.num_rows, 0.5)
             for block in blocks(batch.column("text")) if model else ():
                 scores[block.first : block.last] = model.scores(block)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, name])
 
-    return docs.mapInArrow(run, schema_with(docs, score="double"))
+    return docs.mapInArrow(run, schema_with(docs, **{name: "double"}))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallypoint.llm import decontaminate, language, likelihood_rules, ngram_join, pieces, quality_model, secret_scan
+from rallypoint.llm import decontaminate, html_text, language, likelihood_rules, ngram_join, passages, pieces, quality_model, repeats, secret_scan
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,19 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of every document under links of nine tenths of shared three-word shingles."""
     return ngram_join.near_duplicates(read(spark, tables_dir, "documents"), size=3, similarity=0.9)
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page and its length in code points."""
+    pages = read(spark, tables_dir, "pages")
+    return html_text.extract(pages, html_text.learn(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    return repeats.remove_repeats(read(spark, tables_dir, "documents")).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of fifty words or more that documents share, exactly or with changes."""
+    return passages.shared_passages(read(spark, tables_dir, "documents"))

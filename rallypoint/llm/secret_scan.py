@@ -82,9 +82,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
 def redacted(text: Column, spans: Column, mark: str = "<SECRET>") -> Column:
     """The text with every live-looking span replaced by `mark`; overlapping spans count as one."""
     live = F.array_sort(F.transform(F.filter(spans, lambda x: x["live"]), lambda x: F.struct(x["start"].alias("a"), x["end"].alias("b"))))
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    step = lambda s, x: F.when(x["b"] <= s["at"], s).otherwise(F.struct(
-        F.when(x["a"] < s["at"], s["out"]).otherwise(F.concat(s["out"], F.substring(text, s["at"] + 1, x["a"] - s["at"]), F.lit(mark))).alias("out"),
-        x["b"].alias("at")))
-    return F.when(F.size(live) == 0, text).otherwise(F.aggregate(
-        live, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))))
+    reached = lambda xs: F.coalesce(F.array_max(F.transform(xs, lambda x: x["b"])), F.lit(0))
+    before = lambda x, at: F.when(x["a"] < at, "").otherwise(F.concat(F.substring(text, at + 1, x["a"] - at), F.lit(mark)))
+    parts = F.transform(live, lambda x, i: before(x, reached(F.slice(live, F.lit(1), i))))
+    return F.when(F.size(live) == 0, text).otherwise(F.concat(F.array_join(parts, ""), F.substring(text, reached(live) + 1, F.length(text))))
