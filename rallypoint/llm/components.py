@@ -1,4 +1,4 @@
-"""Connected components of links between documents, by repeated contraction to stars."""
+"""Rows that share a key, and connected components of links, for operators that compare documents."""
 
 from __future__ import annotations
 
@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from rallypoint import storage
 
 
+def shared_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Rows whose `key` occurs more than once, with `held`, how often; written, as they are used many times.
+
+    Most keys of a corpus occur once. They are counted by key alone first, so only what is shared goes on.
+    """
+    return storage.cut_lineage(rows.join(rows.groupBy(key).agg(F.count("*").alias("held")).where("held > 1"), key))
+
+
 def _lowest(pairs: DataFrame) -> DataFrame:
     """`pairs` (u, v) with `low`, the smallest of u and its v; a hot u is aggregated before it is joined."""
     low = pairs.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallypoint import storage
-from rallypoint.llm.components import connected
+from rallypoint.llm.components import connected, shared_rows
 from rallypoint.llm.textblocks import blocks, by_group, mixed, ngrams, words
 
 RARE = 4
@@ -98,13 +98,15 @@ def similar_links(ids: list, sets: list[np.ndarray], similarity: float, apart: n
 def _candidates(rows: DataFrame, few: int, similarity: float) -> tuple[DataFrame, DataFrame]:
     """Pairs of ids (a, b) under signatures that at most `few` share, and stars under the others.
 
-    `rows` has `sig`, `id` and `n`. Pairs of sets whose sizes rule out similarity are left out.
+    `rows` has `sig`, `id`, `n` and, where it is known, `held`, the rows of each `sig`. Pairs of sets whose sizes rule out similarity are left out.
     """
-    shared = rows.join(rows.groupBy("sig").agg(F.count("*").alias("held"), F.min("id").alias("hub")).where("held > 1"), "sig")
+    shared = rows if "held" in rows.columns else shared_rows(rows, "sig")
     small = shared.where(F.col("held") <= few)
     pairs = small.select("sig", F.col("id").alias("a"), F.col("n").alias("na")).join(small.select("sig", F.col("id").alias("b"), F.col("n").alias("nb")), "sig").where(
         (F.col("a") < F.col("b")) & (F.least("na", "nb") >= similarity * F.greatest("na", "nb") - 1e-9))
-    return pairs.select("a", "b", "na", "nb"), shared.where((F.col("held") > few) & (F.col("id") != F.col("hub"))).select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    many = shared.where(F.col("held") > few)
+    stars = many.join(many.groupBy("sig").agg(F.min("id").alias("a")), "sig").where(F.col("a") != F.col("id")).select("a", F.col("id").alias("b"))
+    return pairs.select("a", "b", "na", "nb"), stars
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -132,36 +134,37 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     sets = storage.cut_lineage(docs.select("doc_id", "text").mapInArrow(
         describe, f"doc_id {kind}, n int, digest binary, bits array<long>, keys array<long>, parts array<int>"))
     equal = sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("id"))
-    first = storage.cut_lineage(sets.join(equal.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").withColumnRenamed("doc_id", "id"))
+    copies = sets.select("doc_id", "digest").join(equal, "digest").where(F.col("doc_id") != F.col("id")).select("doc_id")
+    first = sets.join(copies, "doc_id", "left_anti").withColumnRenamed("doc_id", "id")
 
     tokens = first.select("id", "n", F.inline(F.arrays_zip("keys", "parts"))).select("id", "n", F.col("keys").alias("sig"), F.col("parts").alias("part"))
-    counted = tokens.join(tokens.groupBy("sig").agg(F.count("*").alias("held")).where("held > 1"), "sig")
-    rare = counted.where(F.col("held") <= RARE).select("sig", "id", "n")
+    counted = shared_rows(tokens, "sig")
+    rare = counted.where(F.col("held") <= RARE).select("sig", "id", "n", "held")
     often = counted.where(F.col("held") > RARE).groupBy("id", "n", "part").agg(F.array_sort(F.collect_set("sig")).alias("t")).where(F.size("t") > 1)
     twos = often.select("id", "n", F.explode(F.flatten(F.transform("t", lambda x, i: F.transform(
         F.slice("t", i + 2, F.size("t")), lambda y: F.xxhash64(x, y))))).alias("sig"))
     few, _ = _candidates(rare, RARE, similarity)
     some, stars = _candidates(twos, FEW, similarity)
-    bits = lambda side: first.select(F.col("id").alias(side), F.col("bits").alias(f"bits_{side}"))
+    bits = lambda side: sets.select(F.col("doc_id").alias(side), F.col("bits").alias(f"bits_{side}"))
     differ = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(_BITS // 64)), F.lit(0))
     pairs = few.unionByName(some).distinct().join(bits("a"), "a").join(bits("b"), "b").where(differ <= _most_apart(F.col("na"), F.col("nb"), similarity))
     together = connected(pairs.select("a", "b").unionByName(stars))
 
-    compared = _compared(docs, first, together, size, similarity, kind)
+    compared = _compared(docs, sets.select(F.col("doc_id").alias("id"), "n"), together, size, similarity, kind)
     joined = connected(compared)
     classes = equal.join(joined, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return sets.select("doc_id", "n", F.when(F.col("n") > 0, F.col("digest")).alias("digest")).join(classes, "digest", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _compared(docs: DataFrame, first: DataFrame, together: DataFrame, size: int, similarity: float, kind: str) -> DataFrame:
+def _compared(docs: DataFrame, numbers: DataFrame, together: DataFrame, size: int, similarity: float, kind: str) -> DataFrame:
     """Verified links (a, b) within groups of candidates.
 
     A group is cut by set size, into classes that similar sets share or neighbour, and a class of many
     documents into blocks that are compared two by two.
     """
     step = float(-np.log(similarity)) if similarity < 1 else 1.0
-    rows = first.select("id", "n").join(together, "id").select("id", "component", F.floor(F.log("n") / step + 1e-9).alias("z"))
+    rows = numbers.join(together, "id").select("id", "component", F.floor(F.log("n") / step + 1e-9).alias("z"))
     rows = rows.select("id", "component", F.explode(F.array("z", F.col("z") + 1)).alias("z"))
     number = rows.groupBy("component", "z").agg(F.count("*").alias("members")).where("members > 1").withColumn("blocks", F.ceil(F.col("members") * 2 / TOGETHER).cast("int"))
     rows = rows.join(number, ["component", "z"]).withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallypoint import storage
+from rallypoint.llm.components import shared_rows
 from rallypoint.llm.textblocks import Block, blocks, by_group, mixed
 
 LENGTH = 200
@@ -131,9 +132,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row + block.first)), pa.array(lo, pa.int32()), pa.array(hi, pa.int32()), pa.array(key.view(np.int64)), pa.array(run.view(np.int64))],
                                                  ["doc_id", "lo", "hi", "anchor", "run"])
 
-    found = storage.cut_lineage(docs.mapInArrow(runs, f"doc_id {kind}, lo int, hi int, anchor long, run long"))
-    kinds = storage.cut_lineage(found.groupBy("anchor", "run").agg(F.count("*").alias("held"), F.min(F.struct("doc_id", "lo", "hi")).alias("one")).join(
-        found.groupBy("anchor").agg(F.count("*").alias("all")).where("all > 1"), "anchor"))
+    found = shared_rows(storage.cut_lineage(docs.mapInArrow(runs, f"doc_id {kind}, lo int, hi int, anchor long, run long")), "anchor").withColumnRenamed("held", "all")
+    kinds = found.groupBy("anchor", "run", "all").agg(F.count("*").alias("held"), F.min(F.struct("doc_id", "lo", "hi")).alias("one"))
     whole = found.join(kinds.where("held > 1").select("anchor", "run"), ["anchor", "run"]).select("doc_id", F.col("lo").alias("start"), (F.col("hi") + length).alias("end"))
 
     parts = kinds.where(F.col("held") < F.col("all")).select("anchor", "one.*").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "lo", "hi")).alias("parts"))
