@@ -2,9 +2,9 @@
 
 Each set is put in hash order, and its first tokens are its prefix. Two sets that are similar enough
 share many prefix tokens. A token that few prefixes hold is a signature by itself. Tokens that many
-hold say little alone; they are dealt into small parts by hash, and every two of one part form a
+hold say little alone; they are dealt into small parts by hash, and every three of one part form a
 signature. The prefix is as long as it takes for one shared signature to be certain: with at most
-`e` tokens of a set missing from its partner, `e + 1` tokens and one more for every part.
+`e` tokens of a set missing from its partner, `e + 1` tokens and two more for every part.
 
 Documents with equal sets are joined first. Signatures then only gather candidates: pairs where few
 share a signature, a star around one document where many do. Candidates that hang together are
@@ -57,7 +57,7 @@ def prefix(tokens: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarra
     if high > n or low < n:
         for band in range(low.bit_length(), high.bit_length() + 1):
             number = max(1, int((1 - similarity) * 2**band / 5))
-            first = tokens[: _missing(n, similarity) + 1 + number]
+            first = tokens[: _missing(n, similarity) + 1 + 2 * number]
             keys.append(mixed(first + np.uint64(band)))
             parts.append((first >> np.uint64(8)) % np.uint64(number) + np.uint64(band << 24))
     return (np.concatenate(keys), np.concatenate(parts)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.uint64))
@@ -140,11 +140,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     tokens = first.select("id", "n", F.inline(F.arrays_zip("keys", "parts"))).select("id", "n", F.col("keys").alias("sig"), F.col("parts").alias("part"))
     counted = shared_rows(tokens, "sig")
     rare = counted.where(F.col("held") <= RARE).select("sig", "id", "n", "held")
-    often = counted.where(F.col("held") > RARE).groupBy("id", "n", "part").agg(F.array_sort(F.collect_set("sig")).alias("t")).where(F.size("t") > 1)
-    twos = often.select("id", "n", F.explode(F.flatten(F.transform("t", lambda x, i: F.transform(
-        F.slice("t", i + 2, F.size("t")), lambda y: F.xxhash64(x, y))))).alias("sig"))
+    often = counted.where(F.col("held") > RARE).groupBy("id", "n", "part").agg(F.array_sort(F.collect_set("sig")).alias("t")).where(F.size("t") > 2)
+    after = lambda i: F.slice("t", i + 2, F.size("t"))
+    threes = often.select("id", "n", F.explode(F.flatten(F.transform("t", lambda x, i: F.flatten(F.transform(after(i), lambda y, j: F.transform(
+        after(i + j + 1), lambda z: F.xxhash64(x, y, z))))))).alias("sig"))
     few, _ = _candidates(rare, RARE, similarity)
-    some, stars = _candidates(twos, FEW, similarity)
+    some, stars = _candidates(threes, FEW, similarity)
     bits = lambda side: sets.select(F.col("doc_id").alias(side), F.col("bits").alias(f"bits_{side}"))
     differ = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(_BITS // 64)), F.lit(0))
     pairs = few.unionByName(some).distinct().join(bits("a"), "a").join(bits("b"), "b").where(differ <= _most_apart(F.col("na"), F.col("nb"), similarity))
