@@ -234,15 +234,11 @@ def stages_from_raw(raw_stats: DataFrame, raw_scores: DataFrame, raw_bio: DataFr
     return Stages(raw_stats, raw_scores, raw_bio, cs, cc, cb, m1, m2, wp, finalize_matches(m2))
 
 
-def stages_from_tables(spark: SparkSession, tables_dir: str, spread_small: bool = True) -> Stages:
-    """Compose the build over the feeds stored as tables in `tables_dir`.
-
-    `spread_small` spreads feeds stored in fewer splits than cores before the per-cell
-    cleaning (see `rallypoint.sources.feeds.spread`).
-    """
-    return stages_from_raw(read_raw_stats(spark, tables_dir, spread_small),
-                           read_raw_scores(spark, tables_dir, spread_small),
-                           read_raw_bio(spark, tables_dir, spread_small))
+def stages_from_tables(spark: SparkSession, tables_dir: str) -> Stages:
+    """Compose the build over the feeds stored as tables in `tables_dir`."""
+    return stages_from_raw(read_raw_stats(spark, tables_dir),
+                           read_raw_scores(spark, tables_dir),
+                           read_raw_bio(spark, tables_dir))
 
 
 def stages_from_csv(spark: SparkSession, stats_path: str, scores_path: str, bio_path: str) -> Stages:

@@ -8,6 +8,8 @@ number or the list of seasons reaches the driver. Every round cuts the lineage t
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from rallypoint import storage
 from rallypoint.plans.cohorts import cohort_of
 
 ELO_START = 1500.0
-ELO_K = 32.0
+DEVIATION = 150.0
+_Q = math.log(10) / 400
 
 
 def _results(matches: DataFrame) -> DataFrame:
@@ -36,18 +39,17 @@ def _mm_step(pairs: DataFrame, totals: DataFrame, strength: DataFrame) -> DataFr
                     ((F.col("wins") + 1.0) / (F.col("denom") + 2.0 / (F.col("p") + 1.0))).alias("p")))
 
 
-def strength_ratings(matches: DataFrame, max_rounds: int = 40, tolerance: float = 1e-3,
-                     steps_per_round: int = 1) -> DataFrame:
+def strength_ratings(matches: DataFrame, tolerance: float = 1e-4, most_rounds: int = 300) -> DataFrame:
     """Bradley-Terry strength of every player in every age cohort, fitted by MM iterations.
 
     A player at a junior age and the same player at a senior age are separate entities, so
     their strengths can be compared directly. Each entity also gets one win and one loss
     against a reference opponent of strength 1, which keeps unbeaten and winless players
     finite and fixes the scale. The minorize-maximize update
-    `p_i <- (W_i + 1) / (sum_j n_ij / (p_i + p_j) + 2 / (p_i + 1))` runs until the largest
-    change of `log p` over a round is below `tolerance`, starting from `(W_i + 1) / (L_i + 1)`.
-    A round chains `steps_per_round` updates before writing the state and checking
-    convergence; each update reads the state twice, so keep it small.
+    `p_i <- (W_i + 1) / (sum_j n_ij / (p_i + p_j) + 2 / (p_i + 1))` starts from `(W_i + 1) / (L_i + 1)`
+    and runs until it changes no `log p` by `tolerance` or more. Every round makes two updates,
+    extrapolates along them and updates again, which takes far fewer rounds than plain updates.
+    A fit that has not converged after `most_rounds` raises an error.
 
     Columns: `cohort, player_name, matches, wins, strength, rating, rounds`, where `rating`
     puts the strength on the familiar Elo scale (`1500 + 400 log10 p`).
@@ -67,29 +69,35 @@ def strength_ratings(matches: DataFrame, max_rounds: int = 40, tolerance: float
     totals = storage.cut_lineage(totals)
     strength = totals.select("cohort", "player_name",
                              ((F.col("wins") + 1.0) / (F.col("matches") - F.col("wins") + 1.0)).alias("p"))
-    rounds = 0
-    for rounds in range(1, max_rounds + 1):
-        current = strength
-        for _ in range(steps_per_round):
-            current = _mm_step(pairs, totals, current)
-        updated = storage.cut_lineage(
-            current.join(strength.withColumnRenamed("p", "p_old"), ["cohort", "player_name"]))
-        change = updated.agg(F.max(F.abs(F.log(F.col("p")) - F.log(F.col("p_old"))))).collect()[0][0]
-        strength = updated.select("cohort", "player_name", "p")
+    key = ["cohort", "player_name"]
+    for rounds in range(1, most_rounds + 1):
+        once = storage.cut_lineage(_mm_step(pairs, totals, strength))
+        twice = _mm_step(pairs, totals, once)
+        path = storage.cut_lineage(strength.withColumnRenamed("p", "p0").join(once.withColumnRenamed("p", "p1"), key).join(twice, key).select(
+            *key, F.log("p0").alias("x"), (F.log("p1") - F.log("p0")).alias("r"), (F.log("p") - 2 * F.log("p1") + F.log("p0")).alias("v")))
+        change, r2, v2 = path.agg(F.max(F.abs("r")), F.sum(F.col("r") ** 2), F.sum(F.col("v") ** 2)).first()
         if change is None or change < tolerance:
+            strength = once
             break
+        step = max(1.0, (r2 / v2) ** 0.5) if v2 else 1.0
+        ahead = path.select(*key, F.exp(F.col("x") + 2 * step * F.col("r") + step**2 * F.col("v")).alias("p"))
+        strength = storage.cut_lineage(_mm_step(pairs, totals, ahead))
+    else:
+        raise RuntimeError(f"strengths have not converged after {most_rounds} rounds")
     return (totals.join(strength, ["cohort", "player_name"])
             .select("cohort", "player_name", "matches", "wins", F.col("p").alias("strength"),
                     (F.lit(1500.0) + F.lit(400.0) * F.log10(F.col("p"))).alias("rating"),
-                    F.lit(rounds * steps_per_round).alias("rounds")))
+                    F.lit(rounds).alias("rounds")))
 
 
-def elo_ratings(matches: DataFrame, k: float = ELO_K, start: float = ELO_START) -> DataFrame:
+def elo_ratings(matches: DataFrame, deviation: float = DEVIATION, start: float = ELO_START) -> DataFrame:
     """Elo ratings updated season by season, with each player's final rating per age cohort.
 
     Seasons are rating periods: matches carry only their season, not their order within
-    it, so every match of a season is scored with the ratings at the start of the season and
-    each player's changes `k * (result - expected)` are summed and applied at its end. A
+    it, so every match of a season is scored with the ratings at the start of the season. At
+    its end a player's rating moves by `q * S / (1 / deviation^2 + q^2 * I)`, with `q = ln(10) / 400`,
+    `S` the sum of `result - expected` and `I` that of `expected * (1 - expected)`: the update of
+    rating periods, which stays stable however many matches a season has. A
     player's final rating in a cohort is their rating after the last season in which they
     played at that cohort's age.
 
@@ -115,12 +123,12 @@ def elo_ratings(matches: DataFrame, k: float = ELO_K, start: float = ELO_START)
         scored = (games.join(rw, "w_name", "left").join(rl, "l_name", "left")
                   .withColumn("rw", F.coalesce("rw", F.lit(start))).withColumn("rl", F.coalesce("rl", F.lit(start))))
         expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (F.col("rl") - F.col("rw")) / 400.0))
-        gain = F.lit(k) * (F.lit(1.0) - expected)
+        gain, info = 1.0 - expected, expected * (1.0 - expected)
         changes = scored.select(F.inline(F.array(
-            F.struct(F.col("w_name").alias("player_name"), F.col("w_cohort").alias("cohort"), gain.alias("delta")),
-            F.struct(F.col("l_name").alias("player_name"), F.col("l_cohort").alias("cohort"), (-gain).alias("delta")))))
+            F.struct(F.col("w_name").alias("player_name"), F.col("w_cohort").alias("cohort"), gain.alias("gain"), info.alias("info")),
+            F.struct(F.col("l_name").alias("player_name"), F.col("l_cohort").alias("cohort"), (-gain).alias("gain"), info.alias("info")))))
         per_player = changes.groupBy("player_name").agg(
-            F.sum("delta").alias("delta"),
+            (_Q * F.sum("gain") / (deviation**-2 + _Q**2 * F.sum("info"))).alias("delta"),
             F.count_if(F.col("cohort") == "junior").alias("jn"), F.count_if(F.col("cohort") == "senior").alias("sn"))
         joined = state.join(per_player, "player_name", "full_outer")
         rating = F.coalesce("rating", F.lit(start)) + F.coalesce("delta", F.lit(0.0))

@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from rallypoint import schemas
 
 BOM = "﻿"
-# Split on a comma followed by an even number of double quotes, i.e. outside quoted text.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field with the comma before it: plain characters and whole quoted parts, never given back.
+_FIELD = ',((?:[^",]++|"[^"]*+")*+)'
 
 
 def normalized_line(line: Column) -> Column:
     """The line without a leading byte-order mark and without one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, f"^{BOM}", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, f"^{BOM}", ""), r"\r\z", "")
 
 
 def quotes_balanced(text: Column) -> Column:
@@ -39,9 +39,9 @@ def quotes_balanced(text: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Fields of a CSV line (commas inside double quotes do not split), quotes removed, '' as NULL."""
-    parts = F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)
-    unquoted = F.transform(parts, lambda f: F.regexp_replace(f, '^"(.*)"$', "$1"))
+    """Fields of a CSV line with balanced quotes (commas inside them do not split), quotes removed, '' as NULL."""
+    parts = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
+    unquoted = F.transform(parts, lambda f: F.regexp_replace(f, r'(?s)^"(.*)"\z', "$1"))
     return F.transform(unquoted, lambda f: F.when(f != "", f))
 
 

@@ -24,10 +24,15 @@ def shared_root(spark: SparkSession) -> str | None:
 
 
 def table_root(spark: SparkSession) -> str:
-    """Folder for tables the jobs write: the shared checkpoint folder, else the session's warehouse."""
+    """Folder for tables the jobs write: the shared checkpoint folder, else the session's warehouse.
+
+    On a cluster a warehouse on the local disk is refused: each machine would write to its own.
+    """
     root = shared_root(spark)
     if root is None:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 

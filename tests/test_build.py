@@ -7,7 +7,7 @@ import pytest
 from rallypoint import jobs
 from rallypoint.plans import build_sql
 
-from conftest import assert_same, data_dir
+from comparing import assert_same, data_dir
 
 CASES = [
     ("clean_stats", build_sql.CLEAN_STATS_SQL),

@@ -7,7 +7,7 @@ import pytest
 from rallypoint import jobs
 from rallypoint.plans import cohorts_sql
 
-from conftest import assert_same, data_dir
+from comparing import assert_same, data_dir
 
 NAMES = [
     "leaderboard_top", "leaderboard_bottom", "extreme_players", "cohort_group_members", "group_summaries",

@@ -7,7 +7,7 @@ from rallypoint.plans import build
 from rallypoint.sources import csv as csv_io
 from rallypoint.sources.feeds import read_raw_bio, read_raw_scores, read_raw_stats
 
-from conftest import data_dir
+from comparing import data_dir
 
 
 def _land(df, path, header):

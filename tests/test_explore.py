@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rallypoint import jobs, schemas
 from rallypoint.plans import explore_sql
 
-from conftest import assert_same, data_dir, duck
+from comparing import assert_same, data_dir, duck
 
 EXACT = [
     "explore_clean_bio", "explore_clean_stats", "bio_cleaning_funnel", "bio_rule_violations", "bio_min_max",

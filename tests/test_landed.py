@@ -8,7 +8,7 @@ from rallypoint import schemas
 from rallypoint.sources import landed
 from rallypoint.sources.feeds import read_bio_lines
 
-from conftest import data_dir
+from comparing import data_dir
 
 N = len(schemas.BIO_COLUMNS)
 
@@ -81,3 +81,11 @@ def test_made_up_lines(spark):
     assert bad == {("f1", 5): 3, ("f1", 6): 1, ("f1", 7): None}
     assert brute_force(rows)[1] == sorted(
         (tuple(r) for r in landed.quarantine_bio_lines(df).collect()), key=repr)
+
+
+def test_long_and_odd_lines(spark):
+    """Made-up lines: very many quoted fields, one of two carriage returns, a line separator inside quotes."""
+    df = spark.createDataFrame([(",".join(['"a,b"'] * 50_000),), ('"x\u2028y",z\r\r',)], "line string")
+    long, odd = df.select(landed.split_fields(landed.normalized_line(df.line)).alias("f")).collect()
+    assert long.f == ["a,b"] * 50_000
+    assert odd.f == ["x\u2028y", "z\r"]

@@ -10,7 +10,7 @@ import pytest
 from rallypoint import jobs
 from rallypoint.plans import model, ratings
 
-from conftest import data_dir
+from comparing import data_dir
 
 
 def _cohort(age):
@@ -22,31 +22,26 @@ def small_matches(spark):
     return jobs.matches_table(spark, data_dir("sf0.001"))
 
 
-def test_strength_matches_python_mm(small_matches):
-    got = {(r["cohort"], r["player_name"]): r["strength"]
-           for r in ratings.strength_ratings(small_matches, max_rounds=15, tolerance=0.0, steps_per_round=2).collect()}
-    games = [((_cohort(r["winner_age_3"]), r["winner_name_2"]), (_cohort(r["loser_age_3"]), r["loser_name_2"]))
-             for r in small_matches.collect()]
-    players = {p for g in games for p in g}
-    wins = defaultdict(int)
-    n = defaultdict(int)
-    for w, lo in games:
-        wins[w] += 1
-        n[(w, lo)] += 1
-        n[(lo, w)] += 1
-    losses = defaultdict(int)
-    for w, lo in games:
-        losses[lo] += 1
-    p = {i: (wins[i] + 1.0) / (losses[i] + 1.0) for i in players}
-    for _ in range(30):
-        new = {}
-        for i in players:
-            denom = sum(c / (p[i] + p[j]) for (a, j), c in n.items() if a == i) + 2.0 / (p[i] + 1.0)
-            new[i] = (wins[i] + 1.0) / denom
-        p = new
-    assert set(got) == players
-    for i in players:
-        assert math.isclose(got[i], p[i], rel_tol=1e-4), i
+def test_strengths_explain_the_wins(small_matches):
+    """At the fitted strengths every player's expected wins equal the actual ones, the reference games included."""
+    rows = ratings.strength_ratings(small_matches).collect()
+    p = {(r["cohort"], r["player_name"]): r["strength"] for r in rows}
+    expected = {k: 2 * v / (v + 1) - 1 for k, v in p.items()}
+    for r in small_matches.collect():
+        w, lo = (_cohort(r["winner_age_3"]), r["winner_name_2"]), (_cohort(r["loser_age_3"]), r["loser_name_2"])
+        expected[w] += p[w] / (p[w] + p[lo])
+        expected[lo] += p[lo] / (p[w] + p[lo])
+    for r in rows:
+        assert abs(expected[r["cohort"], r["player_name"]] - r["wins"]) < 0.02
+
+
+def test_busy_season_keeps_ratings_in_range(spark):
+    """Made-up season: a player who wins 75% of many matches against average opponents ends above them, at any number of matches."""
+    for games in (40, 500, 5000):
+        rows = [(2000, 25, "Star" if i % 4 else f"P{i % 51}", 25, f"P{i % 51}" if i % 4 else "Star") for i in range(games)]
+        table = spark.createDataFrame(rows, "match_id int, winner_age_3 int, winner_name_2 string, loser_age_3 int, loser_name_2 string")
+        found = {r["player_name"]: r["final_rating"] for r in ratings.elo_ratings(table).collect()}
+        assert 1550 < found["Star"] < 1750 and min(found.values()) > 1200
 
 
 def test_elo_matches_python(small_matches):
@@ -57,17 +52,20 @@ def test_elo_matches_python(small_matches):
     final = {}
     count = defaultdict(int)
     for season in sorted({r[0] for r in rows}):
-        delta = defaultdict(float)
+        gain, info = defaultdict(float), defaultdict(float)
         seen = set()
         for _, w, lo, wa, la in (r for r in rows if r[0] == season):
             e = 1.0 / (1.0 + 10 ** ((rating[lo] - rating[w]) / 400.0))
-            delta[w] += 32.0 * (1 - e)
-            delta[lo] -= 32.0 * (1 - e)
+            gain[w] += 1 - e
+            gain[lo] -= 1 - e
+            info[w] += e * (1 - e)
+            info[lo] += e * (1 - e)
             for name, age in ((w, wa), (lo, la)):
                 count[(_cohort(age), name)] += 1
                 seen.add((_cohort(age), name))
-        for name, d in delta.items():
-            rating[name] += d
+        q = math.log(10) / 400
+        for name, g in gain.items():
+            rating[name] += q * g / (150.0**-2 + q * q * info[name])
         for key in seen:
             final[key] = (count[key], season, rating[key[1]])
     assert set(got) == set(final)
