@@ -1,9 +1,9 @@
 """Near-duplicate documents: an exact Jaccard join of word n-gram sets with token-combination prefixes.
 
-Each set is put in hash order, and its first tokens are its prefix. Two sets that are similar enough
-share many prefix tokens. A token that few prefixes hold is a signature by itself. Tokens that many
-hold say little alone; they are dealt into small parts by hash, and every two of one part form a
-signature. The prefix is as long as it takes for one shared signature to be certain: with at most
+Each set is put in one order, with the most common tokens of the corpus last, and its first tokens are
+its prefix. Two sets that are similar enough share many prefix tokens. A token that few prefixes hold is
+a signature by itself. Tokens that many hold say little alone; they are dealt into small parts by hash,
+and every two of one part form a signature. The prefix is as long as it takes for one shared signature to be certain: with at most
 `e` tokens of a set missing from its partner, `e + 1` tokens and one more for every part.
 
 Documents with equal sets are joined first. Signatures then only gather candidates: pairs where few
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallypoint import storage
@@ -29,6 +29,8 @@ from rallypoint.llm.textblocks import blocks, by_group, mixed, ngrams, words
 RARE = 4
 FEW = 64
 TOGETHER = 1_500
+COMMON = 131_072
+_COUNTED = 4_000_000
 _BITS = 512
 
 
@@ -38,7 +40,43 @@ def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         w = words(block, lower=True)
         for a, b in zip(w.offsets[:-1], w.offsets[1:], strict=True):
             n = min(size, b - a)
-            yield np.unique(ngrams(w.hashes[a:b], n) + np.uint64(n)) if n else np.zeros(0, np.uint64)
+            s = np.sort(ngrams(w.hashes[a:b], n) + np.uint64(n))
+            yield s[np.append(True, s[1:] != s[:-1])] if n else s[:0]
+
+
+def _most_held(tokens: np.ndarray, counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens with their summed counts: those counted twice or more, and of these the `most` with the highest counts."""
+    order = np.argsort(tokens)
+    tokens, counts = tokens[order], counts[order]
+    first = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1])) if len(tokens) else np.zeros(0, np.int64)
+    tokens, counts = tokens[first], np.add.reduceat(counts, first) if len(first) else counts
+    often = np.flatnonzero(counts > 1)
+    if len(often) > most:
+        often = np.sort(often[np.argpartition(-counts[often], most)[:most]])
+    return tokens[often], counts[often]
+
+
+def common_tokens(docs: DataFrame, size: int, most: int = COMMON) -> np.ndarray:
+    """At most `most` n-gram hashes that the texts hold most often, the least common first.
+
+    Every task counts all its texts and passes on its own most common n-grams. They only set the order of
+    tokens in a prefix: any order finds every link, and this one finds the fewest false candidates.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, held, number = (np.zeros(0, np.uint64), np.zeros(0, np.int64)), [], 0
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                held.append(ngrams(words(block, lower=True).hashes, size) + np.uint64(size))
+                number += len(held[-1])
+                if number > _COUNTED:
+                    best = _most_held(np.concatenate([best[0], *held]), np.concatenate([best[1], np.ones(number, np.int64)]), 4 * most)
+                    held, number = [], 0
+        tokens, counts = _most_held(np.concatenate([best[0], *held]), np.concatenate([best[1], np.ones(number, np.int64)]), most)
+        yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(counts)], ["token", "held"])
+
+    found = docs.select("text").mapInArrow(count, "token long, held long").groupBy("token").agg(F.sum("held").alias("held"))
+    return found.orderBy(F.desc("held"), "token").limit(most).select("token").toArrow().column(0).to_numpy().view(np.uint64)[::-1]
 
 
 def _missing(n: int, similarity: float) -> int:
@@ -47,7 +85,7 @@ def _missing(n: int, similarity: float) -> int:
 
 
 def prefix(tokens: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Prefix tokens of a set, keyed by size band, and the part that each is dealt to.
+    """Prefix tokens of an ordered set, keyed by size band, and the part that each is dealt to.
 
     Parts depend on the band, a power of two, so a set also takes part in the bands that its partners can have.
     """
@@ -63,9 +101,21 @@ def prefix(tokens: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarra
     return (np.concatenate(keys), np.concatenate(parts)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.uint64))
 
 
-def bitmap(tokens: np.ndarray) -> np.ndarray:
-    """Parity of the tokens at each of 512 places: two sets differ in at least as many tokens as their bitmaps do in bits."""
-    return np.packbits((np.bincount((tokens & np.uint64(_BITS - 1)).astype(np.int64), minlength=_BITS) & 1).astype(np.uint8)).view(np.uint64)
+def bitmap(tokens: np.ndarray, largest: int = 0) -> np.ndarray:
+    """Parity of the tokens at each of 512 places or more: two sets differ in at least as many tokens as their bitmaps do in bits.
+
+    There is about one place for each token of the set, or of one of `largest` tokens, so that the bitmaps
+    of long texts tell them apart too. A bitmap of half the width is the exclusive or of both halves.
+    """
+    width = max(_BITS, 1 << (largest or len(tokens)).bit_length())
+    return np.packbits((np.bincount((tokens & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1).astype(np.uint8), bitorder="little").view(np.uint64)
+
+
+def _bits_apart(a: Column, b: Column) -> Column:
+    """In how many bits two bitmaps differ, at the width of the narrower; the other is at most twice as wide."""
+    half = F.least(F.size(a), F.size(b))
+    at = lambda x, i: F.when(F.size(x) > half, F.get(x, i).bitwiseXOR(F.get(x, i + half))).otherwise(F.get(x, i))
+    return F.aggregate(F.sequence(F.lit(0), half - 1), F.lit(0), lambda n, i: n + F.bit_count(at(a, i).bitwiseXOR(at(b, i))))
 
 
 def _most_apart(a, b, similarity: float):
@@ -77,7 +127,7 @@ def similar_links(ids: list, sets: list[np.ndarray], similarity: float, apart: n
 
     With `apart`, only sets that differ in it are compared.
     """
-    sizes, bits = np.array([len(s) for s in sets]), np.stack([bitmap(s) for s in sets])
+    sizes, bits = np.array([len(s) for s in sets]), np.stack([bitmap(s, max(map(len, sets))) for s in sets])
     group, links = np.arange(len(sets)), []
     for i in range(len(sets) - 1):
         rest = slice(i + 1, None)
@@ -120,11 +170,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
         raise ValueError("similarity must be between 0.7 and 1")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    common = common_tokens(docs, size)
+    by_hash = np.argsort(common)
+    place = docs.sparkSession.sparkContext.broadcast((common[by_hash], by_hash + 1))
+
+    def ordered(tokens: np.ndarray) -> np.ndarray:
+        known, places = place.value
+        if not len(known):
+            return tokens
+        at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+        return tokens[np.argsort(np.where(known[at] == tokens, places[at], 0), kind="stable")]
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for s in ngram_sets(batch.column("text"), size):
-                keys, parts = prefix(s, similarity)
+                keys, parts = prefix(ordered(s), similarity)
                 rows.append((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), bitmap(s).view(np.int64), keys.view(np.int64), parts.astype(np.int32)))
             n, digest, bits, keys, parts = zip(*rows, strict=True) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays([
@@ -146,8 +207,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     few, _ = _candidates(rare, RARE, similarity)
     some, stars = _candidates(twos, FEW, similarity)
     bits = lambda side: sets.select(F.col("doc_id").alias(side), F.col("bits").alias(f"bits_{side}"))
-    differ = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(_BITS // 64)), F.lit(0))
-    pairs = few.unionByName(some).distinct().join(bits("a"), "a").join(bits("b"), "b").where(differ <= _most_apart(F.col("na"), F.col("nb"), similarity))
+    pairs = few.unionByName(some).distinct().join(bits("a"), "a").join(bits("b"), "b").where(
+        _bits_apart(F.col("bits_a"), F.col("bits_b")) <= _most_apart(F.col("na"), F.col("nb"), similarity))
     together = connected(pairs.select("a", "b").unionByName(stars))
 
     compared = _compared(docs, sets.select(F.col("doc_id").alias("id"), "n"), together, size, similarity, kind)

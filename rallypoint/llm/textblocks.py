@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 
 @dataclass
@@ -73,15 +75,20 @@ def runs(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(change)
 
 
+@lru_cache(maxsize=1)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first `count` powers of the hash step and of its inverse."""
+    return tuple(np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(count - 1, x)]), dtype=np.uint64) for x in (_STEP, _BACK))
+
+
 def run_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of the bytes of each run; runs cover the data without gaps."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    lengths = np.diff(starts, append=len(data))
-    powers = np.cumprod(np.full(int(lengths.max()), _STEP, dtype=np.uint64))
+    powers, back = _powers(max(BLOCK_BYTES, 1 << (len(data) - 1).bit_length() if len(data) > BLOCK_BYTES else 0))
     codes = (_LOWER_CODES if lower else _BYTE_CODES)[data]
-    codes *= powers[np.arange(len(data)) - np.repeat(starts, lengths)]
-    return mixed(np.add.reduceat(codes, starts))
+    codes *= powers[: len(data)]
+    return mixed(np.add.reduceat(codes, starts) * back[starts])
 
 
 @dataclass
