@@ -66,17 +66,17 @@ def matches_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed, complete stats rows (59 columns)."""
-    return built_stages(spark, tables_dir).clean_stats
+    return build.clean_stats(read_raw_stats(spark, tables_dir))
 
 
 def clean_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed, complete results rows (22 columns)."""
-    return built_stages(spark, tables_dir).clean_scores
+    return build.clean_scores(read_raw_scores(spark, tables_dir))
 
 
 def clean_bio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed player-facts rows with two comparison flags (37 columns)."""
-    return built_stages(spark, tables_dir).clean_bio
+    return build.clean_bio(read_raw_bio(spark, tables_dir))
 
 
 _MERGE1_COLUMNS = [
@@ -112,11 +112,13 @@ def finalize_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole build now, write every table and read the matches table back.
 
-    Every call is a fresh run into a new run folder; readers of the build folder then see
-    this run's tables.
+    Every call is a fresh run into a new run folder. The reports and audits of this application
+    read this run's tables from then on, so call it when the feeds have changed.
     """
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     result = build.build_matches(spark, tables_dir, f"{storage.table_root(spark)}/rallypoint/build-{tag}")
+    with _BUILD_LOCK:
+        _BUILDS[_session_key(spark, tables_dir)] = result
     return build.project_matches(spark.read.parquet(result.matches_path))
 
 

@@ -28,6 +28,12 @@ def _rows_per_column(one_row: DataFrame, columns: list[str], fields: dict[str, s
     return one_row.select(F.inline(F.array(*items)))
 
 
+def _row_for_every_column(found: DataFrame, columns: list[str]) -> DataFrame:
+    """`found` with a row for each of `columns`, also where an empty table gave none; it has at most one row each."""
+    names = found.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    return names.join(F.broadcast(found), "column_name", "left")
+
+
 def unpivot_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """`(column_name, value)` rows for every cell of `columns`, values as text."""
     return (df.select(*[F.col(c).cast("string").alias(c) for c in columns])
@@ -63,19 +69,22 @@ def duplicate_check(df: DataFrame) -> DataFrame:
 def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """Exact distinct values per column, NULL counted as one value: `column_name, distinct_values`."""
     pairs = unpivot_text(df, columns).distinct()
-    return pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    found = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return _row_for_every_column(found, columns).fillna(0, ["distinct_values"])
 
 
-def approx_distinct_counts(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values per column, in one pass.
+def approx_distinct_counts(df: DataFrame, columns: list[str], log_size: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL values per column, in one pass: `column_name, approx_distinct`.
 
     Cells are unpivoted to `(column_name, value)` and each column gets one sketch, built
-    partially in every task and merged after the shuffle, so the plan holds one sketch
-    buffer per column group rather than one wide buffer per column. `rsd=0.01` gives a
-    standard error of about 1%. Columns: `column_name, approx_distinct`.
+    partially in every task and merged after the shuffle. The sketch keeps small sets whole, so
+    small counts are exact; `log_size=14` gives a standard error below 1%. It passes over empty
+    text, so every value goes in behind a constant character.
     """
     pairs = unpivot_text(df, columns)
-    return pairs.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+    found = pairs.groupBy("column_name").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col("value")), log_size)).alias("approx_distinct"))
+    return _row_for_every_column(found, columns).fillna(0, ["approx_distinct"])
 
 
 def distinct_values(df: DataFrame, columns: list[str], limit: int = 20) -> DataFrame:
@@ -114,8 +123,9 @@ def column_modes(df: DataFrame, columns: list[str], null_counts: bool = True) ->
         pairs = pairs.filter(F.col("value").isNotNull())
     counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("column_name").orderBy(F.col("_n").desc(), F.col("value").asc_nulls_first())
-    return (counts.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-            .select("column_name", F.col("value").alias("mode")))
+    found = (counts.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+             .select("column_name", F.col("value").alias("mode")))
+    return _row_for_every_column(found, columns)
 
 
 def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:

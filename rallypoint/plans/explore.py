@@ -95,22 +95,9 @@ def stats_distinct_values(raw_stats: DataFrame, limit: int = 10) -> DataFrame:
     return distinct_values(raw_stats, schemas.STATS_COLUMNS, limit)
 
 
-def approx_distinct_profile(raw_bio: DataFrame, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct non-NULL values of every raw bio column, exact for small columns.
-
-    One HyperLogLog++ pass estimates every column. Columns estimated below `exact_below`
-    are then counted exactly: their `(column, value)` pairs are few, so after partial
-    aggregation the exact count moves almost nothing. The choice of columns is a broadcast
-    join with the 49-row estimate table, so the whole profile stays one plan.
-    """
-    cols = schemas.BIO_COLUMNS
-    est = approx_distinct_counts(raw_bio, cols)
-    small = est.filter(F.col("approx_distinct") < exact_below).select("column_name")
-    pairs = unpivot_text(raw_bio, cols).filter(F.col("value").isNotNull())
-    exact = (pairs.join(F.broadcast(small), "column_name", "left_semi").distinct()
-             .groupBy("column_name").agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(F.broadcast(exact), "column_name", "left")
-            .select("column_name", F.coalesce("_exact", "approx_distinct").cast("bigint").alias("approx_distinct")))
+def approx_distinct_profile(raw_bio: DataFrame) -> DataFrame:
+    """Estimated distinct non-NULL values of every raw bio column, exact for small counts."""
+    return approx_distinct_counts(raw_bio, schemas.BIO_COLUMNS)
 
 
 def bio_numeric_profile(raw_bio: DataFrame) -> DataFrame:

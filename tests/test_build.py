@@ -58,3 +58,22 @@ def test_export_round_trip_and_refusal(spark, scratch_dir):
         jobs.export_matches_csv(spark, data_dir("odd"), target)
     parts = jobs.export_matches_csv(spark, data_dir("sf0.001"), f"{scratch_dir}/parts", one_file=False)
     assert parts.count() == jobs.finalize_matches(spark, data_dir("sf0.001")).count()
+
+
+def test_cleaning_needs_its_own_feed_only(spark, tmp_path):
+    for name in ("stats", "scores", "bio"):
+        folder = str(tmp_path / name)
+        spark.read.parquet(f"{data_dir('odd')}/match_{name}.parquet").write.parquet(f"{folder}/match_{name}.parquet")
+        clean = getattr(jobs, f"clean_{name}")
+        assert clean(spark, folder).count() == clean(spark, data_dir("odd")).count()
+
+
+def test_reports_read_the_newest_build(spark, tmp_path):
+    folder = str(tmp_path)
+    for name in ("stats", "scores", "bio"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/match_{name}.parquet").write.parquet(f"{folder}/match_{name}.parquet")
+    assert jobs.leaderboard_top(spark, folder).count() > 0
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/match_stats.parquet")
+    raw.limit(0).write.mode("overwrite").parquet(f"{folder}/match_stats.parquet")
+    assert jobs.build_matches(spark, folder).count() == 0
+    assert jobs.leaderboard_top(spark, folder).count() == 0

@@ -62,3 +62,14 @@ def test_stats_median_approx_rank_bound(spark):
         at_most = filled.filter(F.col(c) <= got[c]).count()
         # Some position of the value among the sorted values lies within 0.001 n of ceil(n/2).
         assert below + 1 - 0.001 * n <= target <= at_most + 0.001 * n, c
+
+
+def test_empty_feeds_give_a_row_for_every_column(spark):
+    bio = jobs.read_raw_bio(spark, data_dir("odd")).limit(0)
+    stats = jobs.read_raw_stats(spark, data_dir("odd")).limit(0)
+    assert [r["distinct_values"] for r in jobs.explore.bio_distinct_counts(bio).collect()] == [0] * 44
+    assert [r["approx_distinct"] for r in jobs.explore.approx_distinct_profile(bio).collect()] == [0] * 49
+    for profile, number in ((jobs.explore.bio_numeric_profile(bio), 26), (jobs.explore.stats_numeric_profile(stats), 57)):
+        rows = profile.collect()
+        assert len({r["column_name"] for r in rows}) == len(rows) == number
+        assert all(r["mean"] is None and r["mode"] is None and r["stddev"] is None for r in rows)
