@@ -44,9 +44,9 @@ def repeated_window_words(word_array: Column) -> Column:
         return F.slice(_let(F.transform(w, lambda x: F.xxhash64(x)), fives), 1, F.greatest(F.size(w) - 4, F.lit(0)))
 
     def covered(h: Column) -> Column:
-        placed = F.array_sort(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
+        placed = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
         again = _let(placed, lambda s: F.filter(s, lambda x, k: F.get(s, k - 1)["h"].eqNullSafe(x["h"]) | F.get(s, k + 1)["h"].eqNullSafe(x["h"])))
-        starts = F.array_sort(F.transform(again, lambda x: x["i"]))
+        starts = F.sort_array(F.transform(again, lambda x: x["i"]))
         return _let(starts, lambda s: F.aggregate(
             F.transform(s, lambda x, k: F.least(F.lit(5), F.coalesce(F.get(s, k + 1) - x, F.lit(5)))), F.lit(0), lambda a, b: a + b))
 
