@@ -85,9 +85,9 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = False) -> np.
     """A 64-bit hash of the bytes of each run; runs cover the data without gaps."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    powers, back = _powers(max(BLOCK_BYTES, 1 << (len(data) - 1).bit_length() if len(data) > BLOCK_BYTES else 0))
+    powers, back = _powers(1 + max(BLOCK_BYTES, 1 << (len(data) - 1).bit_length() if len(data) > BLOCK_BYTES else 0))
     codes = (_LOWER_CODES if lower else _BYTE_CODES)[data]
-    codes *= powers[: len(data)]
+    codes *= powers[1 : len(data) + 1]
     return mixed(np.add.reduceat(codes, starts) * back[starts])
 
 
