@@ -4,11 +4,11 @@ These are the entry points a scheduler calls. Each reads `match_stats`, `match_s
 `match_bio` and/or `bio_lines` from the folder, composes the plan from `rallypoint.plans`
 and returns a lazy DataFrame; the caller's action runs it.
 
-The first job of a Spark application that needs the build runs it once: the clean stats,
-results and player-facts tables and the `matches` table are written as Parquet under the
-shared folder the cluster names in `spark.checkpoint.dir` (else under the session's warehouse
-folder). Later jobs read those tables, so cleaning, joins and deduplication run once per
-application and input folder, and every audit describes exactly the published data.
+The first job of a Spark application that needs the build runs it once: the clean tables, both
+merged tables and the `matches` table are written as Parquet under the shared folder the cluster
+names in `spark.checkpoint.dir` (else under the session's warehouse folder). Later jobs read those
+tables, so cleaning, joins and deduplication run once per application and state of the feeds, and
+every audit describes exactly the published data. A feed that has changed since starts a new build.
 """
 
 from __future__ import annotations
@@ -25,41 +25,44 @@ from rallypoint.sources import landed
 from rallypoint.sources.feeds import read_bio_lines, read_raw_bio, read_raw_scores, read_raw_stats
 
 _BUILD_LOCK = threading.Lock()
-_BUILDS: dict[tuple[str, str], build.BuildResult] = {}
+_BUILDS: dict[tuple, dict[str, str]] = {}
 
 
-def _session_key(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, tables_dir.rstrip("/")
+def _feeds_key(spark: SparkSession, tables_dir: str) -> tuple:
+    """The application, the folder and the state of its three feeds."""
+    folder = tables_dir.rstrip("/")
+    return (spark.sparkContext.applicationId, folder,
+            *(storage.version(spark, f"{folder}/{name}.parquet") for name in ("match_stats", "match_scores", "match_bio")))
 
 
-def built_tables(spark: SparkSession, tables_dir: str) -> build.BuildResult:
-    """The clean tables and the matches table built from `tables_dir`, once per application.
+def _build_target(spark: SparkSession, *sources: str) -> str:
+    tag = hashlib.sha1("|".join(s.rstrip("/") for s in sources).encode()).hexdigest()[:16]
+    return f"{storage.table_root(spark)}/rallypoint/build-{tag}"
 
-    The first call runs the whole build and writes its four tables under the table root
-    (see `rallypoint.storage`); later calls in the same application reuse them.
-    """
-    key = _session_key(spark, tables_dir)
+
+def built_tables(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """Paths of the tables built from `tables_dir`: one build per application and state of the feeds."""
     with _BUILD_LOCK:
-        result = _BUILDS.get(key)
-        if result is None:
-            tag = hashlib.sha1(f"{key[0]}|{key[1]}".encode()).hexdigest()[:16]
-            result = build.build_matches(spark, tables_dir, f"{storage.table_root(spark)}/rallypoint/build-{tag}")
-            _BUILDS[key] = result
-    return result
+        key = _feeds_key(spark, tables_dir)
+        if key not in _BUILDS:
+            _BUILDS[key] = build.build_matches(build.stages_from_tables(spark, tables_dir), _build_target(spark, tables_dir))
+        return _BUILDS[key]
 
 
 def built_stages(spark: SparkSession, tables_dir: str) -> build.Stages:
-    """Every stage of the build, read from the written clean tables of this application."""
-    result = built_tables(spark, tables_dir)
-    return build.stages_from_clean(
-        build.stages_from_tables(spark, tables_dir), spark.read.parquet(result.clean_stats_path),
-        spark.read.parquet(result.clean_scores_path), spark.read.parquet(result.clean_bio_path),
-        spark.read.parquet(result.matches_path))
+    """Every stage of the build, read from the written tables of this application."""
+    return build.written_stages(build.stages_from_tables(spark, tables_dir), built_tables(spark, tables_dir))
 
 
 def matches_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 67-column `matches` table built from the feeds in `tables_dir` (written once per application)."""
-    return spark.read.parquet(built_tables(spark, tables_dir).matches_path)
+    """The 67-column `matches` table built from the feeds in `tables_dir` (see `built_tables`)."""
+    return spark.read.parquet(built_tables(spark, tables_dir)["matches"])
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as the newest run of table `name` under the table root and read it back."""
+    spark = df.sparkSession
+    return spark.read.parquet(storage.publish(df, f"{storage.table_root(spark)}/rallypoint/{name}"))
 
 
 # --- the matches build -------------------------------------------------------------------
@@ -110,16 +113,28 @@ def finalize_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the whole build now, write every table and read the matches table back.
+    """Run the whole build and its audits now, write every table and read the matches table back.
 
-    Every call is a fresh run into a new run folder. The reports and audits of this application
-    read this run's tables from then on, so call it when the feeds have changed.
+    Every call is a fresh run into new run folders. The reports and audits of this application
+    read this run's tables from then on.
     """
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    result = build.build_matches(spark, tables_dir, f"{storage.table_root(spark)}/rallypoint/build-{tag}")
+    key, target = _feeds_key(spark, tables_dir), _build_target(spark, tables_dir)
+    raw = build.stages_from_tables(spark, tables_dir)
+    paths = build.build_matches(raw, target)
+    build.write_audits(build.written_stages(raw, paths), target)
     with _BUILD_LOCK:
-        _BUILDS[_session_key(spark, tables_dir)] = result
-    return build.project_matches(spark.read.parquet(result.matches_path))
+        _BUILDS[key] = paths
+    return build.project_matches(spark.read.parquet(paths["matches"]))
+
+
+def build_matches_from_csv(spark: SparkSession, stats_path: str, scores_path: str, bio_path: str) -> DataFrame:
+    """The same build and audits over feeds landed as CSV: stats and results without a header line,
+    player facts with one."""
+    target = _build_target(spark, stats_path, scores_path, bio_path)
+    raw = build.stages_from_csv(spark, stats_path, scores_path, bio_path)
+    paths = build.build_matches(raw, target)
+    build.write_audits(build.written_stages(raw, paths), target)
+    return build.project_matches(spark.read.parquet(paths["matches"]))
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,8 +323,8 @@ def matches_columns() -> list[str]:
 # --- exploration and profiling -----------------------------------------------------------
 
 def explore_clean_bio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exploratory bio cleaning (33 columns, no upper case, no flags)."""
-    return explore.explore_clean_bio(read_raw_bio(spark, tables_dir))
+    """Exploratory bio cleaning (33 columns, no upper case, no flags), written as table `explored-bio`."""
+    return _written(explore.explore_clean_bio(read_raw_bio(spark, tables_dir)), "explored-bio")
 
 
 def explore_clean_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,8 +388,8 @@ def stats_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bio_flagged_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Explored bio rows with upper-cased names and two flags."""
-    return explore.bio_flagged_copy(read_raw_bio(spark, tables_dir))
+    """Explored bio rows with upper-cased names and two flags, written as table `flagged-bio`."""
+    return _written(explore.bio_flagged_copy(read_raw_bio(spark, tables_dir)), "flagged-bio")
 
 
 def stats_flagged_copy(spark: SparkSession, tables_dir: str) -> DataFrame:

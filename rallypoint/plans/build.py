@@ -8,8 +8,8 @@
 Every stage is a lazy DataFrame with typed columns; nothing goes through text between
 stages. Cleaning is narrow (filters and projections that Catalyst fuses into the scans), the
 two merges are shuffle joins on fine-grained four-part keys, and the finishing
-deduplication aggregates partially before its shuffle. `build_matches` runs the whole chain
-and writes the result once, together with the audits of the same run.
+deduplication aggregates partially before its shuffle. `build_matches` runs the whole chain and
+writes every table once; `write_audits` describes that same run.
 """
 
 from __future__ import annotations
@@ -249,13 +249,12 @@ def stages_from_csv(spark: SparkSession, stats_path: str, scores_path: str, bio_
                            read_csv_with_header(spark, bio_path, schemas.BIO_COLUMNS))
 
 
-def stages_from_clean(raw: Stages, clean_stats_df: DataFrame, clean_scores_df: DataFrame,
-                      clean_bio_df: DataFrame, matches: DataFrame) -> Stages:
-    """Stages over already written clean tables and matches (raw stages taken from `raw`)."""
-    m1 = merge_stats_scores(clean_stats_df, clean_scores_df)
-    m2 = merge_all_sources(m1, clean_bio_df)
-    return Stages(raw.raw_stats, raw.raw_scores, raw.raw_bio, clean_stats_df, clean_scores_df, clean_bio_df,
-                  m1, m2, with_percentages(m2), matches)
+def written_stages(raw: Stages, paths: dict[str, str]) -> Stages:
+    """Stages read from the tables that a build wrote at `paths` (raw stages taken from `raw`)."""
+    spark = raw.raw_stats.sparkSession
+    t = {name: spark.read.parquet(path) for name, path in paths.items()}
+    return Stages(raw.raw_stats, raw.raw_scores, raw.raw_bio, t["clean_stats"], t["clean_scores"], t["clean_bio"],
+                  t["merge_stats_scores"], t["merge_all_sources"], with_percentages(t["merge_all_sources"]), t["matches"])
 
 
 def stage_row_counts(st: Stages) -> DataFrame:
@@ -306,47 +305,36 @@ def scores_missing_counts(raw_scores: DataFrame) -> DataFrame:
     return missing_counts(scores_kept(raw_scores))
 
 
-@dataclass
-class BuildResult:
-    """Paths of the tables one build wrote and the audits of that same run."""
+def build_matches(stages: Stages, target: str) -> dict[str, str]:
+    """Run the whole batch build and write its tables under `target`; returns their paths by name.
 
-    matches_path: str
-    clean_stats_path: str
-    clean_scores_path: str
-    clean_bio_path: str
-    audits: dict[str, DataFrame]
+    Writes the three clean tables, both merged tables and the matches table, each to a fresh run
+    folder (see `rallypoint.storage`), so a rerun replaces what readers see and a stopped run never
+    shows as finished. Each step reads what the one before it wrote.
+    """
+    spark, paths = stages.raw_stats.sparkSession, {}
 
+    def written(name: str, df: DataFrame) -> DataFrame:
+        paths[name] = storage.publish(df, f"{target}/{name}")
+        return spark.read.parquet(paths[name])
 
-def build_matches(spark: SparkSession, tables_dir: str, target: str) -> BuildResult:
-    """Run the whole batch build and write its tables under `target`.
+    stats, scores = written("clean_stats", stages.clean_stats), written("clean_scores", stages.clean_scores)
+    bio = written("clean_bio", stages.clean_bio)
+    merged = written("merge_stats_scores", merge_stats_scores(stats, scores))
+    written("matches", finalize_matches(written("merge_all_sources", merge_all_sources(merged, bio))))
+    return paths
 
-    Writes the clean stats, results and player-facts tables and the matches table, each to a
-    fresh run folder (see `rallypoint.storage`), so a rerun replaces what readers see and a
-    stopped run never shows as finished. The audits are computed from the written clean
-    tables of this run, so they describe exactly the data that was published.
-    """
-    st = stages_from_tables(spark, tables_dir)
-    paths = {}
-    for name, df in (("clean_stats", st.clean_stats), ("clean_scores", st.clean_scores),
-                     ("clean_bio", st.clean_bio)):
-        paths[name] = storage.publish(df, f"{target}/{name}")
-    cs = spark.read.parquet(paths["clean_stats"])
-    cc = spark.read.parquet(paths["clean_scores"])
-    cb = spark.read.parquet(paths["clean_bio"])
-    m1 = merge_stats_scores(cs, cc)
-    m2 = merge_all_sources(m1, cb)
-    matches_path = storage.publish(finalize_matches(m2), f"{target}/matches")
-    written = stages_from_clean(st, cs, cc, cb, spark.read.parquet(matches_path))
+
+def write_audits(stages: Stages, target: str) -> dict[str, str]:
+    """Write the audits of one build's written stages under `target`; returns their paths by name."""
     audits = {
-        "stage_row_counts": stage_row_counts(written),
-        "merge_join_audit": merge_join_audit(written),
-        "percentage_range_audit": percentage_range_audit(written.with_percentages),
-        "matches_missing_counts": matches_missing_counts(written),
-        "matches_duplicate_check": matches_duplicate_check(written),
-        "scores_missing_counts": scores_missing_counts(st.raw_scores),
-        "scores_duplicate_check": scores_duplicate_check(st.raw_scores),
+        "stage_row_counts": stage_row_counts(stages),
+        "merge_join_audit": merge_join_audit(stages),
+        "percentage_range_audit": percentage_range_audit(stages.with_percentages),
+        "matches_missing_counts": matches_missing_counts(stages),
+        "matches_duplicate_check": matches_duplicate_check(stages),
     }
-    return BuildResult(matches_path, paths["clean_stats"], paths["clean_scores"], paths["clean_bio"], audits)
+    return {name: storage.publish(df, f"{target}/audits/{name}") for name, df in audits.items()}
 
 
 def project_matches(matches: DataFrame) -> DataFrame:

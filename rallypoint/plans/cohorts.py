@@ -272,7 +272,9 @@ def rank_win_correlation(matches: DataFrame) -> DataFrame:
 
     NULL with fewer than two players or when either value is constant.
     """
-    rows = rank_vs_win_pct_top(matches)
+    view = player_match_view(matches)
+    ranks = best_rank_by_cohort(view, True).withColumnRenamed("best_rank", "winners_highest_rank")
+    rows = leaderboard(view).join(ranks, ["cohort", "player_name"])
     x, y = F.col("win_percentage"), F.col("winners_highest_rank").cast("double")
     agg = rows.groupBy("cohort").agg(
         F.count(F.lit(1)).alias("players"), F.corr(x, y).alias("_r"),
@@ -417,7 +419,8 @@ def analysis_report(matches: DataFrame) -> DataFrame:
     Columns: `report, cohort, group_name, player_name, metric, value`. Leaderboards give one
     row per player and measure (position, wins, losses, win_percentage); group summaries one
     row per group, metric and statistic (`metric:stat`); comparisons, cohort gaps and metric
-    differences one row per measure. All branches derive from the same player-match view;
+    differences one row per measure; rank, surface and fewer-points sections one row per player and
+    measure, with the surface as `group_name`. All branches derive from the same player-match view;
     the per-player leaderboard and the group summaries are written once (`cut_lineage`), so
     the many branches of the final union read those small tables instead of each re-reading
     and re-aggregating the matches.
@@ -457,8 +460,18 @@ def analysis_report(matches: DataFrame) -> DataFrame:
     for group in ("top10", "bottom10"):
         parts.append(measures(cohort_stats(summaries, group), f"cohort_stats_{group}", null_s, F.lit(group), null_s,
                               ["senior_mean", "junior_mean", "difference"], F.col("metric")))
-    parts.append(measures(fewer_points_wins_by_cohort(matches), "fewer_points_wins_by_cohort", F.col("cohort"),
-                          null_s, F.col("player_name"), ["matches_won_with_less_points"]))
+    # The per-player sections join the written leaderboard with small per-player counts.
+    player, keys = F.col("player_name"), ["cohort", "player_name"]
+    for won, name in ((True, "rank_vs_win_pct_top"), (False, "rank_vs_win_pct_bottom")):
+        parts.append(measures(board.join(best_rank_by_cohort(view, won), keys), name, F.col("cohort"), null_s, player,
+                              ["win_percentage", "best_rank"]))
+    parts.append(measures(wins_by_surface(matches), "wins_by_surface", F.col("cohort"), F.col("surface"), player,
+                          ["wins_on_surface", "win_percentage"]))
+    fewer = fewer_points_wins_by_cohort(matches)
+    parts.append(measures(fewer, "fewer_points_wins_by_cohort", F.col("cohort"), null_s, player, ["matches_won_with_less_points"]))
+    parts.append(measures(fewer_points_wins(matches), "fewer_points_wins", null_s, null_s, player, ["matches_won_with_less_points"]))
+    parts.append(measures(board.join(fewer, keys), "fewer_points_vs_win_pct", F.col("cohort"), null_s, player,
+                          ["win_percentage", "matches_won_with_less_points"]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -24,14 +24,15 @@ def _reader(spark: SparkSession, header: bool):
             .option("nullValue", _NULL_MARK).option("emptyValue", "").option("escape", "\""))
 
 
-def read_csv_with_header(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_csv_with_header(spark: SparkSession, path: str, columns: list[str] | None = None, multi_line: bool = False) -> DataFrame:
     """Read CSV files that start with a header line; every column is a string.
 
     With `columns`, the header must name all of them (in any order) and the result is
     projected to `columns`, so files are bound by name, not by position. An empty field is
-    NULL; a quoted empty field (`""`) is empty text.
+    NULL; a quoted empty field (`""`) is empty text. `multi_line` allows line ends inside quoted
+    texts; each file is then read by one task.
     """
-    df = _reader(spark, True).csv(path)
+    df = _reader(spark, True).option("multiLine", multi_line).csv(path)
     if columns is None:
         return df
     missing = [c for c in columns if c not in df.columns]
@@ -96,6 +97,6 @@ def write_csv_parts(df: DataFrame, path: str) -> None:
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files with a header back into `schema`, binding columns by header name."""
-    df = read_csv_with_header(spark, path, [f.name for f in schema.fields])
+    """Read CSV files with a header back into `schema`, binding columns by header name; texts may hold line ends."""
+    df = read_csv_with_header(spark, path, [f.name for f in schema.fields], multi_line=True)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -47,6 +47,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Time of the last change and size in bytes of a table's folder or file."""
+    hpath, fs = _fs(spark, path)
+    return fs.getFileStatus(hpath).getModificationTime(), fs.getContentSummary(hpath).getLength()
+
+
 def latest_run(spark: SparkSession, target: str) -> str | None:
     """Path of the newest finished run under `target`, or None."""
     hpath, fs = _fs(spark, target)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rallypoint import jobs
-from rallypoint.plans import build_sql
+from rallypoint.plans import build_sql, export
 
 from comparing import assert_same, data_dir
 
@@ -77,3 +77,32 @@ def test_reports_read_the_newest_build(spark, tmp_path):
     raw.limit(0).write.mode("overwrite").parquet(f"{folder}/match_stats.parquet")
     assert jobs.build_matches(spark, folder).count() == 0
     assert jobs.leaderboard_top(spark, folder).count() == 0
+
+
+def test_changed_feed_starts_a_new_build(spark, tmp_path):
+    folder = str(tmp_path)
+    for name in ("stats", "scores", "bio"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/match_{name}.parquet").write.parquet(f"{folder}/match_{name}.parquet")
+    assert jobs.leaderboard_top(spark, folder).count() > 0
+    spark.read.parquet(f"{data_dir('sf0.001')}/match_stats.parquet").limit(0).write.mode("overwrite").parquet(f"{folder}/match_stats.parquet")
+    assert jobs.leaderboard_top(spark, folder).count() == 0
+
+
+def test_merged_tables_are_written_whole(spark):
+    paths = jobs.built_tables(spark, data_dir("sf0.001"))
+    assert len(spark.read.parquet(paths["merge_stats_scores"]).columns) == 59 + 22
+    assert len(spark.read.parquet(paths["merge_all_sources"]).columns) == 59 + 22 + 37
+
+
+def test_build_from_csv_equals_build_from_tables(spark, tmp_path):
+    for name in ("stats", "scores", "bio"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/match_{name}.parquet").write.option("header", name == "bio").option("escape", '"').option(
+            "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("emptyValue", '""').csv(str(tmp_path / name))
+    built = jobs.build_matches_from_csv(spark, *(str(tmp_path / name) for name in ("stats", "scores", "bio")))
+    assert sorted(map(tuple, built.collect())) == sorted(map(tuple, jobs.finalize_matches(spark, data_dir("sf0.001")).collect()))
+
+
+def test_export_keeps_line_ends(spark, scratch_dir):
+    rows = spark.createDataFrame([("one\ntwo", 1), ("a, \"b\"", 2), (None, 3)], "name string, n int")
+    back = export.export_matches(rows, f"{scratch_dir}/lines")
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == [("one\ntwo", 1), ("a, \"b\"", 2), (None, 3)]
