@@ -27,8 +27,11 @@ PATH, WORD, HIDDEN = 96, 32, 12
 INPUT = PATH + WORD + 1
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that end a drawing whose end tag is missing.
+_NOT_DRAWN = r"(?:b|big|blockquote|body|br|center|code|d[dlt]|div|em|embed|h[1-6r]|i|img|li|menu|ol|p|pre|ruby|s|small|span|strike|strong|su[bp]|table|tt|u|ul|var)(?=[\s/>])"
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head|textarea|select|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/>])[^>]*(?:(?<=/)>|(?<!/)>(?:<(?:foreignobject|desc|title)(?=[\s>]).*?</(?:foreignobject|desc|title)\s*>|.)*?(?:</svg\s*>|(?=<""" + _NOT_DRAWN + r""")|\Z))"""
+    r"""|<(script|style|template|noscript|title|textarea|select|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|</?[a-z][^>]*(?:>|\Z)|<[!?][^>]*>""", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _CONTAINERS = ("article", "main", ".content", ".post", ".entry", ".article-body", ".story", "#main")
@@ -39,7 +42,11 @@ BlockOfPage = tuple[tuple[str, ...], str]
 
 
 def page_blocks(page: str) -> list[BlockOfPage]:
-    """(tag path, text) of every text block in page order; references decoded, white space single."""
+    """(tag path, text) of every text block in page order; references decoded, white space single.
+
+    What a head may hold has no text once titles, scripts and styles are left out, so its tags, which
+    authors may omit, don't matter.
+    """
     out, stack, held, at = [], [], [], 0
 
     def close() -> None:
@@ -51,7 +58,7 @@ def page_blocks(page: str) -> list[BlockOfPage]:
     for m in _MARKUP.finditer(page):
         held.append(page[at : m.start()])
         at, name = m.end(), (m[3] or "").lower()
-        if not name or name in _INLINE:
+        if not name or name == "head" or name in _INLINE:
             continue
         if name == "br":
             held.append(" ")
