@@ -1,9 +1,10 @@
 """Secrets in documents, judged by how many owners and repositories hold the same value.
 
 Fixed patterns find assigned passwords and tokens, access key ids and long hexadecimal strings.
-Further opaque strings (long, with lower case, upper case and digits) are only candidates. The
-hashes of all values are counted over the whole corpus by distinct owners and repositories: a value
-that many owners hold is a copied example; one that stays with few owners looks live. Opaque strings
+Further opaque strings (long, with lower case, upper case and digits) are only candidates; words and
+numbers joined by signs, as in paths and titles, are none. The hashes of all values are counted over
+the whole corpus by distinct owners and repositories: a value that many owners or many repositories
+hold is a copied example; one that stays with few of both looks live. Opaque strings
 become findings only when they look live; pattern findings always stay.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,10 +23,14 @@ from rallypoint import storage
 
 KINDS = ("assign", "access", "hex", "opaque")
 MOST_OWNERS = 2
+MOST_REPOSITORIES = 10
 _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _OPAQUE = re.compile(r"[A-Za-z0-9+/_=-]{24,}")
+_READABLE = re.compile(r"[+/_=-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?:[+/_=-]++|\Z))*+")
+_ADDRESS = re.compile(r"""(?:://|\bwww\.|\.[A-Za-z]{2,24}/|(?<![A-Za-z0-9+/_=.~-])(?:~|\.\.?)?/)[^\s"'<>]+""")
+_PIECE = re.compile(r"[A-Za-z0-9]{24,}")
 _FOUND = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
 
 
@@ -36,12 +42,24 @@ def find_spans(text: str) -> list[tuple[int, int, int, str]]:
     if "AKIA" in text:
         found += [(m.start(), m.end(), 1, m[0]) for m in _ACCESS.finditer(text)]
     found += [(m.start(), m.end(), 2, m[0]) for m in _HEX.finditer(text)]
-    taken = list(found)
-    for m in _OPAQUE.finditer(text):
-        s = m[0]
-        if re.search("[0-9]", s) and re.search("[a-z]", s) and re.search("[A-Z]", s) and not any(a < m.end() and m.start() < b for a, b, *_ in taken):
-            found.append((m.start(), m.end(), 3, s))
-    return sorted(found)
+    return sorted(found + [(a, b, 3, text[a:b]) for a, b in _opaque(text) if not any(c < b and a < d for c, d, *_ in found)])
+
+
+def _opaque(text: str) -> list[tuple[int, int]]:
+    """Spans of long strings that mix lower case, upper case and digits; within a URL or path only unbroken letters and digits count."""
+    mixes = lambda s: re.search("[0-9]", s) and re.search("[a-z]", s) and re.search("[A-Z]", s) and not _READABLE.fullmatch(s)
+    found = [m.span() for m in _OPAQUE.finditer(text) if mixes(m[0])]
+    if not found:
+        return found
+    out, addresses = [], [m.span() for m in _ADDRESS.finditer(text)]
+    ends = [d for _, d in addresses]
+    for a, b in found:
+        i = bisect_right(ends, a)
+        if i < len(ends) and addresses[i][0] < b:
+            out += [m.span() for m in _PIECE.finditer(text, a, b) if mixes(m[0])]
+        else:
+            out.append((a, b))
+    return out
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,10 +77,11 @@ def joined(spans: Column) -> Column:
         ":", names[x["kind"]], x["start"].cast("string"), x["end"].cast("string"))), ",")
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", most_owners: int = MOST_OWNERS) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", most_owners: int = MOST_OWNERS,
+                 most_repositories: int = MOST_REPOSITORIES) -> DataFrame:
     """Findings of every document: `spans` (kind, start, end in code points, `live`, owners, repositories).
 
-    `live` says that at most `most_owners` distinct owners hold the value. Null and empty texts have
+    `live` says that at most `most_owners` distinct owners and `most_repositories` distinct repositories hold the value. Null and empty texts have
     no findings; a null owner or repository counts as no holder, so such values look live. Values
     are compared by a 128-bit hash and never leave the scan in the clear.
     """
@@ -72,7 +91,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     each = scanned.where(F.size("found") > 0).select("doc_id", "repository", "owner", F.explode("found").alias("x")).select("doc_id", "repository", "owner", "x.*")
     held = lambda who: each.select("value", who).distinct().groupBy("value").agg(F.count(who).alias(who))
     spread = held("owner").join(held("repository"), "value").select("value", F.col("owner").alias("owners"), F.col("repository").alias("repositories"))
-    judged = each.select("doc_id", "kind", "start", "end", "value").join(spread, "value").withColumn("live", F.col("owners") <= most_owners)
+    judged = each.select("doc_id", "kind", "start", "end", "value").join(spread, "value").withColumn("live", (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories))
     spans = judged.where((F.col("kind") < 3) | F.col("live")).groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("start", "kind", "end", "live", "owners", "repositories"))).alias("spans"))
     return scanned.select("doc_id").join(spans, "doc_id", "left").withColumn(
