@@ -9,7 +9,8 @@ and every two of one part form a signature. The prefix is as long as it takes fo
 Documents with equal sets are joined first. Signatures then only gather candidates: pairs where few
 share a signature, a star around one document where many do. Candidates that hang together are
 compared within one task by bitmap and by full sets, in blocks of bounded size, and only links that
-join two groups leave the task. So a group of copies costs rows in proportion to its size.
+join two groups leave the task. Every block of a large group also holds the group's center, and what hangs
+together with it is not compared across blocks. So a group of copies costs rows in proportion to its size.
 """
 
 from __future__ import annotations
@@ -218,28 +219,79 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _compared(docs: DataFrame, numbers: DataFrame, together: DataFrame, size: int, similarity: float, kind: str) -> DataFrame:
-    """Verified links (a, b) within groups of candidates.
+def _classes(numbers: DataFrame, together: DataFrame, similarity: float) -> DataFrame:
+    """Members (`id`, `class`, `own`, `blocks`, `center`) of the size classes of every group; similar sets share a class.
 
-    A group is cut by set size, into classes that similar sets share or neighbour, and a class of many
-    documents into blocks that are compared two by two.
+    A class of many documents has several blocks; `own` is the one of a member.
     """
     step = float(-np.log(similarity)) if similarity < 1 else 1.0
     rows = numbers.join(together, "id").select("id", "component", F.floor(F.log("n") / step + 1e-9).alias("z"))
-    rows = rows.select("id", "component", F.explode(F.array("z", F.col("z") + 1)).alias("z"))
-    number = rows.groupBy("component", "z").agg(F.count("*").alias("members")).where("members > 1").withColumn("blocks", F.ceil(F.col("members") * 2 / TOGETHER).cast("int"))
-    rows = rows.join(number, ["component", "z"]).withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    rows = rows.select("id", "own", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.xxhash64(
-        "component", "z", F.least("own", j), F.greatest("own", j)))).alias("task"))
-    places = rows.groupBy("id").agg(F.collect_list(F.struct("task", "own")).alias("places"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(places.hint("merge"), "id").select("id", "text", F.inline("places"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in by_group(batches, "task"):
-            own = group.column("own").to_numpy()
-            links = similar_links(group.column("id").to_pylist(), list(ngram_sets(group.column("text"), size)), similarity, own if len(set(own.tolist())) > 1 else None)
-            if links:
-                a, b = zip(*links, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(a, group.schema.field("id").type), pa.array(b, group.schema.field("id").type)], ["a", "b"])
+    rows = rows.select("id", F.explode(F.array(F.xxhash64("component", "z"), F.xxhash64("component", F.col("z") + 1))).alias("class"))
+    number = rows.groupBy("class").agg(F.count("*").alias("members"), F.min("id").alias("center")).where("members > 1").select(
+        "class", "center", F.ceil(F.col("members") * 2 / TOGETHER).cast("int").alias("blocks"))
+    return rows.join(number, "class").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+
+
+def _first_places(classes: DataFrame) -> DataFrame:
+    """Every member in its own block, and the center of a class in all of them; `side` is 0 for the center of several blocks."""
+    center = (F.col("id") == F.col("center")) & (F.col("blocks") > 1)
+    every = F.when(center, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
+    return classes.select("id", "class", F.when(center, 0).otherwise(1).alias("side"), F.explode(every).alias("block")).select(
+        "id", "class", "side", F.xxhash64("class", "block").alias("task"))
+
+
+def _later_places(classes: DataFrame, left: DataFrame) -> DataFrame:
+    """Blocks of the members `left` (id, class), side 0, each against every block of their class, side 1."""
+    number = left.groupBy("class").agg(F.ceil(F.count("*") * 2 / TOGETHER).cast("int").alias("parts"))
+    task = lambda part, block: F.xxhash64("class", part, block)
+    one = classes.join(left, ["id", "class"]).join(number, "class").select("id", "class", F.lit(0).alias("side"), F.explode(F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: task(F.pmod(F.xxhash64("id", F.lit(1)), "parts").cast("int"), j))).alias("task"))
+    return one.unionByName(classes.join(number, "class").select("id", "class", F.lit(1).alias("side"), F.explode(F.transform(
+        F.sequence(F.lit(0), F.col("parts") - 1), lambda i: task(i, F.col("own")))).alias("task")))
+
+
+def _reached(links: list[tuple], start) -> set:
+    """Ids that hang together with `start`."""
+    near: dict = {}
+    for a, b in links:
+        near.setdefault(a, []).append(b)
+        near.setdefault(b, []).append(a)
+    found, waiting = {start}, [start]
+    while waiting:
+        new = [x for x in near.get(waiting.pop(), ()) if x not in found]
+        found.update(new)
+        waiting += new
+    return found
+
+
+def _compared(docs: DataFrame, numbers: DataFrame, together: DataFrame, size: int, similarity: float, kind: str) -> DataFrame:
+    """Verified links (a, b) within groups of candidates.
 
-    return texts.repartition("task").sortWithinPartitions("task").mapInArrow(compare, f"a {kind}, b {kind}")
+    The members of a block are compared with each other and with the center of their class. Those that
+    hang together with the center need no comparison among themselves. Only the others, if there are
+    any, are compared with all blocks of the class, so no link between groups is missed.
+    """
+    classes = storage.cut_lineage(_classes(numbers, together, similarity))
+
+    def compare(first: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in by_group(batches, "task"):
+            ids, side = group.column("id").to_pylist(), group.column("side").to_numpy()
+            links = similar_links(ids, list(ngram_sets(group.column("text"), size)), similarity, None if first else side)
+            rows = [(a, b, None) for a, b in links]
+            if first and not side.all():
+                reached = _reached(links, ids[int(side.argmin())])
+                rows += [(i, None, c) for i, c in zip(ids, group.column("class").to_pylist(), strict=True) if i not in reached]
+            if rows:
+                a, b, c = zip(*rows, strict=True)
+                of_id = group.schema.field("id").type
+                yield pa.RecordBatch.from_arrays([pa.array(a, of_id), pa.array(b, of_id), pa.array(c, pa.int64())], ["a", "b", "class"])
+
+    def links(places: DataFrame, first: bool) -> DataFrame:
+        places = places.groupBy("id").agg(F.collect_list(F.struct("class", "side", "task")).alias("places"))
+        texts = docs.select(F.col("doc_id").alias("id"), "text").join(places.hint("merge"), "id").select("id", "text", F.inline("places"))
+        return texts.repartition("task").sortWithinPartitions("task").mapInArrow(lambda batches: compare(first, batches), f"a {kind}, b {kind}, class long")
+
+    found = storage.cut_lineage(links(_first_places(classes), True))
+    left = found.where("b is null").select(F.col("a").alias("id"), "class")
+    found = found.where("b is not null").select("a", "b")
+    return found if left.isEmpty() else found.unionByName(links(_later_places(classes, left), False).select("a", "b"))
