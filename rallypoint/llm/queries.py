@@ -7,11 +7,12 @@ and returns one row per document, page or finding as its operator defines it.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallypoint.llm import decontaminate, html_text, language, likelihood_rules, ngram_join, passages, pieces, quality_model, repeats, secret_scan
+from rallypoint.llm import decontaminate, html_text, language, likelihood_rules, manifest, ngram_join, passages, pieces, quality_model, repeats, secret_scan
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -89,3 +90,11 @@ def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of fifty words or more that documents share, exactly or with changes."""
     return passages.shared_passages(read(spark, tables_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked against a copy in which the texts of a third have lost their capitals."""
+    docs = read(spark, tables_dir, "documents")
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    received = {"text": F.when(_fold(3) == 0, small).otherwise(F.col("text"))}
+    return manifest.proofs(manifest.build(docs, received))

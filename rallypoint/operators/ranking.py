@@ -25,11 +25,12 @@ from rallypoint import storage
 
 
 def positions(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "position",
-              slices: int | None = None) -> DataFrame:
+              slices: int | None = None, kind: str = "int") -> DataFrame:
     """`df` with `name` = 1, 2, ... within each group of `group_cols`, following `order`.
 
     `order` must be a total order within a group (end it with a unique key) for the numbers
-    to be reproducible. `slices` defaults to the session's shuffle partition count.
+    to be reproducible. `slices` defaults to the session's shuffle partition count; `kind` is the type
+    of the numbers.
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -46,4 +47,4 @@ def positions(df: DataFrame, group_cols: list[str], order: list[Column], name: s
     for i, c in enumerate(keys_out):
         cond = cond & F.col(c).eqNullSafe(F.col(f"_o{i}"))
     joined = tagged.join(F.broadcast(offsets), cond, "inner")
-    return joined.select(*df.columns, (F.col("_offset") + F.col("_in_slice")).cast("int").alias(name))
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_in_slice")).cast(kind).alias(name))
