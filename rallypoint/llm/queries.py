@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallypoint.llm import decontaminate, html_text, language, likelihood_rules, manifest, ngram_join, passages, pieces, quality_model, repeats, secret_scan
+from rallypoint.llm import decontaminate, html_text, language, likelihood_rules, manifest, ngram_join, passages, pieces, quality_model, ranked_search, repeats, secret_scan, toxicity
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -98,3 +98,16 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     received = {"text": F.when(_fold(3) == 0, small).otherwise(F.col("text"))}
     return manifest.proofs(manifest.build(docs, received))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; the classifier learns from three of four folds of the labels."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.learn(docs, read(spark, tables_dir, "labels").where(_fold(4) != 2))
+    return toxicity.score(docs, model).select(
+        "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that rank highest for each benchmark item."""
+    return ranked_search.search(ranked_search.build(read(spark, tables_dir, "documents")), read(spark, tables_dir, "benchmark"))
