@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallypoint import schemas, storage
-from rallypoint.plans import build, cohorts, explore, export, model, ratings
+from rallypoint.plans import build, cohorts, explore, export, linkage, model, ratings
 from rallypoint.sources import landed
 from rallypoint.sources.feeds import read_bio_lines, read_raw_bio, read_raw_scores, read_raw_stats
 
@@ -183,6 +183,49 @@ def scores_duplicate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build.scores_duplicate_check(read_raw_scores(spark, tables_dir))
 
 
+# --- links between the feeds --------------------------------------------------------------
+
+def linked_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The tables that linking the three feeds gives: one run per application and state of the feeds."""
+    with _BUILD_LOCK:
+        key = ("links", *_feeds_key(spark, tables_dir))
+        if key not in _BUILDS:
+            feeds = read_raw_stats(spark, tables_dir), read_raw_scores(spark, tables_dir), read_raw_bio(spark, tables_dir)
+            _BUILDS[key] = linkage.write_links(*feeds, f"{_build_target(spark, tables_dir)}/linkage")
+        return {name: spark.read.parquet(path) for name, path in _BUILDS[key].items()}
+
+
+def _linked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return linked_tables(spark, tables_dir)["wide"].where("status = 'linked'")
+
+
+def link_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct results row with its partners in the other feeds; also writes the linked and the unlinked rows."""
+    return linked_tables(spark, tables_dir)["links"].select(*linkage.LINK_COLUMNS)
+
+
+def feed_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures on which two feeds disagree about the same match; counts per figure go to table `feed-conflict-summary`."""
+    linked = _linked(spark, tables_dir)
+    _written(linkage.conflict_summary(linked), "feed-conflict-summary")
+    return linkage.feed_conflicts(linked)
+
+
+def player_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per player, written as table `players`; ids that several players claim go to table `claimed-ids`."""
+    linked = _linked(spark, tables_dir)
+    _written(linkage.claimed_ids(linked), "claimed-ids")
+    return _written(linkage.player_directory(read_raw_scores(spark, tables_dir), linked), "players")
+
+
+def repair_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match table in which one feed's gaps are filled from the other, written as table `repaired-matches`;
+    ambiguous matches go to table `ambiguous-matches`."""
+    tables = linked_tables(spark, tables_dir)
+    _written(tables["links"].where("status = 'ambiguous'").select(*linkage.LINK_COLUMNS), "ambiguous-matches")
+    return _written(linkage.repair_matches(tables["wide"]), "repaired-matches")
+
+
 # --- cohort reports ----------------------------------------------------------------------
 
 def leaderboard_top(spark: SparkSession, tables_dir: str) -> DataFrame:
