@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallypoint import schemas, storage
-from rallypoint.plans import build, cohorts, explore, export, linkage, model, ratings
+from rallypoint.plans import build, cohorts, explore, export, form, linkage, model, ratings, sets, upsert
 from rallypoint.sources import landed
 from rallypoint.sources.feeds import read_bio_lines, read_raw_bio, read_raw_scores, read_raw_stats
 
@@ -68,18 +68,23 @@ def _written(df: DataFrame, name: str) -> DataFrame:
 # --- the matches build -------------------------------------------------------------------
 
 def clean_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed, complete stats rows (59 columns)."""
-    return build.clean_stats(read_raw_stats(spark, tables_dir))
+    """Typed, complete stats rows (59 columns), written as table `clean-stats`."""
+    return _written(build.clean_stats(read_raw_stats(spark, tables_dir)), "clean-stats")
 
 
 def clean_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed, complete results rows (22 columns)."""
-    return build.clean_scores(read_raw_scores(spark, tables_dir))
+    """Typed, complete results rows (22 columns), written as table `clean-scores`.
+
+    The audits of the cleaning go to tables `scores-missing-counts` and `scores-duplicate-check`.
+    """
+    _written(scores_missing_counts(spark, tables_dir), "scores-missing-counts")
+    _written(scores_duplicate_check(spark, tables_dir), "scores-duplicate-check")
+    return _written(build.clean_scores(read_raw_scores(spark, tables_dir)), "clean-scores")
 
 
 def clean_bio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed player-facts rows with two comparison flags (37 columns)."""
-    return build.clean_bio(read_raw_bio(spark, tables_dir))
+    """Typed player-facts rows with two comparison flags (37 columns), written as table `clean-bio`."""
+    return _written(build.clean_bio(read_raw_bio(spark, tables_dir)), "clean-bio")
 
 
 _MERGE1_COLUMNS = [
@@ -449,8 +454,12 @@ def raw_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- landed bio lines --------------------------------------------------------------------
 
 def ingest_bio_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed bio lines parsed into the 49-column feed layout."""
-    return landed.parse_bio_lines(read_bio_lines(spark, tables_dir))
+    """Landed bio lines parsed into the 49-column feed layout, written as table `landed-bio`.
+
+    Lines that do not parse go to table `landed-bio-quarantine`.
+    """
+    _written(bio_lines_quarantine(spark, tables_dir), "landed-bio-quarantine")
+    return _written(landed.parse_bio_lines(read_bio_lines(spark, tables_dir)), "landed-bio")
 
 
 def bio_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -458,6 +467,36 @@ def bio_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.quarantine_bio_lines(read_bio_lines(spark, tables_dir))
 
 
+def upsert_landed_bio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The player-facts feed after the landed lines are brought in, written as table `bio-feed`.
+
+    Landed rows without a full match key go to table `landed-bio-rejected`, lines that do not parse to quarantine.
+    """
+    rows = ingest_bio_lines(spark, tables_dir)
+    _written(upsert.rejected_rows(rows), "landed-bio-rejected")
+    return _written(upsert.upsert(read_raw_bio(spark, tables_dir), rows), "bio-feed")
+
+
+# --- match histories ---------------------------------------------------------------------
+
+def pre_event_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's record before the event of every match; unusable results go to table `rejected-results`."""
+    scores = read_raw_scores(spark, tables_dir)
+    _written(form.rejected_results(scores), "rejected-results")
+    return form.pre_event_form(scores)
+
+
+def close_match_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tiebreaks, deciding sets and comebacks per cohort and player.
+
+    The sets of every match go to table `match-sets`, unusable rows to table `rejected-scores`.
+    """
+    bio = read_raw_bio(spark, tables_dir)
+    _written(sets.match_sets(bio), "match-sets")
+    _written(sets.rejected_scores(bio), "rejected-scores")
+    return sets.close_match_record(bio)
+
+
 # --- export ------------------------------------------------------------------------------
 
 def export_matches_csv(spark: SparkSession, tables_dir: str, target: str | None = None,
