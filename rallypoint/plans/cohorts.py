@@ -78,8 +78,13 @@ def leaderboard(view: DataFrame) -> DataFrame:
 
     Columns: `cohort, player_name, wins, losses, win_percentage` (unranked).
     """
-    counts = win_loss_counts(view).filter((F.col("wins") > 0) & (F.col("losses") > 0))
-    return counts.withColumn("win_percentage", safe_ratio("wins", F.col("wins") + F.col("losses")))
+    return with_win_fraction(win_loss_counts(view))
+
+
+def with_win_fraction(counts: DataFrame) -> DataFrame:
+    """`counts` (cohort, player_name, wins, losses) of players with a win and a loss, with `win_percentage`."""
+    both = counts.filter((F.col("wins") > 0) & (F.col("losses") > 0))
+    return both.withColumn("win_percentage", safe_ratio("wins", F.col("wins") + F.col("losses")))
 
 
 def _order(end: str):

@@ -7,6 +7,10 @@ error, which protects exports that downstream tools may be reading.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,34 +23,47 @@ from rallypoint import schemas
 _NULL_MARK = "\u0000"
 
 
-def _reader(spark: SparkSession, header: bool):
-    return (spark.read.option("header", header).option("inferSchema", False)
-            .option("nullValue", _NULL_MARK).option("emptyValue", "").option("escape", "\""))
+def read_csv_headerless(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read header-less CSV files, naming the columns by position with the declared layout.
 
+    An empty field is NULL; a quoted empty field (`""`) is empty text. Quoted texts may hold line ends, so
+    each file is read by one task. A row with another number of fields than `columns` fails the job.
+    """
+    return (spark.read.schema(schemas.string_schema(columns)).option("mode", "FAILFAST").option("columnPruning", False)
+            .option("multiLine", True).option("lineSep", "\n").option("nullValue", _NULL_MARK).option("emptyValue", "").option("escape", "\"").csv(path))
 
-def read_csv_with_header(spark: SparkSession, path: str, columns: list[str] | None = None, multi_line: bool = False) -> DataFrame:
-    """Read CSV files that start with a header line; every column is a string.
 
-    With `columns`, the header must name all of them (in any order) and the result is
-    projected to `columns`, so files are bound by name, not by position. An empty field is
-    NULL; a quoted empty field (`""`) is empty text. `multi_line` allows line ends inside quoted
-    texts; each file is then read by one task.
-    """
-    df = _reader(spark, True).option("multiLine", multi_line).csv(path)
-    if columns is None:
-        return df
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"CSV at {path} lacks columns {missing}")
-    return df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+def _parts_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bool, pa.RecordBatch]]:
+    """Rows of one file after the other, from batches whose last column names the file: name, whether they begin it, rows."""
+    last = None
+    for batch in batches:
+        start = 0
+        for end in pa.compute.run_end_encode(batch.column(batch.num_columns - 1)).run_ends.to_pylist() if batch.num_rows else ():
+            name = batch.column(batch.num_columns - 1)[start].as_py()
+            yield name, name != last, batch.slice(start, end - start)
+            last, start = name, end
 
 
-def read_csv_headerless(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read header-less CSV files, naming the columns by position with the declared layout.
+def read_csv_with_header(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read CSV files that start with a header line; every column is a string.
 
-    An empty field is NULL; a quoted empty field (`""`) is empty text.
+    Each file is bound by its own header, which must name exactly `columns`, in any order; any other
+    header fails the job. Fields are read as in `read_csv_headerless`.
     """
-    return _reader(spark, False).schema(schemas.string_schema(columns)).csv(path)
+    places = [f"_{i}" for i in range(len(columns))]
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order: list[int] = []
+        for name, begins, rows in _parts_of_files(batches):
+            if begins:
+                header = [rows.column(i)[0].as_py() for i in range(len(columns))]
+                if sorted(header, key=str) != sorted(columns):
+                    raise ValueError(f"{name} has the header {header}")
+                order, rows = [header.index(c) for c in columns], rows.slice(1)
+            yield pa.RecordBatch.from_arrays([rows.column(i) for i in order], columns)
+
+    rows = read_csv_headerless(spark, path, places).select(*places, F.col("_metadata.file_path").alias("_file"))
+    return rows.mapInArrow(bind, schemas.string_schema(columns))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -55,15 +72,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines_skip_headers(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of many files without the first line of each file: column `line`.
+    """Raw lines of many files, blank ones included, without the first line of each file: column `line`."""
 
-    Uses the CSV reader with a header, a separator that never occurs and quoting switched
-    off, so each whole line is one field and the split stays parallel. Like every CSV read,
-    it skips blank lines.
-    """
-    return (spark.read.schema("line string").option("header", True)
-            .option("sep", "\u0001").option("quote", "").option("escape", "")
-            .csv(path))
+    def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, begins, rows in _parts_of_files(batches):
+            yield rows.select(["line"]).slice(1 if begins and block.startswith("0 ") else 0)
+
+    block = F.concat_ws(" ", "_metadata.file_block_start", "_metadata.file_path")
+    return spark.read.text(path).select(F.col("value").alias("line"), block.alias("_block")).mapInArrow(rest, "line string")
 
 
 def _refuse_existing(spark: SparkSession, path: str) -> None:
@@ -98,5 +114,5 @@ def write_csv_parts(df: DataFrame, path: str) -> None:
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files with a header back into `schema`, binding columns by header name; texts may hold line ends."""
-    df = read_csv_with_header(spark, path, [f.name for f in schema.fields], multi_line=True)
+    df = read_csv_with_header(spark, path, [f.name for f in schema.fields])
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

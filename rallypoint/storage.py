@@ -53,6 +53,12 @@ def version(spark: SparkSession, path: str) -> tuple[int, int]:
     return fs.getFileStatus(hpath).getModificationTime(), fs.getContentSummary(hpath).getLength()
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under `path`."""
+    hpath, fs = _fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()]
+
+
 def latest_run(spark: SparkSession, target: str) -> str | None:
     """Path of the newest finished run under `target`, or None."""
     hpath, fs = _fs(spark, target)
