@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallypoint import schemas, storage
-from rallypoint.plans import build, cohorts, explore, export, form, linkage, model, ratings, sets, upsert
+from rallypoint.plans import build, cohorts, explore, export, form, linkage, model, players, ratings, sets, upsert
 from rallypoint.sources import landed
 from rallypoint.sources.feeds import read_bio_lines, read_raw_bio, read_raw_scores, read_raw_stats
 
@@ -497,6 +497,38 @@ def close_match_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sets.close_match_record(bio)
 
 
+def career_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When and how young each player reached each milestone."""
+    return players.career_milestones(read_raw_bio(spark, tables_dir))
+
+
+# --- players over their careers ----------------------------------------------------------
+
+def player_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meetings and wins of every two players who met."""
+    return players.player_head_to_head(matches_table(spark, tables_dir))
+
+
+def junior_signs_of_success(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which junior figures go along with winning later."""
+    return players.junior_signs_of_success(matches_table(spark, tables_dir))
+
+
+def development_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each figure changes from one year of age to the next."""
+    return players.development_by_age(matches_table(spark, tables_dir))
+
+
+def cohort_gap_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gap between seniors and juniors per figure, with its interval."""
+    return players.cohort_gap_intervals(matches_table(spark, tables_dir))
+
+
+def senior_lookalikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each junior, the five seniors who play most alike."""
+    return players.senior_lookalikes(matches_table(spark, tables_dir))
+
+
 # --- export ------------------------------------------------------------------------------
 
 def export_matches_csv(spark: SparkSession, tables_dir: str, target: str | None = None,
