@@ -1,10 +1,11 @@
 """Near-duplicate documents: an exact Jaccard join of word n-gram sets with token-combination prefixes.
 
 Each set is put in one order, with the most common tokens of the corpus last, and its first tokens are
-its prefix. Two sets that are similar enough share many prefix tokens. A token that few prefixes hold is
-a signature by itself. Tokens that many hold say little alone; they are dealt into small parts by hash,
-and every two of one part form a signature. The prefix is as long as it takes for one shared signature to be certain: with at most
-`e` tokens of a set missing from its partner, `e + 1` tokens and one more for every part.
+its prefix. With at most `e` tokens of a set missing from its partner, the first token that two similar sets share is
+among the first `e + 1` of both. Where it is a rare one, it is a signature by itself. Where it is common, all
+that they share are common tokens, which say little alone. So the prefix goes on over the common tokens; they are dealt
+into small parts by hash, and every two of one part form a signature. One token more than there are parts makes a
+shared signature certain.
 
 Documents with equal sets are joined first. Signatures then only gather candidates: pairs where few
 share a signature, a star around one document where many do. Candidates that hang together are
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallypoint import storage
@@ -58,10 +59,10 @@ def _most_held(tokens: np.ndarray, counts: np.ndarray, most: int) -> tuple[np.nd
 
 
 def common_tokens(docs: DataFrame, size: int, most: int = COMMON) -> np.ndarray:
-    """At most `most` n-gram hashes that the texts hold most often, the least common first.
+    """At most `most` n-gram hashes that the texts hold most often, and more than `RARE` times, the least common first.
 
-    Every task counts all its texts and passes on its own most common n-grams. They only set the order of
-    tokens in a prefix: any order finds every link, and this one finds the fewest false candidates.
+    Every task counts all its texts and passes on its own most common n-grams. They only set which tokens
+    a prefix takes for common: any choice finds every link, and this one finds the fewest false candidates.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +78,7 @@ def common_tokens(docs: DataFrame, size: int, most: int = COMMON) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(counts)], ["token", "held"])
 
     found = docs.select("text").mapInArrow(count, "token long, held long").groupBy("token").agg(F.sum("held").alias("held"))
-    return found.orderBy(F.desc("held"), "token").limit(most).select("token").toArrow().column(0).to_numpy().view(np.uint64)[::-1]
+    return found.where(F.col("held") > RARE).orderBy(F.desc("held"), "token").limit(most).select("token").toArrow().column(0).to_numpy().view(np.uint64)[::-1]
 
 
 def _missing(n: int, similarity: float) -> int:
@@ -85,21 +86,28 @@ def _missing(n: int, similarity: float) -> int:
     return n - int(np.ceil(similarity * n - 1e-9))
 
 
-def prefix(tokens: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Prefix tokens of an ordered set, keyed by size band, and the part that each is dealt to.
+def signatures(tokens: np.ndarray, common: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of single tokens and of pairs for an ordered set whose last `common` tokens are common ones.
 
-    Parts depend on the band, a power of two, so a set also takes part in the bands that its partners can have.
+    They belong to bands of set sizes, powers of two: the set's own and those above that its partners can
+    have. The larger of two partners has its own band, so both have that one. Parts depend on the band alone.
     """
-    n = len(tokens)
-    low, high = int(np.ceil(similarity * n - 1e-9)), int(n / similarity + 1e-9)
-    keys, parts = [], []
-    if high > n or low < n:
-        for band in range(low.bit_length(), high.bit_length() + 1):
-            number = max(1, int((1 - similarity) * 2**band / 5))
-            first = tokens[: _missing(n, similarity) + 1 + number]
-            keys.append(mixed(first + np.uint64(band)))
-            parts.append((first >> np.uint64(8)) % np.uint64(number) + np.uint64(band << 24))
-    return (np.concatenate(keys), np.concatenate(parts)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+    n, rare = len(tokens), len(tokens) - common
+    missing, high = _missing(n, similarity), int(n / similarity + 1e-9)
+    ones, twos = [tokens[:0]], [tokens[:0]]
+    for band in range(n.bit_length(), high.bit_length() + 1) if high > n or missing else ():
+        ones.append(mixed(tokens[: min(missing + 1, rare)] + np.uint64(band)))
+        number = max(1, int((1 - similarity) * 2**band / 2))
+        often = np.sort(tokens[rare : missing + 1 + number])
+        part = (often >> np.uint64(8)) % np.uint64(number)
+        order = np.argsort(part, kind="stable")
+        often, part = often[order], part[order]
+        for k in range(1, len(often)):
+            same = np.flatnonzero(part[k:] == part[:-k])
+            if not len(same):
+                break
+            twos.append(mixed(mixed(often[same] + np.uint64(band)) + often[same + k]))
+    return np.concatenate(ones), np.concatenate(twos)
 
 
 def bitmap(tokens: np.ndarray, largest: int = 0) -> np.ndarray:
@@ -175,42 +183,38 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     by_hash = np.argsort(common)
     place = docs.sparkSession.sparkContext.broadcast((common[by_hash], by_hash + 1))
 
-    def ordered(tokens: np.ndarray) -> np.ndarray:
+    def ordered(tokens: np.ndarray) -> tuple[np.ndarray, int]:
         known, places = place.value
         if not len(known):
-            return tokens
+            return tokens, 0
         at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
-        return tokens[np.argsort(np.where(known[at] == tokens, places[at], 0), kind="stable")]
+        found = np.where(known[at] == tokens, places[at], 0)
+        return tokens[np.argsort(found, kind="stable")], np.count_nonzero(found)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for s in ngram_sets(batch.column("text"), size):
-                keys, parts = prefix(ordered(s), similarity)
-                rows.append((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), bitmap(s).view(np.int64), keys.view(np.int64), parts.astype(np.int32)))
-            n, digest, bits, keys, parts = zip(*rows, strict=True) if rows else [()] * 5
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(n, pa.int32()), pa.array(digest, pa.binary()), pa.array(bits, pa.list_(pa.int64())),
-                pa.array(keys, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int32()))], ["doc_id", "n", "digest", "bits", "keys", "parts"])
+                ones, twos = signatures(*ordered(s), similarity)
+                rows.append((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), bitmap(s).view(np.int64), ones.view(np.int64), twos.view(np.int64)))
+            n, digest, *lists = zip(*rows, strict=True) if rows else [()] * 5
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int32()), pa.array(digest, pa.binary()), *[pa.array(x, pa.list_(pa.int64())) for x in lists]],
+                                             ["doc_id", "n", "digest", "bits", "ones", "twos"])
 
     sets = storage.cut_lineage(docs.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {kind}, n int, digest binary, bits array<long>, keys array<long>, parts array<int>"))
+        describe, f"doc_id {kind}, n int, digest binary, bits array<long>, ones array<long>, twos array<long>"))
     equal = sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("id"))
     copies = sets.select("doc_id", "digest").join(equal, "digest").where(F.col("doc_id") != F.col("id")).select("doc_id")
     first = sets.join(copies, "doc_id", "left_anti").withColumnRenamed("doc_id", "id")
 
-    tokens = first.select("id", "n", F.inline(F.arrays_zip("keys", "parts"))).select("id", "n", F.col("keys").alias("sig"), F.col("parts").alias("part"))
-    counted = shared_rows(tokens, "sig")
-    rare = counted.where(F.col("held") <= RARE).select("sig", "id", "n", "held")
-    often = counted.where(F.col("held") > RARE).groupBy("id", "n", "part").agg(F.array_sort(F.collect_set("sig")).alias("t")).where(F.size("t") > 1)
-    twos = often.select("id", "n", F.explode(F.flatten(F.transform("t", lambda x, i: F.transform(
-        F.slice("t", i + 2, F.size("t")), lambda y: F.xxhash64(x, y))))).alias("sig"))
-    few, _ = _candidates(rare, RARE, similarity)
-    some, stars = _candidates(twos, FEW, similarity)
+    # Tokens held by very many documents are all among the common ones, so no window gets much of the corpus.
+    ones = first.select("id", "n", F.explode("ones").alias("sig")).withColumn("held", F.count("*").over(Window.partitionBy("sig"))).where("held > 1")
+    few, rare_stars = _candidates(storage.cut_lineage(ones), FEW, similarity)
+    some, stars = _candidates(first.select("id", "n", F.explode("twos").alias("sig")), FEW, similarity)
     bits = lambda side: sets.select(F.col("doc_id").alias(side), F.col("bits").alias(f"bits_{side}"))
     pairs = few.unionByName(some).distinct().join(bits("a"), "a").join(bits("b"), "b").where(
         _bits_apart(F.col("bits_a"), F.col("bits_b")) <= _most_apart(F.col("na"), F.col("nb"), similarity))
-    together = connected(pairs.select("a", "b").unionByName(stars))
+    together = connected(pairs.select("a", "b").unionByName(rare_stars).unionByName(stars))
 
     compared = _compared(docs, sets.select(F.col("doc_id").alias("id"), "n"), together, size, similarity, kind)
     joined = connected(compared)
