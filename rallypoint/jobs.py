@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallypoint import schemas, storage
-from rallypoint.plans import build, cohorts, explore, export, form, linkage, model, players, ratings, sets, upsert
+from rallypoint.plans import build, cohorts, explore, export, form, linkage, losses, model, players, ratings, sets, upsert
 from rallypoint.sources import landed
 from rallypoint.sources.feeds import read_bio_lines, read_raw_bio, read_raw_scores, read_raw_stats
 
@@ -142,6 +142,11 @@ def build_matches_from_csv(spark: SparkSession, stats_path: str, scores_path: st
     return build.project_matches(spark.read.parquet(paths["matches"]))
 
 
+def trace_match_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every results row, whether it reaches the matches table and, if not, what stopped it."""
+    return losses.trace_match_losses(read_raw_stats(spark, tables_dir), read_raw_scores(spark, tables_dir), read_raw_bio(spark, tables_dir))
+
+
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows out of every stage of the build."""
     return build.stage_row_counts(built_stages(spark, tables_dir))

@@ -40,7 +40,11 @@ def clean_stats(raw: DataFrame) -> DataFrame:
     year of `match_id` and casts every column but the five text ones. NULLs made by the
     cast stay; repeated rows stay repeated.
     """
-    df = drop_null_rows(raw.select(*schemas.STATS_COLUMNS))
+    return typed_stats(drop_null_rows(raw.select(*schemas.STATS_COLUMNS)))
+
+
+def typed_stats(df: DataFrame) -> DataFrame:
+    """Stats rows in upper case and typed, none dropped."""
     out = []
     for c in schemas.STATS_COLUMNS:
         v = F.upper(F.col(c))
@@ -65,7 +69,11 @@ def scores_complete(raw: DataFrame) -> DataFrame:
 
 def clean_scores(raw: DataFrame) -> DataFrame:
     """Typed results rows: unused columns and incomplete rows dropped, upper case, ten ints."""
-    df = scores_complete(raw)
+    return typed_scores(scores_complete(raw))
+
+
+def typed_scores(df: DataFrame, *also: str) -> DataFrame:
+    """Results rows in upper case and typed, none dropped; columns `also` are carried along."""
     out = []
     for c in schemas.SCORES_KEPT:
         v = F.upper(F.col(c))
@@ -75,7 +83,7 @@ def clean_scores(raw: DataFrame) -> DataFrame:
             out.append(lenient_int(v).alias(c))
         else:
             out.append(v.alias(c))
-    return df.select(*out)
+    return df.select(*out, *also)
 
 
 def clean_bio(raw: DataFrame) -> DataFrame:
@@ -87,8 +95,13 @@ def clean_bio(raw: DataFrame) -> DataFrame:
     """
     kept = [c for c in schemas.BIO_COLUMNS if c not in schemas.BIO_DROPPED]
     df = drop_sentinel(drop_null_rows(raw.select(*kept)), ["winner_hand", "loser_hand"], "U")
+    return typed_bio(df).filter(F.col("l_bpSaved") >= 0)
+
+
+def typed_bio(df: DataFrame) -> DataFrame:
+    """Player-facts rows typed and with the two flags, none dropped."""
     typed = {}
-    for c in kept:
+    for c in (c for c in schemas.BIO_COLUMNS if c not in schemas.BIO_DROPPED):
         if c == "tourney_id":
             typed[c] = lenient_int(year_prefix(F.col(c)))
         elif c in ("tourney_name", "surface", "winner_name", "loser_name"):
@@ -99,8 +112,7 @@ def clean_bio(raw: DataFrame) -> DataFrame:
             typed[c] = lenient_int(F.col(c))
     typed["winner_more_aces"] = flag_greater(typed["w_ace"], typed["l_ace"])
     typed["loser_more_doublefault"] = flag_greater(typed["l_df"], typed["w_df"])
-    df = df.select(*[typed[c].alias(c) for c in schemas.CLEAN_BIO_COLUMNS])
-    return df.filter(F.col("l_bpSaved") >= 0)
+    return df.select(*[typed[c].alias(c) for c in schemas.CLEAN_BIO_COLUMNS])
 
 
 STATS_SCORES_KEYS = [("match_id", "tourney_year_id_2"), ("tourney_slug", "tourney_slug_2"),
@@ -132,12 +144,16 @@ def merge_all_sources(merged: DataFrame, bio: DataFrame) -> DataFrame:
     return merged.join(right, _equi(merged, right, ALL_SOURCES_KEYS), "inner")
 
 
+def percentages() -> list[Column]:
+    """The eight serve and return percentages from the stats columns of a row."""
+    return [ratio_percent(f"{side}_{won}", f"{side}_{total}").alias(f"{side}_{name}")
+            for side in ("winner", "loser") for name, won, total in schemas.PERCENT_FIELDS]
+
+
 def with_percentages(merged: DataFrame) -> DataFrame:
     """The 67 matches columns (59 kept plus eight serve and return percentages), unfiltered."""
     kept = schemas.MATCHES_STATS_COLUMNS + schemas.MATCHES_SCORES_COLUMNS + schemas.MATCHES_BIO_COLUMNS
-    pcts = [ratio_percent(f"{side}_{won}", f"{side}_{total}").alias(f"{side}_{name}")
-            for side in ("winner", "loser") for name, won, total in schemas.PERCENT_FIELDS]
-    return merged.select(*kept, *pcts)
+    return merged.select(*kept, *percentages())
 
 
 def range_kept(with_pct: DataFrame) -> DataFrame:

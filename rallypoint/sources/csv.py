@@ -33,7 +33,7 @@ def read_csv_headerless(spark: SparkSession, path: str, columns: list[str]) -> D
             .option("multiLine", True).option("lineSep", "\n").option("nullValue", _NULL_MARK).option("emptyValue", "").option("escape", "\"").csv(path))
 
 
-def _parts_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bool, pa.RecordBatch]]:
+def parts_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bool, pa.RecordBatch]]:
     """Rows of one file after the other, from batches whose last column names the file: name, whether they begin it, rows."""
     last = None
     for batch in batches:
@@ -54,7 +54,7 @@ def read_csv_with_header(spark: SparkSession, path: str, columns: list[str]) ->
 
     def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order: list[int] = []
-        for name, begins, rows in _parts_of_files(batches):
+        for name, begins, rows in parts_of_files(batches):
             if begins:
                 header = [rows.column(i)[0].as_py() for i in range(len(columns))]
                 if sorted(header, key=str) != sorted(columns):
@@ -75,7 +75,7 @@ def read_lines_skip_headers(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of many files, blank ones included, without the first line of each file: column `line`."""
 
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, begins, rows in _parts_of_files(batches):
+        for block, begins, rows in parts_of_files(batches):
             yield rows.select(["line"]).slice(1 if begins and block.startswith("0 ") else 0)
 
     block = F.concat_ws(" ", "_metadata.file_block_start", "_metadata.file_path")

@@ -18,10 +18,15 @@ become one huge task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallypoint import schemas
+from rallypoint.sources.csv import parts_of_files
 
 BOM = "﻿"
 # A field with the comma before it: plain characters and whole quoted parts, never given back.
@@ -90,3 +95,35 @@ def quarantine_bio_lines(lines: DataFrame, columns: list[str] = schemas.BIO_COLU
     parsed = _parsed(lines, headers).filter(~(F.col("_balanced") & (F.size("_fields") == len(columns))))
     return parsed.select("path", "line_no", "line",
                          F.when(F.col("_balanced"), F.size("_fields")).cast("int").alias("n_fields"))
+
+
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines of landed text files, each in a folder `path=<its path>`: `path, line, is_first`.
+
+    Only a line feed ends a line. Files are split between tasks; `is_first` marks the first line of each.
+    """
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, begins, rows in parts_of_files(batches):
+            first = np.zeros(rows.num_rows, bool)
+            first[0] = begins and block.startswith("0 ")
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(first)], ["path", "line", "is_first"])
+
+    lines = spark.read.schema("value string, path string").option("lineSep", "\n").text(folder)
+    return lines.select("path", "value", F.concat_ws(" ", "_metadata.file_block_start", "_metadata.file_path").alias("_block")).mapInArrow(mark, "path string, line string, is_first boolean")
+
+
+def check_files(lines: DataFrame, columns: list[str] = schemas.BIO_COLUMNS) -> DataFrame:
+    """Per landed file, whether its header is as declared, and how many lines are blank, header copies, bad and data.
+
+    `lines` has `path, line, is_first`. `distinct_data_lines` counts different texts. Equal lines of a file are
+    counted together before they meet their header.
+    """
+    texts = lines.withColumn("text", normalized_line(F.col("line"))).groupBy("path", "is_first", "text").agg(F.count("*").alias("n"))
+    headers = texts.where("is_first").select("path", F.col("text").alias("header"))
+    fits = quotes_balanced(F.col("text")) & (F.size(split_fields(F.col("text"))) == len(columns))
+    kind = F.when(F.col("text") == "", "blank").when(F.col("text") == F.col("header"), "copy").when(fits, "data").otherwise("bad")
+    rows = texts.join(headers, "path").withColumn("kind", F.when(F.col("is_first"), "header").otherwise(kind))
+    number = lambda name: F.coalesce(F.sum(F.when(F.col("kind") == name, F.col("n"))), F.lit(0))
+    return rows.groupBy("path").agg(
+        F.bool_or(F.col("header") == ",".join(columns)).alias("header_ok"), F.sum("n").alias("lines"), number("blank").alias("blank_lines"), number("copy").alias("header_copies"),
+        number("bad").alias("bad_lines"), number("data").alias("data_lines"), F.count_if(F.col("kind") == "data").alias("distinct_data_lines"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
-from rallypoint import jobs
-from rallypoint.plans import build_sql, export
+from rallypoint import jobs, schemas
+from rallypoint.plans import build, build_sql, export
 
 from comparing import assert_same, data_dir
 
@@ -106,3 +108,28 @@ def test_export_keeps_line_ends(spark, scratch_dir):
     rows = spark.createDataFrame([("one\ntwo", 1), ("a, \"b\"", 2), (None, 3)], "name string, n int")
     back = export.export_matches(rows, f"{scratch_dir}/lines")
     assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == [("one\ntwo", 1), ("a, \"b\"", 2), (None, 3)]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_every_result_has_one_fate(spark, scale):
+    folder = data_dir(scale)
+    raw = build.stages_from_tables(spark, folder)
+    found = Counter(map(tuple, jobs.trace_match_losses(spark, folder).collect()))
+    scores, stats, bio = (df.collect() for df in (raw.raw_scores, raw.clean_stats, raw.clean_bio))
+    lists = lambda rows, keys: {k for r in rows if None not in (k := tuple(r[c] for c in keys))}
+    every_stats, every_bio = (lists(f(df).collect(), keys) for f, df, keys in (
+        (build.typed_stats, raw.raw_stats, ["match_id", "tourney_slug", "winner_slug", "loser_slug"]), (build.typed_bio, raw.raw_bio, ["tourney_id", "tourney_name", "winner_name", "loser_name"])))
+    in_stats, in_bio = lists(stats, ["match_id", "tourney_slug", "winner_slug", "loser_slug"]), lists(bio, ["tourney_id", "tourney_name", "winner_name", "loser_name"])
+    # The whole merge with the final rules says which results rows are kept.
+    merged = raw.merge_all_sources.select("*", *build.percentages())
+    usable = merged.where(" and ".join(f"`{c}` is not null" for c in schemas.MATCHES_COLUMNS)).where(f"{schemas.RANGE_FILTERED_PERCENT} between 0 and 100")
+    columns = [f"{c}_2" for c in schemas.SCORES_KEPT]
+    usable = {tuple(r) for r in usable.select(*columns).distinct().collect()}
+    want = Counter()
+    for r, t in zip(scores, build.typed_scores(raw.raw_scores.select(*schemas.SCORES_KEPT)).collect(), strict=True):
+        a = (t.tourney_year_id, t.tourney_slug, t.winner_player_id, t.loser_player_id)
+        b = (t.tourney_year_id, t.tourney_name, t.winner_name, t.loser_name)
+        fate = ("scores dropped" if None in [r[c] for c in schemas.SCORES_KEPT] else "no stats" if a not in every_stats else "stats dropped" if a not in in_stats
+                else "no bio" if b not in every_bio else "bio dropped" if b not in in_bio else "kept" if tuple(t) in usable else "unusable figures")
+        want[r.match_id, r.tourney_year_id, r.tourney_round_name, r.winner_name, r.loser_name, fate] += 1
+    assert found == want
