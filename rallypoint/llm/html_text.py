@@ -27,6 +27,11 @@ PATH, WORD, HIDDEN = 96, 32, 12
 INPUT = PATH + WORD + 1
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Open elements that a start tag ends, as authors may leave out their end tags; any block ends a paragraph.
+_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr"), "option": ("option",), "optgroup": ("option", "optgroup")}
+_ENDS |= {part: ("td", "th", "tr", "thead", "tbody", "tfoot", "caption", "colgroup") for part in ("thead", "tbody", "tfoot")}
+#: Elements that stand deeper count as part of the one at this depth.
+_DEPTH = 200
 #: Elements that end a drawing whose end tag is missing.
 _NOT_DRAWN = r"(?:b|big|blockquote|body|br|center|code|d[dlt]|div|em|embed|h[1-6r]|i|img|li|menu|ol|p|pre|ruby|s|small|span|strike|strong|su[bp]|table|tt|u|ul|var)(?=[\s/>])"
 _MARKUP = re.compile(
@@ -69,8 +74,10 @@ def page_blocks(page: str) -> list[BlockOfPage]:
             if depth is not None:
                 del stack[depth:]
         elif name not in _VOID and not m[4].endswith("/"):
-            if stack and stack[-1][0] in ("p", "li") and (stack[-1][0] == "p" or name == "li"):
+            while stack and (stack[-1][0] == "p" or stack[-1][0] in _ENDS.get(name, ())):
                 stack.pop()
+            if len(stack) >= _DEPTH:
+                continue
             marks = [f"{'#' if a[0][:2].lower() == 'id' else '.'}{x}" for a in _NAMES.finditer(m[4]) for x in (a[1] or a[2] or a[3] or "").lower().split()]
             stack.append((name, (name, *marks)))
     held.append(page[at:])

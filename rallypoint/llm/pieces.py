@@ -22,6 +22,7 @@ from rallypoint.llm.textblocks import blocks, schema_with
 NONE = np.int32(2**31 - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 1_500_000
+LONG = 64
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -65,6 +66,8 @@ class Model:
                     keys.append(left << 32 | right)
                     merged.append(i)
         self._index(np.array(keys, np.uint64), np.array(merged, np.int32))
+        #: Characters that stand side by side in some piece; no merge crosses any other place.
+        self.meeting = np.array(sorted({int(self.symbols[ord(a)]) << 32 | int(self.symbols[ord(b)]) for p in self.ids for a, b in zip(p, p[1:], strict=False)}), np.int64)
         texts = [b"" if i == self.bos or i == self.eos or sp.is_control(i) else pieces[i].replace("▁", " ").encode() for i in range(n)]
         for b, i in enumerate(self.byte_ids):
             texts[i] = bytes([b])
@@ -164,6 +167,16 @@ class Model:
         starts = np.cumsum(lengths) - lengths
         return symbols[spread(starts[order], lengths[order])], lengths[order]
 
+    def _parts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """`bounds` of words, with those longer than `LONG` characters cut wherever no merge can cross."""
+        if not (np.diff(bounds) > LONG).any():
+            return bounds
+        long = np.repeat(np.diff(bounds) > LONG, np.diff(bounds))
+        at = np.flatnonzero(long[1:])
+        pairs = symbols[at].astype(np.int64) << 32 | symbols[at + 1]
+        near = np.minimum(np.searchsorted(self.meeting, pairs), len(self.meeting) - 1)
+        return np.union1d(bounds, at[self.meeting[near] != pairs] + 1)
+
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each word, one after the other, and their number by word."""
         _, offsets, data = words.buffers()
@@ -179,7 +192,10 @@ class Model:
             for k in range(tail):
                 value = value << 6 | more[chars[at] + k]
             code[at] = value
-        symbols, lengths = self.merge(self.symbols[code], np.diff(np.searchsorted(chars, offsets - offsets[0])))
+        symbols, bounds = self.symbols[code], np.searchsorted(chars, offsets - offsets[0])
+        parts = self._parts(symbols, bounds)
+        symbols, lengths = self.merge(symbols, np.diff(parts))
+        lengths = np.add.reduceat(lengths, np.searchsorted(parts, bounds[:-1]))
         rare = np.flatnonzero(symbols >= self.size)
         if not len(rare):
             return symbols, lengths
