@@ -15,10 +15,16 @@ from rallypoint import storage
 from rallypoint.llm import decontaminate, ngram_join, pieces, quality_model, queries, secret_scan
 
 
+def _free(docs: DataFrame, name: str) -> str:
+    """`name`, or the first of `name_0`, `name_1`, ... that is no column of `docs`."""
+    taken = {c.lower() for c in docs.columns}
+    return next(n for n in (name, *(f"{name}_{i}" for i in range(len(taken)))) if n not in taken)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects; it learns from the table of labels."""
     model = quality_model.learn(docs, queries.read(spark, tables_dir, "labels"))
-    name = next(n for n in ("score", *(f"score_{i}" for i in range(len(docs.columns)))) if n not in docs.columns)
+    name = _free(docs, "score")
     return quality_model.score(docs, model, name).where(F.col(name) >= 0.5).select(*docs.columns)
 
 
@@ -35,12 +41,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace live-looking secrets in the texts; `n_chars` follows the new text."""
-    found = secret_scan.find_secrets(docs).where(F.exists("spans", lambda x: x["live"])).select(F.col("doc_id").alias("found_in"), F.col("spans").alias("found_spans"))
-    rows = docs.join(found.hint("merge"), F.col("doc_id") == F.col("found_in"), "left")
-    hit = F.col("found_in").isNotNull()
-    text = F.when(hit, secret_scan.redacted(F.col("text"), F.col("found_spans"))).otherwise(F.col("text"))
-    changed = {"text": text, "n_chars": F.when(hit, F.length(text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)}
+    """Replace live-looking secrets in the texts; `n_chars`, where there is such a column, follows the new text."""
+    found_in, found_spans = _free(docs, "found_in"), _free(docs, "found_spans")
+    found = secret_scan.find_secrets(docs).where(F.exists("spans", lambda x: x["live"])).select(F.col("doc_id").alias(found_in), F.col("spans").alias(found_spans))
+    rows = docs.join(found.hint("merge"), F.col("doc_id") == F.col(found_in), "left")
+    hit = F.col(found_in).isNotNull()
+    changed = {"text": F.when(hit, secret_scan.redacted(F.col("text"), F.col(found_spans))).otherwise(F.col("text"))}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(hit, F.length(changed["text"])).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return rows.select(*(changed[c].alias(c) if c in changed else docs[c] for c in docs.columns))
 
 
