@@ -496,10 +496,10 @@ def close_match_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The sets of every match go to table `match-sets`, unusable rows to table `rejected-scores`.
     """
-    bio = read_raw_bio(spark, tables_dir)
-    _written(sets.match_sets(bio), "match-sets")
-    _written(sets.rejected_scores(bio), "rejected-scores")
-    return sets.close_match_record(bio)
+    parsed = storage.cut_lineage(sets.parsed_scores(read_raw_bio(spark, tables_dir)))
+    _written(sets.match_sets(parsed), "match-sets")
+    _written(sets.rejected_scores(parsed), "rejected-scores")
+    return sets.close_match_record(parsed)
 
 
 def career_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rallypoint import schemas
 from rallypoint.functions import lenient_int
 from rallypoint.plans.cohorts import cohort_of
 
@@ -16,8 +17,11 @@ _SET = r"[0-9]+-[0-9]+(?:\([0-9]+\))?"
 MATCH_COLUMNS = ["tourney_id", "match_num", "round", "best_of", "winner_name", "loser_name"]
 
 
-def _parsed(bio: DataFrame) -> DataFrame:
-    """Distinct player-facts rows with `sets` (won, lost, tiebreak), typed facts, and `usable`."""
+def parsed_scores(bio: DataFrame) -> DataFrame:
+    """Distinct player-facts rows with `sets` (won, lost, tiebreak), typed facts, and `usable`.
+
+    Write the result before it is used: the reports below refer to the parsed sets many times.
+    """
     score = F.trim("score")
     part = lambda text, i: F.regexp_extract(text, r"([0-9]+)-([0-9]+)(?:\(([0-9]+)\))?", i).try_cast("int")
     sets = F.when(score.rlike(rf"\A{_SET}(?: +{_SET})*\z"), F.transform(
@@ -30,18 +34,18 @@ def _parsed(bio: DataFrame) -> DataFrame:
     return rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
 
 
-def rejected_scores(bio: DataFrame) -> DataFrame:
+def rejected_scores(parsed: DataFrame) -> DataFrame:
     """Distinct player-facts rows whose score, names, ages or number of sets can't be used."""
-    return _parsed(bio).where("not usable").select(*bio.columns)
+    return parsed.where("not usable").select(*schemas.BIO_COLUMNS)
 
 
-def match_sets(bio: DataFrame) -> DataFrame:
+def match_sets(parsed: DataFrame) -> DataFrame:
     """One row per usable match and set: the match's columns, `set_no`, `winner_games`, `loser_games`, `tiebreak_points`."""
-    rows = _parsed(bio).where("usable").select(*MATCH_COLUMNS, F.posexplode("sets").alias("i", "s"))
+    rows = parsed.where("usable").select(*MATCH_COLUMNS, F.posexplode("sets").alias("i", "s"))
     return rows.select(*MATCH_COLUMNS, (F.col("i") + 1).alias("set_no"), F.col("s.won").alias("winner_games"), F.col("s.lost").alias("loser_games"), F.col("s.tiebreak").alias("tiebreak_points"))
 
 
-def close_match_record(bio: DataFrame) -> DataFrame:
+def close_match_record(parsed: DataFrame) -> DataFrame:
     """Per age cohort and player: matches, tiebreaks, deciding sets and comebacks, and how many were won.
 
     A match that lasts all its sets has a deciding set; a comeback is a match won after losing the first set.
@@ -52,7 +56,7 @@ def close_match_record(bio: DataFrame) -> DataFrame:
     nothing = F.lit(0)
     row = lambda name, age, won, decided, back: F.struct(cohort_of(age).alias("cohort"), F.col(name).alias("player_name"), F.size(tiebreaks).alias("tiebreaks"),
                                                          won.alias("tiebreaks_won"), last.alias("deciding_sets"), decided.alias("deciding_sets_won"), back.alias("comebacks"))
-    sides = _parsed(bio).where("usable").select(F.inline(F.array(
+    sides = parsed.where("usable").select(F.inline(F.array(
         row("w", "w_age", taken, last, behind), row("l", "l_age", F.size(tiebreaks) - taken, nothing, nothing))))
     return sides.groupBy("cohort", "player_name").agg(F.count("*").alias("matches"), *[
         F.sum(c).alias(c) for c in ("tiebreaks", "tiebreaks_won", "deciding_sets", "deciding_sets_won", "comebacks")])

@@ -8,7 +8,7 @@ from datetime import date
 
 import pytest
 
-from rallypoint import jobs, schemas
+from rallypoint import jobs, schemas, storage
 from rallypoint.plans import form, sets, upsert
 from rallypoint.sources import landed
 from rallypoint.sources.feeds import read_bio_lines, read_raw_bio, read_raw_scores
@@ -78,14 +78,15 @@ def test_close_matches(spark, scale):
     found = {tuple(r)[:2]: list(r)[2:] for r in jobs.close_match_record(spark, data_dir(scale)).collect()}
     assert found == dict(expected)
     assert sum(v[1] for v in found.values()) == 2 * sum(v[2] for v in found.values())
-    assert sets.rejected_scores(bio).count() == rejected and sets.match_sets(bio).count() == number
+    parsed = storage.cut_lineage(sets.parsed_scores(bio))
+    assert sets.rejected_scores(parsed).count() == rejected and sets.match_sets(parsed).count() == number
 
 
 def test_scores_that_do_not_parse(spark):
     """Scores made here: spaces at the ends are fine, retirements, walkovers and level sets are not."""
     scores = [" 6-4 7-6(10) ", "6-4  6-4", "6-4 3-3 RET", "W/O", "", None, "6-6 6-4", "6-4,6-4", "6-4 6-4 (3)", "60-58(0)"]
     row = lambda score: tuple({"score": score, "best_of": "3", "winner_age": "20.5", "loser_age": "17", "winner_name": "a", "loser_name": "b"}.get(c) for c in schemas.BIO_COLUMNS)
-    bio = spark.createDataFrame([row(s) for s in scores], schemas.BIO_SCHEMA)
+    bio = storage.cut_lineage(sets.parsed_scores(spark.createDataFrame([row(s) for s in scores], schemas.BIO_SCHEMA)))
     assert sets.rejected_scores(bio).count() == 7
     assert {(r.cohort, r.player_name, r.matches, r.tiebreaks_won) for r in sets.close_match_record(bio).collect()} == {("senior", "A", 3, 2), ("junior", "B", 3, 0)}
 
