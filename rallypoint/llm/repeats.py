@@ -1,29 +1,39 @@
-"""Exact removal of long byte strings that occur more than once in a corpus.
+"""Exact removal of long byte strings that occur more than once in a corpus, and the groups they form.
 
 A suffix array of a whole corpus fits no machine, so the work is dealt out by content. Within every
 string of the given length the smallest hash of a short gram is its anchor; equal strings have the
-same anchor at the same place. Each anchor answers for a run of neighbouring strings. Runs that are
-equal as a whole are repeats at once. The rest, around the ends of passages and edits, go with their
-text to one task for each anchor, which sorts their suffixes, scans the common-prefix intervals that
-reach the length, and gives every member of such an interval as an occurrence.
+same anchor at the same place. Each anchor answers for a run of neighbouring strings, and runs that
+are equal as a whole are counted, not compared. One run of each kind goes with its text to the task of
+its anchor. There the suffixes are sorted, with the lengths of the prefixes that neighbours share, and
+a stack scan builds the tree of common-prefix intervals. An interval whose suffixes are preceded by
+different bytes is a maximal repeat; any other is the inner part of one that begins further left.
+
+An anchor with very many runs, as at the ends of a passage that a large part of the corpus holds, would
+be too much for one task. Its strings are dealt out singly, by their own hashes, and equal ones are
+put together before they are sent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallypoint import storage
-from rallypoint.llm.components import shared_rows
 from rallypoint.llm.textblocks import Block, blocks, by_group, mixed
 
 LENGTH = 200
 GRAM = 24
+RUNS_IN_TASK = 4_000
 _CHUNK = 1_000_000
+_BORDER = 0xFF  # stands in no UTF-8 text
+_SPAN = ["doc_id", "lo", "start", "end"]
+_DEALT = ["anchor", *_SPAN, "text"]
 _PLACE = np.uint64(28)
 _CODES = np.random.default_rng(17).integers(1, 2**63, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -35,6 +45,13 @@ def _shifted(x: np.ndarray, by: int) -> np.ndarray:
     return np.concatenate([x[by:], np.full(min(by, len(x)), np.iinfo(x.dtype).max, x.dtype)])
 
 
+def _hashes(codes: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """Hashes of the strings from `lo` to before `hi`, from the codes of all bytes."""
+    powers, back = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(codes), x)]), dtype=np.uint64) for x in (_STEP, _BACK))
+    total = np.concatenate([[np.uint64(0)], np.cumsum(codes * powers[:-1], dtype=np.uint64)])
+    return (total[hi] - total[lo]) * back[lo]
+
+
 def anchors(block: Block, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Runs of strings with one anchor: row, first and last start in the text, anchor hash, hash of the run's text."""
     data, size = block.data, len(block.data)
@@ -62,66 +79,151 @@ def anchors(block: Block, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     new[1:] = (chosen[1:] != chosen[:-1]) | (at[1:] != at[:-1] + 1) | (starts[at[1:]] != starts[at[:-1]])
     first = np.flatnonzero(new)
     lo, hi, place = at[first], at[np.append(first[1:], len(at)) - 1], chosen[first]
-    powers, back = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, x)]), dtype=np.uint64) for x in (_STEP, _BACK))
-    total = np.concatenate([[np.uint64(0)], np.cumsum(codes * powers[:-1], dtype=np.uint64)])
-    text = mixed((total[hi + length] - total[lo]) * back[lo] + mixed((place - lo).astype(np.uint64) << np.uint64(32) | (hi - lo).astype(np.uint64)))
+    text = mixed(_hashes(codes, lo, hi + length) + mixed((place - lo).astype(np.uint64) << np.uint64(32) | (hi - lo).astype(np.uint64)))
     row = np.searchsorted(block.offsets, lo, side="right") - 1
     return row, lo - block.offsets[row], hi - block.offsets[row], gram[place], text
 
 
-def repeat_groups(data: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Suffixes at `starts` whose first `length` bytes are shared: (interval, index into starts, maximal).
+@dataclass
+class Repeats:
+    """Maximal repeats: suffix starts, the longest repeat at each, and size and next shorter repeat of every repeat."""
+
+    starts: np.ndarray
+    longest: np.ndarray
+    sizes: np.ndarray
+    shorter: np.ndarray
+
+
+def _interval_tree(shared: list[int], left: list[int], length: int) -> tuple[list[int], list[int], list[int]]:
+    """Stack scan of sorted suffixes: `shared` bytes with the next one, `left` the byte before each.
+
+    Open intervals lie on the stack with their size, least and greatest left byte, the suffixes that have
+    no repeat yet and the repeats that have no shorter one yet. Both move up until an interval is maximal.
+    """
+    longest, sizes, shorter = [-1] * len(left), [], []
+    stack: list[tuple] = []
+    for i, size in enumerate(shared):
+        least = greatest = left[i]
+        suffixes, inner = [i], []
+        while stack and stack[-1][0] > size:
+            n, a, b, others, more = stack.pop()
+            least, greatest = min(a, least), max(b, greatest)
+            others += suffixes
+            more += inner
+            suffixes, inner = others, more
+            if least < greatest or greatest == _BORDER:
+                for j in suffixes:
+                    longest[j] = len(sizes)
+                for j in inner:
+                    shorter[j] = len(sizes)
+                suffixes, inner = [], [len(sizes)]
+                sizes.append(n)
+                shorter.append(-1)
+        if size < length:
+            continue
+        if stack and stack[-1][0] == size:
+            _, a, b, others, more = stack.pop()
+            least, greatest = min(a, least), max(b, greatest)
+            others += suffixes
+            more += inner
+            suffixes, inner = others, more
+        stack.append((size, least, greatest, suffixes, inner))
+    return longest, sizes, shorter
+
+
+def maximal_repeats(texts: list[bytes], length: int = LENGTH) -> Repeats:
+    """Maximal repeats of `length` bytes or more in UTF-8 texts; starts count from the first text, with a border byte before each.
 
-    Suffixes are ranked by 8, 16, ... bytes by doubling, and sorted by the ranks that cover `length`.
-    Equal neighbours form a common-prefix interval. It is maximal when its members are preceded by
-    different bytes; other intervals are the inner part of one that begins further left.
+    Suffixes are ranked by 8, 16, ... bytes by doubling. Those that share `length` bytes and are preceded
+    by different bytes are sorted in full; the ranks also give the length of the prefix that neighbours share.
     """
+    data = np.frombuffer(bytes([_BORDER]) + bytes([_BORDER]).join(texts) + bytes([_BORDER]), np.uint8)
+    borders = np.flatnonzero(data == _BORDER)
+    rest = np.repeat(borders[1:], np.diff(borders)) - np.arange(len(data) - 1)
+    starts = np.flatnonzero((rest >= length) & (data[:-1] != _BORDER))
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    key, reach = np.zeros(len(data), np.uint64), 8
+    bytes_ = np.zeros(len(data), np.uint64)
     for k in range(8):
-        key = key << np.uint64(8) | padded[k : k + len(data)]
-    rank = np.unique(key, return_inverse=True)[1]
+        bytes_ = bytes_ << np.uint64(8) | padded[k : k + len(data)]
+    ranks, reach = [np.unique(bytes_, return_inverse=True)[1]], 8
     while reach * 2 <= length:
-        rank = np.unique(rank << 32 | np.concatenate([rank[reach:] + 1, np.zeros(min(reach, len(rank)), np.int64)]), return_inverse=True)[1]
+        after = np.concatenate([ranks[-1][reach:] + 1, np.zeros(min(reach, len(data)), np.int64)])
+        ranks.append(np.unique(ranks[-1] << 32 | after, return_inverse=True)[1])
         reach *= 2
-    key = rank[starts] << 32 | rank[starts + length - reach]
+    top = ranks[-1]
+    key = top[starts] << 32 | top[starts + length - reach]
     order = np.argsort(key, kind="stable")
-    interval = np.cumsum(np.concatenate([[0], key[order][1:] != key[order][:-1]]))
-    shared = (np.bincount(interval) > 1)[interval]
-    order, interval = order[shared], interval[shared]
-    if not len(order):
-        return interval, order, shared[:0]
-    bounds = np.flatnonzero(np.concatenate([[True], interval[1:] != interval[:-1]]))
-    left = np.where(starts[order] > 0, data[starts[order] - 1], 0)
-    diverse = np.minimum.reduceat(left, bounds) != np.maximum.reduceat(left, bounds)
-    return interval, order, np.repeat(diverse, np.diff(np.append(bounds, len(order))))
-
-
-def _spans(tables: list[pa.Table], length: int) -> pa.RecordBatch:
-    """Repeated parts (doc_id, start, end) of runs that carry their text."""
+    starts, key = starts[order], key[order]
+    if len(key):
+        bounds = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        left, held = data[starts - 1], np.diff(np.append(bounds, len(key)))
+        least, greatest = np.minimum.reduceat(left, bounds), np.maximum.reduceat(left, bounds)
+        starts = starts[np.repeat((held > 1) & ((least < greatest) | (greatest == _BORDER)), held)]
+    if not len(starts):
+        return Repeats(*(np.zeros(0, np.int64) for _ in range(4)))
+    at = lambda ranked, places: ranked[np.minimum(places, len(data) - 1)]
+    steps = -(-int(rest[starts].max()) // reach)
+    starts = starts[np.lexsort([at(top, starts + k * reach) for k in reversed(range(steps))])]
+    one, two = starts[:-1], starts[1:]
+    shared = np.zeros(len(one), np.int64)
+    for ranked, size in [(top, reach)] * steps + [(r, 8 << k) for k, r in reversed(list(enumerate(ranks[:-1])))]:
+        shared += size * (at(ranked, one + shared) == at(ranked, two + shared))
+    for size in (4, 2, 1):
+        shared += size * ((at(bytes_, one + shared) ^ at(bytes_, two + shared)) >> np.uint64(64 - 8 * size) == 0)
+    shared = np.minimum(shared, np.minimum(rest[one], rest[two]))
+    longest, sizes, shorter = _interval_tree([*shared.tolist(), 0], data[starts - 1].tolist(), length)
+    found = np.array(longest) >= 0
+    return Repeats(starts[found], np.array(longest)[found], np.array(sizes, np.int64), np.array(shorter, np.int64))
+
+
+def _spans(tables: list[pa.Table], length: int, nested: bool) -> pa.RecordBatch:
+    """Repeated parts of runs that carry their text: the longest repeat at each place, or with `nested` all of them."""
     table = pa.concat_tables(tables).combine_chunks()
     texts = table.column("text").to_pylist()
-    lo, sizes = table.column("lo").to_numpy(), np.array([len(t) for t in texts])
-    begin = np.cumsum(sizes) - sizes
+    begin = np.cumsum([1, *(len(t) + 1 for t in texts)])
+    found = maximal_repeats(texts, length)
+    starts, repeat = [found.starts], [found.longest]
+    while nested and len(starts[-1]):
+        longer = found.shorter[repeat[-1]]
+        starts.append(starts[-1][longer >= 0])
+        repeat.append(longer[longer >= 0])
+    starts, size = np.concatenate(starts), found.sizes[np.concatenate(repeat)]
+    row = np.searchsorted(begin, starts, side="right") - 1
+    lo = table.column("lo").to_numpy()[row]
+    start = lo + starts - begin[row]
+    return pa.RecordBatch.from_arrays([table.column("doc_id").combine_chunks().take(pa.array(row)), *(pa.array(x, pa.int32()) for x in (lo, start, start + size))], _SPAN)
+
+
+def _strings(batch: pa.RecordBatch, length: int, nested: bool) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The strings of crowded anchors: spans of those found twice in the batch, and one string of each kind to compare elsewhere.
+
+    Neighbouring spans of a run are put together unless `nested`.
+    """
+    texts = batch.column("text").to_pylist()
+    sizes = np.array([len(t) for t in texts], np.int64)
     own = sizes - length + 1
     row = np.repeat(np.arange(len(texts)), own)
     offset = np.arange(len(row)) - np.repeat(np.cumsum(own) - own, own)
-    _, found, _ = repeat_groups(np.frombuffer(b"".join(texts), np.uint8), begin[row] + offset, length)
-    found = np.sort(found)
+    at = (np.cumsum(sizes) - sizes)[row] + offset
+    key, first, kind, held = np.unique(mixed(_hashes(_CODES[np.frombuffer(b"".join(texts), np.uint8)], at, at + length)), return_index=True, return_inverse=True, return_counts=True)
+    found = np.flatnonzero(held[kind] > 1)
     new = np.ones(len(found), bool)
-    new[1:] = (found[1:] != found[:-1] + 1) | (row[found[1:]] != row[found[:-1]])
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(found)) - 1 if len(found) else first
-    a, b = found[first], found[last]
-    return pa.RecordBatch.from_arrays([table.column("doc_id").combine_chunks().take(pa.array(row[a])), pa.array(lo[row[a]] + offset[a], pa.int32()), pa.array(lo[row[b]] + offset[b] + length, pa.int32())], ["doc_id", "start", "end"])
+    new[1:] = nested | (found[1:] != found[:-1] + 1) | (row[found[1:]] != row[found[:-1]])
+    a = found[new]
+    b = found[np.append(np.flatnonzero(new)[1:], len(found)) - 1] if len(found) else found
+    ids, lo = batch.column("doc_id"), batch.column("lo").to_numpy()
 
+    def rows(keys: np.ndarray, one: np.ndarray, last: np.ndarray, text: pa.Array) -> pa.RecordBatch:
+        start = lo[row[one]] + offset[one]
+        places = (pa.array(x, pa.int32()) for x in (lo[row[one]], start, start + last - one + length))
+        return pa.RecordBatch.from_arrays([pa.array(mixed(keys).view(np.int64)), ids.take(pa.array(row[one])), *places, text], _DEALT)
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Byte spans (doc_id, start, end) that strings of `length` bytes found elsewhere too cover; spans may overlap.
+    settled = pa.array([b""] * len(a), pa.binary())
+    return rows(key[kind[a]] + a.astype(np.uint64), a, b, settled), rows(key, first, first, pa.nulls(len(first), pa.binary()))
 
-    A string counts as found elsewhere at any other place of any text, the same text included. Ids must
-    be distinct. Texts shorter than `length`, empty and null texts have no spans.
-    """
+
+def _compared(docs: DataFrame, length: int, nested: bool, runs_in_task: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All runs whose anchor is shared, their kinds with one run of each, and the repeats within those runs."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
 
@@ -132,27 +234,77 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row + block.first)), pa.array(lo, pa.int32()), pa.array(hi, pa.int32()), pa.array(key.view(np.int64)), pa.array(run.view(np.int64))],
                                                  ["doc_id", "lo", "hi", "anchor", "run"])
 
-    found = shared_rows(storage.cut_lineage(docs.mapInArrow(runs, f"doc_id {kind}, lo int, hi int, anchor long, run long")), "anchor").withColumnRenamed("held", "all")
-    kinds = found.groupBy("anchor", "run", "all").agg(F.count("*").alias("held"), F.min(F.struct("doc_id", "lo", "hi")).alias("one"))
-    whole = found.join(kinds.where("held > 1").select("anchor", "run"), ["anchor", "run"]).select("doc_id", F.col("lo").alias("start"), (F.col("hi") + length).alias("end"))
+    # Counts are written before they are joined: Spark can split a hot key between two plain tables only.
+    rows = storage.cut_lineage(docs.mapInArrow(runs, f"doc_id {kind}, lo int, hi int, anchor long, run long"))
+    counts = storage.cut_lineage(rows.groupBy("anchor").agg(F.count("*").alias("all")).where("all > 1"))
+    found = storage.cut_lineage(rows.join(counts, "anchor"))
+    kinds = storage.cut_lineage(found.groupBy("anchor", "run", "all").agg(F.count("*").alias("held"), F.min(F.struct("doc_id", "lo", "hi")).alias("one")))
 
-    parts = kinds.where(F.col("held") < F.col("all")).select("anchor", "one.*").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "lo", "hi")).alias("parts"))
+    crowded = F.col("all") > runs_in_task
+    parts = kinds.where("held < all").select(F.when(~crowded, F.col("anchor")).alias("anchor"), "one.*").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("anchor", "lo", "hi"))).alias("parts"))
     cut = lambda x: F.struct(x["anchor"].alias("anchor"), x["lo"].alias("lo"), F.substring(F.col("text").cast("binary"), x["lo"] + 1, x["hi"] - x["lo"] + length).alias("text"))
     texts = docs.join(parts.hint("merge"), "doc_id").select("doc_id", F.transform("parts", cut).alias("parts")).select("doc_id", F.inline("parts"))
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            single = pc.is_null(batch.column("anchor"))
+            whole = batch.filter(pc.invert(single))
+            none = pa.nulls(len(whole), pa.int32())
+            yield pa.RecordBatch.from_arrays([whole.column("anchor"), whole.column("doc_id"), whole.column("lo"), none, none, whole.column("text")], _DEALT)
+            if len(whole) < len(batch):
+                yield from _strings(batch.filter(single), length, nested)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for group in by_group(batches, "anchor"):
-            held.append(group)
-            size += group.nbytes
+            bytes_ = pc.fill_null(pc.binary_length(group.column("text")), -1)
+            single, runs = group.filter(pc.equal(bytes_, -1)), group.filter(pc.greater(bytes_, 0))
+            yield from group.filter(pc.equal(bytes_, 0)).select(_SPAN).to_batches()
+            if len(single) > 1:
+                yield from single.select(_SPAN).to_batches()
+            if len(runs) > 1:
+                held.append(runs)
+                size += runs.nbytes
             if size > _CHUNK:
-                yield _spans(held, length)
+                yield _spans(held, length, nested)
                 held, size = [], 0
         if held:
-            yield _spans(held, length)
+            yield _spans(held, length, nested)
+
+    span = f"doc_id {kind}, lo int, start int, end int"
+    dealt = texts.mapInArrow(deal, f"anchor long, {span}, text binary")
+    return found, kinds, dealt.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, span)
+
 
-    some = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, f"doc_id {kind}, start int, end int")
-    return whole.unionByName(some)
+def repeated_spans(docs: DataFrame, length: int = LENGTH, runs_in_task: int = RUNS_IN_TASK) -> DataFrame:
+    """Byte spans (doc_id, start, end) that strings of `length` bytes found elsewhere too cover; spans may overlap.
+
+    A string counts as found elsewhere at any other place of any text, the same text included. Ids must
+    be distinct. Texts shorter than `length`, empty and null texts have no spans. Strings of an anchor
+    with more than `runs_in_task` runs are dealt out singly; the spans cover the same bytes.
+    """
+    found, kinds, some = _compared(docs, length, False, runs_in_task)
+    whole = found.join(kinds.where("held > 1").select("anchor", "run"), ["anchor", "run"])
+    return whole.select("doc_id", F.col("lo").alias("start"), (F.col("hi") + length).alias("end")).unionByName(some.drop("lo"))
+
+
+def repeat_groups(docs: DataFrame, length: int = LENGTH, runs_in_task: int = RUNS_IN_TASK) -> DataFrame:
+    """Groups of repeated strings with all their occurrences: `repeat`, `doc_id`, `start`, `end`.
+
+    `repeat` is a hash of the string, so equal strings have one group. Every string is as long as all its
+    occurrences agree within the reach of one anchor; a longer passage comes as several strings that
+    overlap, and together they cover what `repeated_spans` covers. Strings of crowded anchors have `length` bytes.
+    """
+    found, kinds, some = _compared(docs, length, True, runs_in_task)
+    runs = found.join(kinds.select("anchor", "run", "held", "one"), ["anchor", "run"])
+    string = lambda lo, hi: F.struct(lo.alias("start"), (hi + length).alias("end"))
+    single = F.transform(F.sequence("lo", "hi"), lambda x: string(x, x))
+    whole = runs.where("held > 1").select("doc_id", F.inline(F.when(F.col("all") > runs_in_task, single).otherwise(F.array(string(F.col("lo"), F.col("hi"))))))
+    inner = some.select(F.struct("doc_id", "lo").alias("of"), (F.col("start") - F.col("lo")).alias("skip"), (F.col("end") - F.col("start")).alias("size"))
+    held = runs.withColumn("of", F.struct("one.doc_id", "one.lo")).join(inner, "of").withColumn("start", F.col("lo") + F.col("skip"))
+    spans = whole.unionByName(held.select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"))).distinct()
+    content = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("end") - F.col("start"))
+    return spans.join(docs.select("doc_id", "text"), "doc_id").select(F.xxhash64(content).alias("repeat"), "doc_id", "start", "end")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
