@@ -42,24 +42,35 @@ def _seeds(block: Block, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return row[inside], inside - offsets[row[inside]], grams[inside], np.diff(offsets)
 
 
-def tiles(matches: list[tuple[int, int]], size: int = MIN_MATCH) -> list[tuple[int, int, int]]:
-    """Greedy tiling of seed matches (position in document, position in item).
+def _places(row: np.ndarray, at: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Row and hash of every different seed of a row, with the list of its word positions."""
+    order = np.lexsort((at, grams, row))
+    row, at, grams = row[order], at[order], grams[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (grams[1:] != grams[:-1])
+    first = np.flatnonzero(new)
+    return row[first], grams[first], pa.ListArray.from_arrays(pa.array(np.append(first, len(row)), pa.int32()), pa.array(at, pa.int32()))
+
+
+def tiles(seeds: list[tuple[list[int], list[int]]], size: int = MIN_MATCH) -> list[tuple[int, int, int]]:
+    """Greedy tiling of shared seeds, each given by its positions in the document and in the item.
 
     Returns (document position, item position, words), longest first; ties go to the earlier place.
     """
-    runs_: list[list[int]] = []
-    last: dict[int, list[int]] = {}
-    for d, i in sorted(set(matches)):
-        run = last.get(d - i)
-        if run and run[0] + run[2] - size + 1 == d:
-            run[2] += 1
-        else:
-            last[d - i] = run = [d, i, size]
-            runs_.append(run)
-    heap = [(-n, d, i) for d, i, n in runs_]
+    doc_at = np.concatenate([np.repeat(np.array(d, np.int64), len(i)) for d, i in seeds])
+    shift = doc_at - np.concatenate([np.tile(np.array(i, np.int64), len(d)) for d, i in seeds])
+    order = np.lexsort((doc_at, shift))
+    doc_at, shift = doc_at[order], shift[order]
+    other = np.ones(len(order), bool)
+    other[1:] = (shift[1:] != shift[:-1]) | (doc_at[1:] != doc_at[:-1])
+    doc_at, shift = doc_at[other], shift[other]
+    first = np.flatnonzero(np.concatenate([[True], (shift[1:] != shift[:-1]) | (doc_at[1:] != doc_at[:-1] + 1)]))
+    words = np.diff(np.append(first, len(doc_at))) + size - 1
+    heap = list(zip((-words).tolist(), doc_at[first].tolist(), (doc_at - shift)[first].tolist(), strict=True))
     heapq.heapify(heap)
     in_doc, in_item, out = set(), set(), []
-    while heap:
+    most = len({i + k for _, places in seeds for i in places for k in range(size)})
+    while heap and len(in_item) + size <= most:
         n, d, i = heapq.heappop(heap)
         free, parts = 0, []
         for k in range(-n + 1):
@@ -91,11 +102,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
         for batch in batches:
             for block in blocks(pc.utf8_lower(batch.column("text").cast(pa.large_string()))):
                 row, at, grams, words = _seeds(block, size)
-                yield pa.RecordBatch.from_arrays([batch.column("item_id").take(pa.array(row + block.first)), pa.array(at, pa.int32()), pa.array(words[row], pa.int32()), pa.array(grams.view(np.int64))],
+                row, grams, at = _places(row, at, grams)
+                yield pa.RecordBatch.from_arrays([batch.column("item_id").take(pa.array(row + block.first)), at, pa.array(words[row], pa.int32()), pa.array(grams.view(np.int64))],
                                                  ["item_id", "item_at", "item_words", "seed"])
 
     seeds = benchmark.select("item_id", "text").mapInArrow(
-        item_seeds, f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, item_at int, item_words int, seed long")
+        item_seeds, f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, item_at array<int>, item_words int, seed long")
     used = np.zeros(1 << _SLOTS, bool)
     used[seeds.select(F.shiftrightunsigned("seed", 64 - _SLOTS).cast("int").alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
     packed = np.packbits(used)
@@ -106,7 +118,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
             for block in blocks(pc.utf8_lower(batch.column("text").cast(pa.large_string()))):
                 row, at, grams, _ = _seeds(block, size)
                 hit = np.flatnonzero(used[(grams >> np.uint64(64 - _SLOTS)).astype(np.int64)])
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row[hit] + block.first)), pa.array(at[hit], pa.int32()), pa.array(grams[hit].view(np.int64))], ["doc_id", "doc_at", "seed"])
+                row, grams, at = _places(row[hit], at[hit], grams[hit])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row + block.first)), at, pa.array(grams.view(np.int64))], ["doc_id", "doc_at", "seed"])
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shape = pa.list_(pa.struct([("doc_at", pa.int32()), ("item_at", pa.int32()), ("words", pa.int32())]))
@@ -117,6 +130,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
                                              ["doc_id", "item_id", "coverage", "tiles"])
 
     doc_type, item_type = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
-    matches = docs.where(F.col("text").isNotNull()).select("doc_id", "text").mapInArrow(hits, f"doc_id {doc_type}, doc_at int, seed long").join(seeds, "seed")
+    matches = docs.where(F.col("text").isNotNull()).select("doc_id", "text").mapInArrow(hits, f"doc_id {doc_type}, doc_at array<int>, seed long").join(seeds, "seed")
     pairs = matches.groupBy("doc_id", "item_id").agg(F.max("item_words").alias("item_words"), F.collect_list(F.struct("doc_at", "item_at")).alias("matches"))
     return pairs.mapInArrow(tile, f"doc_id {doc_type}, item_id {item_type}, coverage double, tiles array<struct<doc_at:int,item_at:int,words:int>>").where(F.col("coverage") >= min_coverage)
