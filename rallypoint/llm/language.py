@@ -132,14 +132,26 @@ class ContextTrees:
         return sums[starts[1:] - _PAD] - sums[starts[:-1]]
 
 
+def smallest_hashes(rows: DataFrame, sample: int) -> DataFrame:
+    """`doc_id` and `lang` of the `sample` rows of each language whose ids have the smallest hashes.
+
+    Only the share of hashes that holds about four times the sample is ranked, so a language's ranking
+    does not grow with its rows. Where ids repeat very often, fewer rows than `sample` may come back.
+    """
+    rows = rows.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
+    low = rows.join(F.broadcast(sizes), "lang").where(F.col("hash").cast("double") <= F.lit(2.0**66 * sample) / F.col("size") - F.lit(2.0**63))
+    ranked = low.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id")))
+    return ranked.where(F.col("n") <= sample).select("doc_id", "lang")
+
+
 def learn(docs: DataFrame, learn_from: Column, sample: int = SAMPLE) -> ContextTrees | None:
     """Context trees from `sample` documents of each language, those with the smallest id hashes.
 
     Only rows where `learn_from` holds and `lang` and `text` are not null count. None without such rows.
     """
-    ranked = docs.where(learn_from & F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
-        "doc_id", "lang", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")).alias("n"))
-    chosen = ranked.where(F.col("n") <= sample).select("doc_id").distinct()
+    rows = docs.where(learn_from & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
+    chosen = smallest_hashes(rows, sample).select("doc_id").distinct()
     texts = docs.where(learn_from & F.col("lang").isNotNull()).select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
     seen = texts.select("lang", "text").mapInArrow(_grams, "lang string, gram long, seen long").groupBy("lang", "gram").agg(F.sum("seen").alias("seen")).toPandas()
     if seen.empty:
