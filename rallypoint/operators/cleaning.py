@@ -9,26 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rallypoint.functions import lenient_int
-
-
-def assign_header(df: DataFrame, names: list[str]) -> DataFrame:
-    """Name the columns of `df` by position; the counts must match."""
-    if len(names) != len(df.columns):
-        raise ValueError(f"{len(names)} names for {len(df.columns)} columns")
-    return df.toDF(*names)
-
 
 def suffix_columns(df: DataFrame, suffix: str) -> DataFrame:
     """Append `suffix` to every column name (before a join that would repeat names)."""
     return df.toDF(*[c + suffix for c in df.columns])
 
 
-def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    """Remove the listed columns."""
-    return df.drop(*names)
-
-
 def drop_null_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Drop a row when any of `columns` (default: all) is NULL; empty text is kept."""
     cols = columns or df.columns
@@ -46,11 +32,6 @@ def drop_sentinel(df: DataFrame, columns: list[str], token: str = "U") -> DataFr
     return df.filter(cond)
 
 
-def keep_non_negative(df: DataFrame, column: str) -> DataFrame:
-    """Keep rows with `column >= 0`; NULL is dropped too."""
-    return df.filter(F.col(column) >= 0)
-
-
 def in_range(column: str | Column, lo: float = 0, hi: float = 100) -> Column:
     """`lo <= column <= hi`; NULL is neither in nor out of range."""
     c = F.col(column) if isinstance(column, str) else column
@@ -73,33 +54,6 @@ def rows_out_of_range(df: DataFrame, column: str, lo: float = 0, hi: float = 100
     return df.filter(out_of_range(column, lo, hi))
 
 
-def upper_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Upper-case all or the listed string columns (full Unicode, no trimming), in place."""
-    cols = set(columns if columns is not None else df.columns)
-    return df.select(*[F.upper(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
-def cast_int(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Lenient, truncating text-to-int cast of the listed columns, in place."""
-    cols = set(columns)
-    return df.select(*[lenient_int(c).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
-def cast_int_except(df: DataFrame, keep: list[str] = ()) -> DataFrame:
-    """Lenient int cast of every column not in `keep`; text that is not a number becomes NULL."""
-    return cast_int(df, [c for c in df.columns if c not in set(keep)])
-
-
-def select_by_type(df: DataFrame, type_name: str = "int") -> DataFrame:
-    """The columns whose Spark type has the simple name `type_name`."""
-    return df.select(*[f.name for f in df.schema.fields if f.dataType.simpleString() == type_name])
-
-
 def fill_null(df: DataFrame, value: int = 0) -> DataFrame:
     """Replace NULL in numeric columns by `value`."""
     return df.na.fill(value)
-
-
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """Keep one copy of identical rows (whole-row comparison, NULL equal to NULL)."""
-    return df.dropDuplicates()
