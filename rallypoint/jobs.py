@@ -201,8 +201,8 @@ def linked_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
         key = ("links", *_feeds_key(spark, tables_dir))
         if key not in _BUILDS:
             feeds = read_raw_stats(spark, tables_dir), read_raw_scores(spark, tables_dir), read_raw_bio(spark, tables_dir)
-            _BUILDS[key] = linkage.write_links(*feeds, f"{_build_target(spark, tables_dir)}/linkage")
-        return {name: spark.read.parquet(path) for name, path in _BUILDS[key].items()}
+            _BUILDS[key] = {"rows": linkage.write_links(*feeds, f"{_build_target(spark, tables_dir)}/linkage")}
+        return linkage.read_links(spark.read.parquet(_BUILDS[key]["rows"]))
 
 
 def _linked(spark: SparkSession, tables_dir: str) -> DataFrame:

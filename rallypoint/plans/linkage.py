@@ -5,15 +5,16 @@ season, event, players and round; case and spaces at the ends don't matter. A re
 own partners, so nothing is multiplied as it would be in a join on event and players alone. Where a key
 fits several rows, the match is ambiguous and left for inspection.
 
-Keys are counted on each side before they meet, so a key that many rows share is one row in the join. A row
-that is not ambiguous has at most one partner in each feed, which keeps the wide join below one to one.
+Two feeds are put together by one shuffle on their common key: equal rows, partners and rows without any then
+lie side by side. So every wide row is sent once for each key that it is compared by, and the links, the wide
+matches and the rows left over are parts of one written table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallypoint import schemas, storage
@@ -55,64 +56,77 @@ def _facts_key(season: str, event: str, code: Column) -> Column:
 
 
 def keyed(stats: DataFrame, scores: DataFrame, bio: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The distinct rows of each feed with the keys that link them (`stats_key`, `bio_key`)."""
-    return (stats.dropDuplicates().withColumn("stats_key", norm("match_id")),
-            scores.dropDuplicates().withColumns({
-                "stats_key": norm("match_id"), "bio_key": _facts_key("tourney_year_id", "tourney_name", round_code(norm("tourney_round_name")))}),
-            bio.dropDuplicates().withColumn("bio_key", _facts_key("tourney_id", "tourney_name", norm("round"))))
+    """The rows of each feed as one struct (`stats`, `scores`, `bio`) with the keys that link them (`stats_key`, `bio_key`)."""
+    of_scores = _facts_key("tourney_year_id", "tourney_name", round_code(norm("tourney_round_name")))
+    return (stats.select(norm("match_id").alias("stats_key"), F.struct(*schemas.STATS_COLUMNS).alias("stats")),
+            scores.select(norm("match_id").alias("stats_key"), of_scores.alias("bio_key"), F.struct(*schemas.SCORES_COLUMNS).alias("scores")),
+            bio.select(_facts_key("tourney_id", "tourney_name", norm("round")).alias("bio_key"), F.struct(*schemas.BIO_COLUMNS).alias("bio")))
 
 
-def _with_partners(scores: DataFrame, feed: DataFrame, name: str) -> DataFrame:
-    """`scores` with `<name>_partners`, and `<name>_shared` where another results row has the same partners."""
-    key = f"{name}_key"
-    held = feed.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(f"{name}_partners"))
-    asked = scores.where(F.col(key).isNotNull()).groupBy(key).agg((F.count("*") > 1).alias(f"{name}_shared"))
-    return scores.join(held.join(asked, key), key, "left").withColumns({
-        f"{name}_partners": F.coalesce(f"{name}_partners", F.lit(0)), f"{name}_shared": F.coalesce(f"{name}_shared", F.lit(False))})
-
+def _with_partners(rows: DataFrame, feed: DataFrame, name: str) -> DataFrame:
+    """Distinct results rows and distinct rows of `feed` that no results row asks for, put together by `<name>_key`.
 
-def link_matches(stats: DataFrame, scores: DataFrame, bio: DataFrame) -> DataFrame:
-    """Distinct results rows with their keys, `stats_partners`, `bio_partners` and `status`, from `keyed` feeds.
-
-    `status` is 'ambiguous' when a key fits several rows on either side, 'linked' with one partner in both
-    feeds, else 'incomplete'.
+    Results rows get `<name>_partners`, `<name>_shared` where another one has the same partners, and the
+    partner itself where there is one only. Rows without a key are spread by their content.
     """
-    rows = _with_partners(_with_partners(scores, stats, "stats"), bio, "bio")
+    key = f"{name}_key"
+    both = rows.unionByName(feed, allowMissingColumns=True)
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*[c for c in ("scores", "stats", "bio") if c in both.columns]))
+    # Rows are dealt out before equal ones are dropped: no task holds more than its share of the wide rows.
+    both = both.withColumn("spread", spread).repartition(key, "spread").dropDuplicates()
+    same = Window.partitionBy(key, "spread")
+    known = F.col(key).isNotNull()
+    held = F.when(known, F.count(name).over(same)).otherwise(0)
+    asked = F.when(known, F.count("scores").over(same)).otherwise(0)
+    both = both.withColumns({"held": held, "asked": asked, "partner": F.first(name, ignorenulls=True).over(same)})
+    is_result = F.col("scores").isNotNull()
+    return both.where(is_result | F.col(name).isNull() | (F.col("asked") == 0)).withColumns({
+        f"{name}_partners": F.when(is_result, F.col("held")), f"{name}_shared": (F.col("held") > 0) & (F.col("asked") > 1),
+        name: F.when(~is_result, F.col(name)).when((F.col("held") == 1) & (F.col("asked") == 1), F.col("partner"))}).drop("held", "asked", "partner", "spread", key)
+
+
+def linked_rows(stats: DataFrame, scores: DataFrame, bio: DataFrame) -> DataFrame:
+    """Everything that linking `keyed` feeds gives: stats columns, results columns (`_2`), facts columns (`_3`), `stats_partners`, `bio_partners`, `status`.
+
+    A results row's `status` is 'ambiguous' when a key fits several rows on either side, 'linked' with one partner in both
+    feeds, else 'incomplete'. A row of another feed without any results row is 'only stats' or 'only bio'.
+    """
+    rows = _with_partners(_with_partners(scores, bio, "bio"), stats, "stats")
     several = (F.col("stats_partners") > 1) | (F.col("bio_partners") > 1) | F.col("stats_shared") | F.col("bio_shared")
-    status = F.when(several, "ambiguous").when((F.col("stats_partners") == 1) & (F.col("bio_partners") == 1), "linked").otherwise("incomplete")
-    return rows.withColumn("status", status).drop("stats_shared", "bio_shared")
+    status = (F.when(F.col("scores").isNull(), F.when(F.col("stats").isNotNull(), "only stats").otherwise("only bio")).when(several, "ambiguous")
+              .when((F.col("stats_partners") == 1) & (F.col("bio_partners") == 1), "linked").otherwise("incomplete"))
+    return rows.select(*[F.col(f"stats.{c}") for c in schemas.STATS_COLUMNS], *[F.col(f"scores.{c}").alias(f"{c}_2") for c in schemas.SCORES_COLUMNS],
+                       *[F.col(f"bio.{c}").alias(f"{c}_3") for c in schemas.BIO_COLUMNS], "stats_partners", "bio_partners", status.alias("status"))
 
 
-def wide_matches(links: DataFrame, stats: DataFrame, bio: DataFrame) -> DataFrame:
-    """One row per match that is not ambiguous: stats columns, results columns (`_2`), facts columns (`_3`) and `status`.
+def _links(rows: DataFrame) -> DataFrame:
+    """The distinct results rows with their partners and status."""
+    return rows.where("status in ('ambiguous', 'linked', 'incomplete')").select(
+        *[F.col(f"{c}_2").alias(c) for c in schemas.SCORES_COLUMNS], "stats_partners", "bio_partners", "status")
 
-    The columns of a missing partner are NULL.
-    """
-    rows = links.where("status <> 'ambiguous'").select("stats_key", "bio_key", "status", *[F.col(c).alias(f"{c}_2") for c in schemas.SCORES_COLUMNS])
-    facts = bio.select("bio_key", *[F.col(c).alias(f"{c}_3") for c in schemas.BIO_COLUMNS])
-    return rows.join(stats, "stats_key", "left").join(facts, "bio_key", "left").select(
-        *schemas.STATS_COLUMNS, *[f"{c}_2" for c in schemas.SCORES_COLUMNS], *[f"{c}_3" for c in schemas.BIO_COLUMNS], "status")
+
+def link_matches(stats: DataFrame, scores: DataFrame, bio: DataFrame) -> DataFrame:
+    """Distinct results rows with `stats_partners`, `bio_partners` and `status`, from `keyed` feeds (see `linked_rows`)."""
+    return _links(linked_rows(stats, scores, bio))
 
 
-def unlinked_rows(feed: DataFrame, links: DataFrame, name: str) -> DataFrame:
-    """Rows of a keyed feed (`name` is 'stats' or 'bio') without any results row."""
-    return feed.join(links.select(f"{name}_key").distinct(), f"{name}_key", "left_anti").drop(f"{name}_key")
+def write_links(stats: DataFrame, scores: DataFrame, bio: DataFrame, target: str) -> str:
+    """Link three raw feeds, write all rows under `target` in one folder per status and return the path."""
+    return storage.publish(linked_rows(*keyed(stats, scores, bio)), target, partition_by=["status"])
 
 
-def write_links(stats: DataFrame, scores: DataFrame, bio: DataFrame, target: str) -> dict[str, str]:
-    """Link three raw feeds and write the results under `target`; returns the paths by name.
+def read_links(rows: DataFrame) -> dict[str, DataFrame]:
+    """The tables within written `linked_rows`.
 
-    `links` has every distinct results row with its status, `wide` the matches that are not ambiguous in
-    one folder per status, `unlinked_stats` and `unlinked_bio` the rows of the other feeds without a match.
+    `links` has every distinct results row with its status, `wide` one row per match that is not ambiguous with
+    the columns of all feeds (NULL without a partner), `unlinked_stats` and `unlinked_bio` the rows of the other feeds without a match.
     """
-    spark, paths = stats.sparkSession, {}
-    stats, scores, bio = keyed(stats, scores, bio)
-    paths["links"] = storage.publish(link_matches(stats, scores, bio), f"{target}/links")
-    links = spark.read.parquet(paths["links"])
-    paths["wide"] = storage.publish(wide_matches(links, stats, bio), f"{target}/wide", partition_by=["status"])
-    paths["unlinked_stats"] = storage.publish(unlinked_rows(stats, links, "stats"), f"{target}/unlinked_stats")
-    paths["unlinked_bio"] = storage.publish(unlinked_rows(bio, links, "bio"), f"{target}/unlinked_bio")
-    return paths
+    return {
+        "links": _links(rows),
+        "wide": rows.where("status in ('linked', 'incomplete')").drop("stats_partners", "bio_partners"),
+        "unlinked_stats": rows.where("status = 'only stats'").select(*schemas.STATS_COLUMNS),
+        "unlinked_bio": rows.where("status = 'only bio'").select(*[F.col(f"{c}_3").alias(c) for c in schemas.BIO_COLUMNS]),
+    }
 
 
 def _figures(linked: DataFrame) -> DataFrame:

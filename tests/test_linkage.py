@@ -138,3 +138,16 @@ def test_rounds_and_spaces(spark):
     stats, scores, bio = linkage.keyed(stats, scores, bio)
     found = {(r.match_id, r.stats_partners, r.bio_partners, r.status) for r in linkage.link_matches(stats, scores, bio).collect()}
     assert found == {("2001-1-a", 1, 1, "linked"), ("2001-1-b", 1, 1, "linked"), (None, 0, 0, "incomplete")}
+
+
+def _no_rows(spark):
+    return [spark.createDataFrame([], schema) for schema in (schemas.STATS_SCHEMA, schemas.SCORES_SCHEMA, schemas.BIO_SCHEMA)]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_linking_shuffles_once_per_key(spark):
+    """Wide rows are sent once to meet the player facts and once to meet the stats rows."""
+    assert _plan(linkage.linked_rows(*linkage.keyed(*_no_rows(spark)))).count("Exchange hashpartitioning") == 2
