@@ -225,7 +225,7 @@ def player_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per player, written as table `players`; ids that several players claim go to table `claimed-ids`."""
     linked = _linked(spark, tables_dir)
     _written(linkage.claimed_ids(linked), "claimed-ids")
-    return _written(linkage.player_directory(read_raw_scores(spark, tables_dir), linked), "players")
+    return _written(linkage.player_directory(linked_tables(spark, tables_dir)["links"], linked), "players")
 
 
 def repair_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -166,11 +166,11 @@ def _facts_of_players(linked: DataFrame) -> DataFrame:
 def player_directory(scores: DataFrame, linked: DataFrame) -> DataFrame:
     """One row per player code of the results feed, with the facts that most of the player's rows state.
 
-    Names come from all distinct results rows, ids, hand, height and country from linked matches. Equally
+    Names come from `scores`, the distinct results rows, ids, hand, height and country from linked matches. Equally
     frequent values are decided by the smallest text; `bio_ids` above 1 shows a conflict.
     """
     season = lenient_int(year_prefix("tourney_year_id"))
-    named = _players(scores.dropDuplicates(), "", name=lambda side: norm(f"{side}_name"), season=lambda side: season)
+    named = _players(scores, "", name=lambda side: norm(f"{side}_name"), season=lambda side: season)
     players = named.groupBy("player_code").agg(F.count_if("first").alias("matches"), F.min("season").alias("first_season"), F.max("season").alias("last_season"))
 
     facts = _facts_of_players(linked)

@@ -151,3 +151,15 @@ def _plan(df):
 def test_linking_shuffles_once_per_key(spark):
     """Wide rows are sent once to meet the player facts and once to meet the stats rows."""
     assert _plan(linkage.linked_rows(*linkage.keyed(*_no_rows(spark)))).count("Exchange hashpartitioning") == 2
+
+
+def test_directory_reads_only_its_columns(spark, feeds):
+    """The results rows behind the directory are distinct already, so columns that it does not state stay unread."""
+    tables = jobs.linked_tables(spark, feeds[0])
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    try:
+        plan = _plan(linkage.player_directory(tables["links"], tables["wide"]))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert "winner_player_id" in plan
+    assert "prize_money" not in plan
