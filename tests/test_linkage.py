@@ -163,3 +163,9 @@ def test_directory_reads_only_its_columns(spark, feeds):
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     assert "winner_player_id" in plan
     assert "prize_money" not in plan
+
+
+def test_linked_tables_are_written_once(spark, feeds):
+    """Conflicts, links and rows without a match are read from one table."""
+    files = [f for table in jobs.linked_tables(spark, feeds[0]).values() for f in table.inputFiles()]
+    assert len({f.split("/status=")[0] for f in files}) == 1
