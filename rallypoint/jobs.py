@@ -35,6 +35,11 @@ def _feeds_key(spark: SparkSession, tables_dir: str) -> tuple:
             *(storage.version(spark, f"{folder}/{name}.parquet") for name in ("match_stats", "match_scores", "match_bio")))
 
 
+def _parts(key: tuple) -> int | None:
+    """Partitions for the feeds whose state is `key`."""
+    return storage.shuffle_parts(SparkSession.active(), sum(size for _, size in key[-3:]))
+
+
 def _build_target(spark: SparkSession, *sources: str) -> str:
     tag = hashlib.sha1("|".join(s.rstrip("/") for s in sources).encode()).hexdigest()[:16]
     return f"{storage.table_root(spark)}/rallypoint/build-{tag}"
@@ -201,7 +206,7 @@ def linked_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
         key = ("links", *_feeds_key(spark, tables_dir))
         if key not in _BUILDS:
             feeds = read_raw_stats(spark, tables_dir), read_raw_scores(spark, tables_dir), read_raw_bio(spark, tables_dir)
-            _BUILDS[key] = {"rows": linkage.write_links(*feeds, f"{_build_target(spark, tables_dir)}/linkage")}
+            _BUILDS[key] = {"rows": linkage.write_links(*feeds, f"{_build_target(spark, tables_dir)}/linkage", _parts(key))}
         return linkage.read_links(spark.read.parquet(_BUILDS[key]["rows"]))
 
 

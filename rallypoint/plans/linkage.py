@@ -7,7 +7,8 @@ fits several rows, the match is ambiguous and left for inspection.
 
 Two feeds are put together by one shuffle on their common key: equal rows, partners and rows without any then
 lie side by side. So every wide row is sent once for each key that it is compared by, and the links, the wide
-matches and the rows left over are parts of one written table.
+matches and the rows left over are parts of one written table. Until they are written, rows travel as short text
+(see `packed`): with a field for every column they would take several times the memory and be spilled while they are sorted.
 """
 
 from __future__ import annotations
@@ -55,15 +56,20 @@ def _facts_key(season: str, event: str, code: Column) -> Column:
     return F.when(F.concat(*parts).isNotNull(), F.struct(*[p.alias(n) for p, n in zip(parts, ["season", "event", "winner", "loser", "round"], strict=True)]))
 
 
+def packed(columns: list[str]) -> Column:
+    """The text columns of a row as one JSON array; equal rows, and only these, give equal text."""
+    return F.to_json(F.array(*columns))
+
+
 def keyed(stats: DataFrame, scores: DataFrame, bio: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The rows of each feed as one struct (`stats`, `scores`, `bio`) with the keys that link them (`stats_key`, `bio_key`)."""
+    """The rows of each feed `packed` (`stats`, `scores`, `bio`) with the keys that link them (`stats_key`, `bio_key`)."""
     of_scores = _facts_key("tourney_year_id", "tourney_name", round_code(norm("tourney_round_name")))
-    return (stats.select(norm("match_id").alias("stats_key"), F.struct(*schemas.STATS_COLUMNS).alias("stats")),
-            scores.select(norm("match_id").alias("stats_key"), of_scores.alias("bio_key"), F.struct(*schemas.SCORES_COLUMNS).alias("scores")),
-            bio.select(_facts_key("tourney_id", "tourney_name", norm("round")).alias("bio_key"), F.struct(*schemas.BIO_COLUMNS).alias("bio")))
+    return (stats.select(norm("match_id").alias("stats_key"), packed(schemas.STATS_COLUMNS).alias("stats")),
+            scores.select(norm("match_id").alias("stats_key"), of_scores.alias("bio_key"), packed(schemas.SCORES_COLUMNS).alias("scores")),
+            bio.select(_facts_key("tourney_id", "tourney_name", norm("round")).alias("bio_key"), packed(schemas.BIO_COLUMNS).alias("bio")))
 
 
-def _with_partners(rows: DataFrame, feed: DataFrame, name: str) -> DataFrame:
+def _with_partners(rows: DataFrame, feed: DataFrame, name: str, parts: int | None) -> DataFrame:
     """Distinct results rows and distinct rows of `feed` that no results row asks for, put together by `<name>_key`.
 
     Results rows get `<name>_partners`, `<name>_shared` where another one has the same partners, and the
@@ -73,7 +79,8 @@ def _with_partners(rows: DataFrame, feed: DataFrame, name: str) -> DataFrame:
     both = rows.unionByName(feed, allowMissingColumns=True)
     spread = F.when(F.col(key).isNull(), F.xxhash64(*[c for c in ("scores", "stats", "bio") if c in both.columns]))
     # Rows are dealt out before equal ones are dropped: no task holds more than its share of the wide rows.
-    both = both.withColumn("spread", spread).repartition(key, "spread").dropDuplicates()
+    both = both.withColumn("spread", spread)
+    both = (both.repartition(parts, key, "spread") if parts else both.repartition(key, "spread")).dropDuplicates()
     same = Window.partitionBy(key, "spread")
     known = F.col(key).isNotNull()
     held = F.when(known, F.count(name).over(same)).otherwise(0)
@@ -85,18 +92,23 @@ def _with_partners(rows: DataFrame, feed: DataFrame, name: str) -> DataFrame:
         name: F.when(~is_result, F.col(name)).when((F.col("held") == 1) & (F.col("asked") == 1), F.col("partner"))}).drop("held", "asked", "partner", "spread", key)
 
 
-def linked_rows(stats: DataFrame, scores: DataFrame, bio: DataFrame) -> DataFrame:
+def linked_rows(stats: DataFrame, scores: DataFrame, bio: DataFrame, parts: int | None = None) -> DataFrame:
     """Everything that linking `keyed` feeds gives: stats columns, results columns (`_2`), facts columns (`_3`), `stats_partners`, `bio_partners`, `status`.
 
     A results row's `status` is 'ambiguous' when a key fits several rows on either side, 'linked' with one partner in both
     feeds, else 'incomplete'. A row of another feed without any results row is 'only stats' or 'only bio'.
+    Large feeds are dealt into `parts` partitions (see `storage.shuffle_parts`).
     """
-    rows = _with_partners(_with_partners(scores, bio, "bio"), stats, "stats")
+    rows = _with_partners(_with_partners(scores, bio, "bio", parts), stats, "stats", parts)
     several = (F.col("stats_partners") > 1) | (F.col("bio_partners") > 1) | F.col("stats_shared") | F.col("bio_shared")
     status = (F.when(F.col("scores").isNull(), F.when(F.col("stats").isNotNull(), "only stats").otherwise("only bio")).when(several, "ambiguous")
               .when((F.col("stats_partners") == 1) & (F.col("bio_partners") == 1), "linked").otherwise("incomplete"))
-    return rows.select(*[F.col(f"stats.{c}") for c in schemas.STATS_COLUMNS], *[F.col(f"scores.{c}").alias(f"{c}_2") for c in schemas.SCORES_COLUMNS],
-                       *[F.col(f"bio.{c}").alias(f"{c}_3") for c in schemas.BIO_COLUMNS], "stats_partners", "bio_partners", status.alias("status"))
+    # Folders per status need this order; after unpacking, the sort would hold rows many times as long.
+    rows = rows.withColumn("status", status).sortWithinPartitions("status")
+    rows = rows.withColumns({name: F.from_json(name, "array<string>") for name in ("stats", "scores", "bio")})
+    fields = [F.col(name)[i].alias(f"{c}{suffix}") for name, columns, suffix in
+              (("stats", schemas.STATS_COLUMNS, ""), ("scores", schemas.SCORES_COLUMNS, "_2"), ("bio", schemas.BIO_COLUMNS, "_3")) for i, c in enumerate(columns)]
+    return rows.select(*fields, "stats_partners", "bio_partners", "status")
 
 
 def _links(rows: DataFrame) -> DataFrame:
@@ -110,9 +122,9 @@ def link_matches(stats: DataFrame, scores: DataFrame, bio: DataFrame) -> DataFra
     return _links(linked_rows(stats, scores, bio))
 
 
-def write_links(stats: DataFrame, scores: DataFrame, bio: DataFrame, target: str) -> str:
+def write_links(stats: DataFrame, scores: DataFrame, bio: DataFrame, target: str, parts: int | None = None) -> str:
     """Link three raw feeds, write all rows under `target` in one folder per status and return the path."""
-    return storage.publish(linked_rows(*keyed(stats, scores, bio)), target, partition_by=["status"])
+    return storage.publish(linked_rows(*keyed(stats, scores, bio), parts), target, partition_by=["status"])
 
 
 def read_links(rows: DataFrame) -> dict[str, DataFrame]:

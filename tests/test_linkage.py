@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from rallypoint import jobs, schemas
+from rallypoint import jobs, schemas, storage
 from rallypoint.plans import linkage
 from rallypoint.sources.feeds import read_raw_bio, read_raw_scores, read_raw_stats
 
@@ -169,3 +169,22 @@ def test_linked_tables_are_written_once(spark, feeds):
     """Conflicts, links and rows without a match are read from one table."""
     files = [f for table in jobs.linked_tables(spark, feeds[0]).values() for f in table.inputFiles()]
     assert len({f.split("/status=")[0] for f in files}) == 1
+
+
+def test_rows_travel_as_short_text(spark):
+    """No wide row is dealt out or sorted with a field for every column, and no value is changed on the way."""
+    kinds = {kind for feed in linkage.keyed(*_no_rows(spark)) for c, kind in feed.dtypes if not c.endswith("_key")}
+    assert kinds == {"string"}
+    # Values made up for this test.
+    values = [None, "", " ", "null", 'a "b", \\c\\', "[1,\n2]\r\t", "Øst ", "\x00\x1f~"]
+    rows = spark.createDataFrame([tuple((values * 8)[: len(schemas.STATS_COLUMNS)])], schemas.STATS_SCHEMA)
+    found = linkage.linked_rows(*linkage.keyed(rows, *_no_rows(spark)[1:])).select(*schemas.STATS_COLUMNS).collect()
+    assert found == rows.collect()
+
+
+def test_large_feeds_are_dealt_into_more_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert storage.shuffle_parts(spark, cores * storage.PART_BYTES) is None
+    assert storage.shuffle_parts(spark, 100 * cores * storage.PART_BYTES) == 100 * cores
+    rows = linkage.linked_rows(*linkage.keyed(*_no_rows(spark)), 77)
+    assert len(re.findall(r"Exchange hashpartitioning\(.*, 77\)", _plan(rows))) == 2
