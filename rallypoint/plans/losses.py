@@ -36,8 +36,8 @@ def trace_match_losses(stats: DataFrame, scores: DataFrame, bio: DataFrame) -> D
     in_stats = _reached(build.typed_stats(stats), with_percent, [k for k, _ in build.STATS_SCORES_KEYS], figures, "in_stats")
     in_bio = _reached(build.typed_bio(bio), build.clean_bio(bio), [k.removesuffix("_3") for _, k in build.ALL_SOURCES_KEYS], facts, "in_bio")
 
-    kept = F.forall(F.array(*[F.col(f"raw.{c}").isNotNull() for c in schemas.SCORES_KEPT]), lambda x: x)
-    raw = scores.select("*", F.struct(*schemas.SCORES_COLUMNS).alias("raw"))
+    # Only what the result states goes along through the joins.
+    raw = scores.select("*", F.struct(*FATE_COLUMNS[:-1], _complete(schemas.SCORES_KEPT).alias("kept")).alias("raw"))
     typed = build.typed_scores(raw.select(*schemas.SCORES_KEPT, "raw"), "raw")
     keys = lambda columns, name: [F.col(c) == F.col(f"{name}_{i}") for i, c in enumerate(columns)]
     first = [k.removesuffix("_2") for _, k in build.STATS_SCORES_KEYS]
@@ -45,6 +45,6 @@ def trace_match_losses(stats: DataFrame, scores: DataFrame, bio: DataFrame) -> D
     second = [first[0], *[k.removesuffix("_2") for k, _ in build.ALL_SOURCES_KEYS[1:]]]
     rows = typed.join(in_stats, keys(first, "in_stats"), "left").join(in_bio, keys(second, "in_bio"), "left")
     usable = (F.col("in_stats") == _USABLE) & (F.col("in_bio") == _USABLE) & _complete([c.removesuffix("_2") for c in schemas.MATCHES_SCORES_COLUMNS])
-    fate = (F.when(~kept, "scores dropped").when(F.col("in_stats").isNull(), "no stats").when(F.col("in_stats") == _DROPPED, "stats dropped")
+    fate = (F.when(~F.col("raw.kept"), "scores dropped").when(F.col("in_stats").isNull(), "no stats").when(F.col("in_stats") == _DROPPED, "stats dropped")
             .when(F.col("in_bio").isNull(), "no bio").when(F.col("in_bio") == _DROPPED, "bio dropped").when(usable, "kept").otherwise("unusable figures"))
     return rows.select(*[F.col(f"raw.{c}").alias(c) for c in FATE_COLUMNS[:-1]], fate.alias("fate"))

@@ -133,3 +133,9 @@ def test_every_result_has_one_fate(spark, scale):
                 else "no bio" if b not in every_bio else "bio dropped" if b not in in_bio else "kept" if tuple(t) in usable else "unusable figures")
         want[r.match_id, r.tourney_year_id, r.tourney_round_name, r.winner_name, r.loser_name, fate] += 1
     assert found == want
+
+
+def test_tracing_losses_carries_only_what_it_states(spark):
+    """Past the joins come six columns to decide on and one with all that the result states, not every results column."""
+    plan = jobs.trace_match_losses(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan()
+    assert plan.references().size() < 12
