@@ -136,6 +136,6 @@ def test_every_result_has_one_fate(spark, scale):
 
 
 def test_tracing_losses_carries_only_what_it_states(spark):
-    """Past the joins come six columns to decide on and one with all that the result states, not every results column."""
+    """Past the joins come eight columns to decide on and one with all that the result states, not every results column."""
     plan = jobs.trace_match_losses(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan()
     assert plan.references().size() < 12
