@@ -128,20 +128,25 @@ def _equi(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]]) -> Col
     return cond
 
 
-def merge_stats_scores(stats: DataFrame, scores: DataFrame) -> DataFrame:
+def _merge(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]], parts: int | None) -> DataFrame:
+    """Inner join on `keys`; large sides are dealt into `parts` partitions (see `storage.shuffle_parts`)."""
+    if parts:
+        left, right = left.repartition(parts, *[k for k, _ in keys]), right.repartition(parts, *[k for _, k in keys])
+    return left.join(right, _equi(left, right, keys), "inner")
+
+
+def merge_stats_scores(stats: DataFrame, scores: DataFrame, parts: int | None = None) -> DataFrame:
     """Inner join of clean stats and clean results (suffixed `_2`) on year, slug and player codes.
 
     Every matching pair gives a row, so repeated keys multiply. Output: the 59 stats
     columns then the 22 suffixed results columns.
     """
-    right = suffix_columns(scores, "_2")
-    return stats.join(right, _equi(stats, right, STATS_SCORES_KEYS), "inner")
+    return _merge(stats, suffix_columns(scores, "_2"), STATS_SCORES_KEYS, parts)
 
 
-def merge_all_sources(merged: DataFrame, bio: DataFrame) -> DataFrame:
+def merge_all_sources(merged: DataFrame, bio: DataFrame, parts: int | None = None) -> DataFrame:
     """Inner join of the first merge and clean player facts (suffixed `_3`) on year, event and names."""
-    right = suffix_columns(bio, "_3")
-    return merged.join(right, _equi(merged, right, ALL_SOURCES_KEYS), "inner")
+    return _merge(merged, suffix_columns(bio, "_3"), ALL_SOURCES_KEYS, parts)
 
 
 def percentages() -> list[Column]:
@@ -166,9 +171,12 @@ def range_rejected(with_pct: DataFrame) -> DataFrame:
     return with_pct.filter(out_of_range(schemas.RANGE_FILTERED_PERCENT))
 
 
-def finalize_matches(merged: DataFrame) -> DataFrame:
+def finalize_matches(merged: DataFrame, parts: int | None = None) -> DataFrame:
     """The `matches` table: percentages, range filter, complete rows, one copy of identical rows."""
     complete = drop_null_rows(range_kept(with_percentages(merged)))
+    if parts:
+        # Dealt out before equal rows are dropped: no task holds more than its share of them.
+        complete = complete.repartition(parts, "match_id", "tourney_slug", "winner_name_2", "loser_name_2")
     return complete.dropDuplicates()
 
 
@@ -336,8 +344,9 @@ def build_matches(stages: Stages, target: str) -> dict[str, str]:
 
     stats, scores = written("clean_stats", stages.clean_stats), written("clean_scores", stages.clean_scores)
     bio = written("clean_bio", stages.clean_bio)
-    merged = written("merge_stats_scores", merge_stats_scores(stats, scores))
-    written("matches", finalize_matches(written("merge_all_sources", merge_all_sources(merged, bio))))
+    parts = storage.shuffle_parts(spark, sum(storage.version(spark, path)[1] for path in paths.values()))
+    merged = written("merge_stats_scores", merge_stats_scores(stats, scores, parts))
+    written("matches", finalize_matches(written("merge_all_sources", merge_all_sources(merged, bio, parts)), parts))
     return paths
 
 

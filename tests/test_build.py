@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from rallypoint import jobs, schemas
+from rallypoint import jobs, schemas, storage
 from rallypoint.plans import build, build_sql, export
 
 from comparing import assert_same, data_dir
@@ -139,3 +140,26 @@ def test_tracing_losses_carries_only_what_it_states(spark):
     """Past the joins come eight columns to decide on and one with all that the result states, not every results column."""
     plan = jobs.trace_match_losses(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan()
     assert plan.references().size() < 12
+
+
+def test_large_feeds_are_merged_in_partitions_of_bounded_size(spark, tmp_path, monkeypatch):
+    ids = spark.range(400).unionByName(spark.range(40))
+
+    def feed(columns, **texts):
+        return ids.select(*[F.concat(F.lit(texts.get(c, "1")), F.col("id").cast("string") if texts.get(c, "").endswith(" ") else F.lit("")).alias(c) for c in columns])
+
+    names = {"tourney_name": "open", "winner_name": "ann ", "loser_name": "bea "}
+    raw = build.stages_from_raw(
+        feed(schemas.STATS_COLUMNS, match_id="2001-1", tourney_slug="open", winner_slug="a ", loser_slug="b "),
+        feed(schemas.SCORES_COLUMNS, tourney_year_id="2001-1", tourney_slug="open", winner_player_id="a ", loser_player_id="b ", **names),
+        feed(schemas.BIO_COLUMNS, tourney_id="2001-1", winner_hand="R", loser_hand="R", **names))
+    monkeypatch.setattr(storage, "PART_BYTES", 1024)
+    paths = build.build_matches(raw, str(tmp_path))
+    tables = {name: spark.read.parquet(paths[name]) for name in ("merge_stats_scores", "merge_all_sources", "matches")}
+    assert {name: df.count() for name, df in tables.items()} == {"merge_stats_scores": 360 + 40 * 4, "merge_all_sources": 360 + 40 * 8, "matches": 400}
+    assert all(len(df.inputFiles()) > 8 for df in tables.values())
+
+
+def test_partitions_follow_the_size_of_the_feeds(spark):
+    parts = [storage.shuffle_parts(spark, n * storage.PART_BYTES) for n in (1, 100, 200, 700, 4000)]
+    assert parts == [None, 100, 200, 200, 1000]
