@@ -129,7 +129,7 @@ def _equi(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]]) -> Col
 
 
 def _merge(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]], parts: int | None) -> DataFrame:
-    """Inner join on `keys`; large sides are dealt into `parts` partitions (see `storage.shuffle_parts`)."""
+    """Inner join on `keys`; large sides are dealt into `parts` partitions (see `storage.merge_parts`)."""
     if parts:
         left, right = left.repartition(parts, *[k for k, _ in keys]), right.repartition(parts, *[k for _, k in keys])
     return left.join(right, _equi(left, right, keys), "inner")
@@ -344,7 +344,7 @@ def build_matches(stages: Stages, target: str) -> dict[str, str]:
 
     stats, scores = written("clean_stats", stages.clean_stats), written("clean_scores", stages.clean_scores)
     bio = written("clean_bio", stages.clean_bio)
-    parts = storage.shuffle_parts(spark, sum(storage.version(spark, path)[1] for path in paths.values()))
+    parts = storage.merge_parts(spark, sum(storage.version(spark, path)[1] for path in paths.values()))
     merged = written("merge_stats_scores", merge_stats_scores(stats, scores, parts))
     written("matches", finalize_matches(written("merge_all_sources", merge_all_sources(merged, bio, parts)), parts))
     return paths

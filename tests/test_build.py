@@ -161,5 +161,5 @@ def test_large_feeds_are_merged_in_partitions_of_bounded_size(spark, tmp_path, m
 
 
 def test_partitions_follow_the_size_of_the_feeds(spark):
-    parts = [storage.shuffle_parts(spark, n * storage.PART_BYTES) for n in (1, 100, 200, 700, 4000)]
+    parts = [storage.merge_parts(spark, n * storage.PART_BYTES) for n in (1, 100, 200, 700, 4000)]
     assert parts == [None, 100, 200, 200, 1000]
