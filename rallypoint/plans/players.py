@@ -21,8 +21,10 @@ from rallypoint.plans.form import calendar_date
 METRICS = [*schemas.GROUP_METRICS_WITH_HEIGHT, "win_percentage"]
 DRAWS = 4_000
 NEIGHBOURS = 5
-# The most by which a neighbour's distance may exceed the exact one, and the most cells that seniors are dealt to.
-SLACK, CELLS, CELL_SIZE = 1.1, 1_024, 200
+# Seniors are compared in cells of about this size, each with every one of the parts that juniors are dealt to.
+CELL_SIZE, PARTS = 50_000, 16
+# Squared distances from a matrix product are right to this factor of the squared lengths.
+SLACK = 1 + 1e-12
 
 
 def appearances(matches: DataFrame) -> DataFrame:
@@ -135,77 +137,48 @@ def _profiles(matches: DataFrame) -> DataFrame:
     return means.select("cohort", "player_name", F.array(*scaled).alias("profile"))
 
 
-def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.sqrt(((a[:, None, :] - b[None]) ** 2).sum(axis=2))
-
-
-def _cells_of(profiles: DataFrame, choose, added: str) -> DataFrame:
-    """`profiles` repeated for every cell that `choose` (batch, profiles as rows) gives: a row number, a cell and its distance."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1_000):
-                part = batch.slice(at, 1_000)
-                rows, cells, distances = choose(part, part.column("profile").flatten().to_numpy().reshape(part.num_rows, -1))
-                yield pa.RecordBatch.from_arrays([*part.take(pa.array(rows)).columns, pa.array(cells.astype(np.int32)), pa.array(distances)], [*part.schema.names, "cell", added])
-
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in profiles.schema.fields)
-    return profiles.mapInArrow(run, f"{schema}, cell int, {added} double")
+def _closest(juniors: pa.Table, seniors: pa.Table, k: int) -> pa.Table:
+    """The `k` seniors of other names that are closest to each junior: `junior_name, senior_name, distance`."""
+    if not juniors.num_rows or not seniors.num_rows:
+        return pa.table({"junior_name": pa.array([], pa.string()), "senior_name": pa.array([], pa.string()), "distance": pa.array([], pa.float64())})
+    seniors = seniors.sort_by("player_name")
+    x, y = (t.column("profile").combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1) for t in (juniors, seniors))
+    own, names, squares = juniors.column("player_name").to_pylist(), seniors.column("player_name").to_numpy(), (y**2).sum(axis=1)
+    rows, found, distances = [], [], []
+    step, some = max(1, 1_000_000 // len(y)), max(1, len(y) // 2_000)
+    right = np.column_stack([-2 * y, squares]).T
+    for at in range(0, len(x), step):
+        part = x[at : at + step]
+        # Squared distances, less the squared length of the junior's own profile.
+        apart = np.column_stack([part, np.ones(len(part))]) @ right
+        # Some of the seniors give a bound. One more than `k` are within it, as one of them may share the junior's name.
+        limit = np.partition(apart[:, ::some], k, axis=1)[:, k] if len(y) > k * some else np.full(len(part), np.inf)
+        limit += 2 * (SLACK - 1) * ((part**2).sum(axis=1) + squares.max())
+        for i, near in enumerate(apart <= limit[:, None], at):
+            near = np.flatnonzero(near)
+            near = near[names[near] != own[i]]
+            exact = np.sqrt(((x[i] - y[near]) ** 2).sum(axis=1))
+            best = exact.argsort(kind="stable")[:k]
+            rows += [i] * len(best)
+            found.append(near[best])
+            distances.append(exact[best])
+    found, distances = np.concatenate(found), np.concatenate(distances)
+    return pa.table({"junior_name": juniors.column("player_name").take(pa.array(rows, pa.int64())), "senior_name": seniors.column("player_name").take(pa.array(found)), "distance": distances})
 
 
 def senior_lookalikes(matches: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """For each junior the `k` seniors of other names with the closest profiles: `junior_name, position, senior_name, distance`.
 
-    Seniors are dealt to cells around a bounded number of them. A junior is compared with the nearest cells
-    first; the distance of the k-th senior found there rules out every cell, and every senior in the others, that the triangle
-    inequality puts too far away. Distances are exact, and no neighbour is farther than `SLACK` times the true one.
+    Every part of the juniors meets every cell of the seniors in one group, and only the closest of each cell
+    leave it. So no pair of players is shuffled or sorted, and the result is exact.
     """
     profiles = storage.cut_lineage(_profiles(matches))
-    seniors, juniors = profiles.where("cohort = 'senior'").drop("cohort"), profiles.where("cohort = 'junior'").drop("cohort")
-    number = min(CELLS, seniors.count() // CELL_SIZE + 1)
-    centers = np.array([r.profile for r in seniors.orderBy(F.xxhash64("player_name"), "player_name").limit(number).collect()]).reshape(-1, len(schemas.GROUP_METRICS_WITH_HEIGHT))
-
-    def nearest(_: pa.RecordBatch, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        d = _apart(x, centers)
-        return np.arange(len(x)), d.argmin(axis=1), d.min(axis=1)
-
-    dealt = storage.cut_lineage(_cells_of(seniors, nearest, "from_center"))
-    held, radius = np.zeros(len(centers), np.int64), np.zeros(len(centers))
-    for row in dealt.groupBy("cell").agg(F.count("*").alias("n"), F.max("from_center").alias("r")).collect():
-        held[row.cell], radius[row.cell] = row.n, row.r
-
-    def first_cells(d: np.ndarray) -> np.ndarray:
-        """For each junior, which cells are the nearest that hold `k` seniors and one more, who may share the junior's name."""
-        order = d.argsort(axis=1)
-        before = np.cumsum(held[order], axis=1) - held[order]
-        chosen = np.zeros(d.shape, bool)
-        np.put_along_axis(chosen, order, before <= k, axis=1)
-        return chosen
-
-    def near(_: pa.RecordBatch, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        d = _apart(x, centers)
-        rows, cells = np.nonzero(first_cells(d))
-        return rows, cells, d[rows, cells]
-
-    def others(part: pa.RecordBatch, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        d, limit = _apart(x, centers), part.column("limit").to_numpy()
-        rows, cells = np.nonzero(~first_cells(d) & (held > 0) & ((d - radius) * SLACK <= limit[:, None]))
-        return rows, cells, d[rows, cells]
-
-    def compared(asked: DataFrame, reachable: Column) -> DataFrame:
-        ours = asked.withColumnsRenamed({"player_name": "junior_name", "profile": "own"})
-        pairs = ours.join(dealt.withColumnRenamed("player_name", "senior_name"), "cell").where((F.col("junior_name") != F.col("senior_name")) & reachable)
-        square = lambda i: (F.col("own")[i] - F.col("profile")[i]) * (F.col("own")[i] - F.col("profile")[i])
-        pairs = pairs.select("junior_name", "senior_name", F.sqrt(sum((square(i) for i in range(1, centers.shape[1])), square(0))).alias("distance"))
-        return closest(pairs)
-
-    def closest(pairs: DataFrame) -> DataFrame:
-        order = Window.partitionBy("junior_name").orderBy("distance", "senior_name")
-        return pairs.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
-
-    if not len(centers):
-        return profiles.sparkSession.createDataFrame([], "junior_name string, position int, senior_name string, distance double")
-    found = storage.cut_lineage(compared(_cells_of(juniors, near, "to_center"), F.lit(True)))
-    limits = found.where(F.col("position") == k).select(F.col("junior_name").alias("player_name"), F.col("distance").alias("limit"))
-    left = juniors.join(limits, "player_name", "left").na.fill(float("inf"), ["limit"])
-    more = compared(_cells_of(left, others, "to_center"), F.abs(F.col("to_center") - F.col("from_center")) * SLACK <= F.col("limit"))
-    return closest(found.drop("position").unionByName(more.drop("position"))).select("junior_name", "position", "senior_name", "distance")
+    cells = profiles.where("cohort = 'senior'").count() // CELL_SIZE + 1
+    own = lambda number: F.pmod(F.xxhash64("player_name"), F.lit(number)).cast("int")
+    every = lambda number: F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+    juniors = profiles.where("cohort = 'junior'").select("player_name", "profile", own(PARTS).alias("part"), every(cells).alias("cell"))
+    seniors = profiles.where("cohort = 'senior'").select("player_name", "profile", every(PARTS).alias("part"), own(cells).alias("cell"))
+    found = juniors.groupBy("part", "cell").cogroup(seniors.groupBy("part", "cell")).applyInArrow(
+        lambda ours, theirs: _closest(ours, theirs, k), "junior_name string, senior_name string, distance double")
+    order = Window.partitionBy("junior_name").orderBy("distance", "senior_name")
+    return found.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k).select("junior_name", "position", "senior_name", "distance")

@@ -8,6 +8,7 @@ from datetime import date
 from statistics import correlation, mean, stdev
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rallypoint import jobs, schemas
@@ -105,6 +106,21 @@ def test_lookalikes(spark, seen, monkeypatch, cell_size):
             assert distance == pytest.approx(math.dist(scaled[junior, True], scaled[senior, False])) and distance <= players.SLACK * best + 1e-9
 
 
+def test_lookalikes_without_pairs_in_a_shuffle(spark):
+    """Players are compared where they meet, so no join lists pairs of them."""
+    plan = jobs.senior_lookalikes(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+
+
+def test_closest_among_copies():
+    """Made-up profiles: equal ones are told apart by name, and a junior is not compared with the senior of the same name."""
+    table = lambda names, rows: pa.table({"player_name": names, "profile": pa.array(rows, pa.list_(pa.float64()))})
+    seniors = table(["D", "C", "A", "B", "E"], [[1.0, 1.0]] * 4 + [[9.0, 9.0]])
+    found = players._closest(table(["A", "Z"], [[1.0, 1.0], [9.0, 9.0]]), seniors, 2).to_pydict()
+    assert list(zip(found["junior_name"], found["senior_name"], strict=True)) == [("A", "B"), ("A", "C"), ("Z", "E"), ("Z", "A")]
+    assert found["distance"] == pytest.approx([0, 0, 0, math.sqrt(128)])
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 def test_milestones(spark, scale):
     reached = defaultdict(list)
