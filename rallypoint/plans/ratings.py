@@ -27,16 +27,15 @@ def _results(matches: DataFrame) -> DataFrame:
                           cohort_of("loser_age_3").alias("l_cohort"), F.col("loser_name_2").alias("l_name"))
 
 
-def _mm_step(pairs: DataFrame, totals: DataFrame, strength: DataFrame) -> DataFrame:
-    """One minorize-maximize update of every strength (the state is read twice)."""
-    opp = strength.select(F.col("cohort").alias("o_cohort"), F.col("player_name").alias("o_name"),
-                          F.col("p").alias("o_p"))
-    terms = (pairs.join(strength, ["cohort", "player_name"]).join(opp, ["o_cohort", "o_name"])
-             .groupBy("cohort", "player_name")
-             .agg(F.sum(F.col("n") / (F.col("p") + F.col("o_p"))).alias("denom"), F.first("p").alias("p")))
-    return (totals.join(terms, ["cohort", "player_name"])
-            .select("cohort", "player_name",
-                    ((F.col("wins") + 1.0) / (F.col("denom") + 2.0 / (F.col("p") + 1.0))).alias("p")))
+def _mm_step(meetings: DataFrame, strength: DataFrame) -> DataFrame:
+    """One minorize-maximize update of every strength `p`; the last ones are kept as `p1` and `p2`.
+
+    Strengths are sent along the `meetings`, which lie dealt by opponent. No table goes through the driver.
+    """
+    sent = meetings.join(strength.select(F.col("id").alias("opponent"), F.col("p").alias("o_p")).hint("merge"), "opponent").select("id", "n", "o_p")
+    terms = sent.join(strength.hint("merge"), "id").groupBy("id").agg(
+        F.sum(F.col("n") / (F.col("p") + F.col("o_p"))).alias("denom"), *[F.first(c).alias(c) for c in ("wins", "p", "p1")])
+    return terms.select("id", "wins", ((F.col("wins") + 1.0) / (F.col("denom") + 2.0 / (F.col("p") + 1.0))).alias("p"), F.col("p").alias("p1"), F.col("p1").alias("p2"))
 
 
 def strength_ratings(matches: DataFrame, tolerance: float = 1e-4, most_rounds: int = 300) -> DataFrame:
@@ -65,26 +64,31 @@ def strength_ratings(matches: DataFrame, tolerance: float = 1e-4, most_rounds: i
               .join(directed.groupBy(F.col("w_cohort").alias("cohort"), F.col("w_name").alias("player_name"))
                     .agg(F.sum("n").alias("wins")), ["cohort", "player_name"], "left")
               .withColumn("wins", F.coalesce("wins", F.lit(0)).cast("bigint")))
-    pairs = storage.cut_lineage(pairs)
-    totals = storage.cut_lineage(totals)
-    strength = totals.select("cohort", "player_name",
-                             ((F.col("wins") + 1.0) / (F.col("matches") - F.col("wins") + 1.0)).alias("p"))
-    key = ["cohort", "player_name"]
-    for rounds in range(1, most_rounds + 1):
-        once = storage.cut_lineage(_mm_step(pairs, totals, strength))
-        twice = _mm_step(pairs, totals, once)
-        path = storage.cut_lineage(strength.withColumnRenamed("p", "p0").join(once.withColumnRenamed("p", "p1"), key).join(twice, key).select(
-            *key, F.log("p0").alias("x"), (F.log("p1") - F.log("p0")).alias("r"), (F.log("p") - 2 * F.log("p1") + F.log("p0")).alias("v")))
-        change, r2, v2 = path.agg(F.max(F.abs("r")), F.sum(F.col("r") ** 2), F.sum(F.col("v") ** 2)).first()
-        if change is None or change < tolerance:
-            strength = once
-            break
-        step = max(1.0, (r2 / v2) ** 0.5) if v2 else 1.0
-        ahead = path.select(*key, F.exp(F.col("x") + 2 * step * F.col("r") + step**2 * F.col("v")).alias("p"))
-        strength = storage.cut_lineage(_mm_step(pairs, totals, ahead))
-    else:
-        raise RuntimeError(f"strengths have not converged after {most_rounds} rounds")
-    return (totals.join(strength, ["cohort", "player_name"])
+    totals = storage.cut_lineage(totals.withColumn("id", F.monotonically_increasing_id()))
+    ids, key = totals.select("cohort", "player_name", "id"), ["cohort", "player_name"]
+    opponents = ids.withColumnsRenamed({"cohort": "o_cohort", "player_name": "o_name", "id": "opponent"})
+    meetings = pairs.join(ids.hint("merge"), key).join(opponents.hint("merge"), ["o_cohort", "o_name"]).select("opponent", "id", F.col("n").cast("int").alias("n"))
+    # Kept as it is dealt, so that a round shuffles each meeting once.
+    meetings = meetings.repartition(meetings.sparkSession.sparkContext.defaultParallelism, "opponent").sortWithinPartitions("opponent").persist()
+    unknown = F.lit(None).cast("double")
+    strength = totals.select("id", "wins", ((F.col("wins") + 1.0) / (F.col("matches") - F.col("wins") + 1.0)).alias("p"), unknown.alias("p1"), unknown.alias("p2"))
+    try:
+        for rounds in range(1, most_rounds + 1):
+            once = storage.cut_lineage(_mm_step(meetings, strength))
+            path = storage.cut_lineage(_mm_step(meetings, once).select(
+                "id", "wins", F.log("p2").alias("x"), (F.log("p1") - F.log("p2")).alias("r"), (F.log("p") - 2 * F.log("p1") + F.log("p2")).alias("v")))
+            change, r2, v2 = path.agg(F.max(F.abs("r")), F.sum(F.col("r") ** 2), F.sum(F.col("v") ** 2)).first()
+            if change is None or change < tolerance:
+                strength = once
+                break
+            step = max(1.0, (r2 / v2) ** 0.5) if v2 else 1.0
+            ahead = path.select("id", "wins", F.exp(F.col("x") + 2 * step * F.col("r") + step**2 * F.col("v")).alias("p"), unknown.alias("p1"), unknown.alias("p2"))
+            strength = storage.cut_lineage(_mm_step(meetings, ahead))
+        else:
+            raise RuntimeError(f"strengths have not converged after {most_rounds} rounds")
+    finally:
+        meetings.unpersist()
+    return (totals.join(strength.select("id", "p").hint("merge"), "id")
             .select("cohort", "player_name", "matches", "wins", F.col("p").alias("strength"),
                     (F.lit(1500.0) + F.lit(400.0) * F.log10(F.col("p"))).alias("rating"),
                     F.lit(rounds).alias("rounds")))

@@ -35,6 +35,17 @@ def test_strengths_explain_the_wins(small_matches):
         assert abs(expected[r["cohort"], r["player_name"]] - r["wins"]) < 0.02
 
 
+def test_strengths_stay_on_the_executors(spark, small_matches):
+    """An update joins without sending a table through the driver, and shuffles the meetings once."""
+    meetings = spark.createDataFrame([(0, 1, 3), (1, 0, 3)], "opponent long, id long, n int").repartition(8, "opponent").persist()
+    strength = spark.createDataFrame([(0, 2, 1.5, None), (1, 1, 0.5, None)], "id long, wins long, p double, p1 double")
+    step = ratings._mm_step(meetings, strength)
+    assert {r.id: round(r.p, 6) for r in step.collect()} == {0: round(3 / (3 / 2 + 2 / 2.5), 6), 1: round(2 / (3 / 2 + 2 / 1.5), 6)}
+    plan = step._jdf.queryExecution().executedPlan().toString()
+    meetings.unpersist()
+    assert "BroadcastHashJoin" not in plan
+
+
 def test_busy_season_keeps_ratings_in_range(spark):
     """Made-up season: a player who wins 75% of many matches against average opponents ends above them, at any number of matches."""
     for games in (40, 500, 5000):
